@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelens.functions.text import as_text
-from ridelens.plans.trips import STARTED
+from ridelens.plans.trips import started
 from ridelens.sinks.files import write_parquet
 from ridelens.sinks.workspace import fresh_dir
 from ridelens.sources.tables import TRIP_COLUMNS, TRIPS_SCHEMA, read_trips
@@ -30,7 +30,7 @@ def trips_duplicate_rows(trips: DataFrame) -> DataFrame:
 
 def deduplicated_trips(trips: DataFrame) -> DataFrame:
     """Each distinct full trip row that has a start time, once."""
-    return trips.where(STARTED).dropDuplicates(TRIP_COLUMNS)
+    return trips.where(started()).dropDuplicates(TRIP_COLUMNS)
 
 
 def trips_deduplicated(trips: DataFrame, path: str) -> DataFrame:
@@ -52,7 +52,7 @@ def trips_deduplicated(trips: DataFrame, path: str) -> DataFrame:
 def trips_duration_mismatch(trips: DataFrame, slack_seconds: float = 1.0) -> DataFrame:
     """Trips whose duration differs from stop minus start by more than the slack."""
     gap = F.timestamp_diff("MICROSECOND", F.col("starttime"), F.col("stoptime")) / F.lit(1_000_000.0)
-    complete = STARTED & F.col("stoptime").isNotNull() & F.col("tripduration").isNotNull()
+    complete = started() & F.col("stoptime").isNotNull() & F.col("tripduration").isNotNull()
     return (
         trips.where(complete)
         .select("starttime", "stoptime", "tripduration", "start_station_id", "bikeid", gap.alias("gap_seconds"))

@@ -16,11 +16,14 @@ from ridelens.functions.text import normalised_station_name
 from ridelens.operators.nearest import nearest
 from ridelens.operators.ranking import top_k
 from ridelens.operators.sequences import consecutive_pairs
-from ridelens.plans.trips import STARTED
+from ridelens.plans.trips import started
 from ridelens.sources.shards import read_shards
 from ridelens.sources.tables import TRIP_COLUMNS, read_stations, read_trips
 
-BOTH_ENDS = F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
+
+def both_ends():
+    """Predicate: both station ids of the trip are known."""
+    return F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
 
 
 def _most_frequent_name(pairs: DataFrame, id_col: str) -> DataFrame:
@@ -36,7 +39,7 @@ def _most_frequent_name(pairs: DataFrame, id_col: str) -> DataFrame:
 def top_start_stations(trips: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` busiest start stations by rides (ties: smaller id), with their share of
     all counted rides and their most frequent trimmed name."""
-    base = trips.where(STARTED & F.col("start_station_id").isNotNull())
+    base = trips.where(started() & F.col("start_station_id").isNotNull())
     pairs = base.groupBy("start_station_id", F.col("start_station_name").alias("name")).agg(
         F.count(F.lit(1)).alias("c")
     )
@@ -60,7 +63,7 @@ def top_start_stations(trips: DataFrame, k: int = 20) -> DataFrame:
 def station_daily_departures(trips: DataFrame) -> DataFrame:
     """Departures and exact mean minutes per start station and start date."""
     return (
-        trips.where(STARTED & F.col("start_station_id").isNotNull())
+        trips.where(started() & F.col("start_station_id").isNotNull())
         .groupBy("start_station_id", ride_date().alias("ride_date"))
         .agg(
             F.count(F.lit(1)).alias("departures"),
@@ -80,7 +83,7 @@ def station_net_flow_daily(trips: DataFrame) -> DataFrame:
         F.struct(F.col("end_station_id").alias("station_id"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
     )
     flows = (
-        trips.where(STARTED)
+        trips.where(started())
         .select(ride_date().alias("ride_date"), F.inline(ends))
         .where(F.col("station_id").isNotNull())
         .groupBy("station_id", "ride_date")
@@ -92,7 +95,7 @@ def station_net_flow_daily(trips: DataFrame) -> DataFrame:
 def popular_routes(trips: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` most travelled (start, end) station pairs with exact mean minutes."""
     routes = (
-        trips.where(STARTED & BOTH_ENDS)
+        trips.where(started() & both_ends())
         .groupBy("start_station_id", "end_station_id")
         .agg(F.count(F.lit(1)).alias("num_rides"), mean_minutes_agg("tripduration").alias("avg_duration_min"))
     )
@@ -106,7 +109,7 @@ def popular_routes(trips: DataFrame, k: int = 50) -> DataFrame:
 def round_trip_share_daily(trips: DataFrame) -> DataFrame:
     """Per start date: rides with both stations known and the share returning to start."""
     return (
-        trips.where(STARTED & BOTH_ENDS)
+        trips.where(started() & both_ends())
         .groupBy(ride_date().alias("ride_date"))
         .agg(
             F.count(F.lit(1)).alias("num_rides"),
@@ -123,7 +126,7 @@ def bike_rebalancing_moves(trips: DataFrame) -> DataFrame:
     stoptime, tripduration and start station; the work is split by bike and start date.
     """
     usable = trips.where(
-        F.col("bikeid").isNotNull() & STARTED & F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
+        F.col("bikeid").isNotNull() & started() & F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
     )
     pairs = consecutive_pairs(
         usable,
@@ -173,7 +176,7 @@ def bike_station_locations(trips: DataFrame) -> DataFrame:
     """Each start station's coordinates from its earliest-starting row with both
     coordinates (ties: smaller latitude, then longitude)."""
     lat, lon = F.col("start_station_latitude"), F.col("start_station_longitude")
-    located = trips.where(STARTED & F.col("start_station_id").isNotNull() & lat.isNotNull() & lon.isNotNull())
+    located = trips.where(started() & F.col("start_station_id").isNotNull() & lat.isNotNull() & lon.isNotNull())
     return located.groupBy(F.col("start_station_id").alias("station_id")).agg(
         F.min_by(F.struct(lat.alias("lat"), lon.alias("lon")), F.struct("starttime", lat, lon)).alias("at")
     ).select("station_id", "at.lat", "at.lon")

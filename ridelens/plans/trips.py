@@ -18,12 +18,15 @@ from ridelens.functions.geo import great_circle_km
 from ridelens.functions.means import mean_minutes, mean_minutes_agg, minutes
 from ridelens.sources.tables import read_trips
 
-STARTED = F.col("starttime").isNotNull()
+
+def started():
+    """Predicate: the trip has a start time (junk rows have none)."""
+    return F.col("starttime").isNotNull()
 
 
 def rides(trips: DataFrame) -> DataFrame:
     """Trips that have a start time: the junk rows without one are excluded."""
-    return trips.where(STARTED)
+    return trips.where(started())
 
 
 def preview_trips(trips: DataFrame, n: int = 10, ordered: bool = False) -> DataFrame:
@@ -343,7 +346,7 @@ def trip_distance_daily(trips: DataFrame) -> DataFrame:
         "end_station_latitude",
         "end_station_longitude",
     ]
-    cond = STARTED & (F.col("start_station_id") != F.col("end_station_id"))
+    cond = started() & (F.col("start_station_id") != F.col("end_station_id"))
     for c in coords:
         cond = cond & F.col(c).isNotNull()
     km = great_circle_km(*[F.col(c) for c in coords])
