@@ -2,10 +2,13 @@
 whole history has to sit in one task.
 
 Events are partitioned by (entity, segment), where a segment is a span of time such as
-one day.  Pairs inside a segment come from ``lag`` over that partition; the pair that
-crosses from one segment to the next comes from a second, much smaller step over one
-summary row per (entity, segment).  An entity holding a large share of all events is thus
-spread over as many tasks as it has segments.
+one day, and paired with ``lag`` inside each partition.  The pair that crosses from one
+segment to the next needs the last event of the entity's previous non-empty segment:
+a grouped aggregation (partially aggregated in every scan task) finds the last event of
+each (entity, segment), a small window over those summary rows moves it to the entity's
+next segment, and there it is added as a leading carry row.  The events are thus
+shuffled once, and an entity holding a large share of all events is spread over as
+many tasks as it has segments.
 """
 
 from __future__ import annotations
@@ -24,41 +27,43 @@ def consecutive_pairs(
     carry: Sequence[str],
     dedupe_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Pairs of each event with the entity's previous event in ``order``.
+    """Each event paired with the entity's previous event in ``order``.
 
-    ``carry`` columns of the previous event are returned as ``prev_<name>``, next to all
-    columns of the later event.  ``segment`` must be non-decreasing in ``order`` (for
-    example the date of the first ``order`` column).  With ``dedupe_columns`` exact
-    repeats over those columns are dropped first, inside the same partitions.
+    Returns the columns of the later event plus ``prev_<name>`` for each ``carry``
+    column of the earlier one; an entity's first event has no pair.  ``segment`` must
+    be non-decreasing in ``order`` (for example the date of the first ``order`` column).
+    Ties in ``order`` are broken by the remaining ``dedupe_columns``; with
+    ``dedupe_columns`` exact repeats over those columns are dropped first.
     """
-    seg = "_segment"
-    df = events.withColumn(seg, segment)
+    seg, kind = "_segment", "_kind"
+    cols = list(events.columns)
     tail = [c for c in dedupe_columns if c not in order]
-    w = Window.partitionBy(entity, seg).orderBy(*order, *tail)
+    sort_cols = [*order, *tail]
+    df = events.withColumn(seg, segment)
+
+    last = df.groupBy(entity, seg).agg(
+        F.max_by(F.struct(*[F.col(c) for c in carry]), F.struct(*[F.col(c) for c in sort_cols])).alias("_last")
+    )
+    following = Window.partitionBy(entity).orderBy(seg)
+    carried = last.select(
+        entity,
+        F.lead(seg).over(following).alias(seg),
+        *[F.col(f"_last.{c}").alias(c) for c in carry],
+        F.lit(0).alias(kind),
+    ).where(F.col(seg).isNotNull())
+
+    rows = df.withColumn(kind, F.lit(1)).unionByName(carried, allowMissingColumns=True)
+    w = Window.partitionBy(entity, seg).orderBy(kind, *sort_cols)
     if dedupe_columns:
-        same = F.lit(True)
-        for c in [*order, *tail]:
+        same = F.lag(kind).over(w) == 1
+        for c in dedupe_columns:
             same = same & F.lag(c).over(w).eqNullSafe(F.col(c))
-        df = (
-            df.withColumn("_repeat", (F.row_number().over(w) > 1) & same)
-            .where(~F.col("_repeat"))
-            .drop("_repeat")
-        )
-    df = df.select(
-        "*",
-        F.row_number().over(w).alias("_rn"),
-        F.lead(F.lit(1)).over(w).isNull().alias("_last"),
+        rows = rows.withColumn("_repeat", (F.col(kind) == 1) & F.coalesce(same, F.lit(False)))
+        rows = rows.where(~F.col("_repeat")).drop("_repeat")
+    paired = rows.select(
+        *cols,
+        kind,
+        F.lag(kind).over(w).isNotNull().alias("_has_prev"),
         *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry],
     )
-    inner = df.where(F.col("_rn") > 1).drop("_rn", "_last", seg)
-
-    firsts = df.where(F.col("_rn") == 1).drop("_rn", "_last", *[f"prev_{c}" for c in carry])
-    lasts = df.where(F.col("_last")).select(entity, seg, *[F.col(c).alias(f"_last_{c}") for c in carry])
-    seg_order = Window.partitionBy(entity).orderBy(seg)
-    chained = lasts.select(
-        entity,
-        F.lead(seg).over(seg_order).alias(seg),
-        *[F.col(f"_last_{c}").alias(f"prev_{c}") for c in carry],
-    ).where(F.col(seg).isNotNull())
-    boundary = firsts.join(chained, [entity, seg]).drop(seg)
-    return inner.unionByName(boundary)
+    return paired.where((F.col(kind) == 1) & F.col("_has_prev")).drop(kind, "_has_prev")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridelens.operators.ordering import sort_bounded
 from ridelens.functions.dates import weekday_name
 from ridelens.functions.geo import great_circle_km
 from ridelens.functions.means import mean_minutes
@@ -88,7 +89,7 @@ def rides_with_weather(
     """Daily rides and exact mean minutes joined (inner) to the station's weather of that
     date, with weekday name and month; a date with two weather rows gives two rows."""
     out = _calendar_select(daily_ride_stats(trips, sort=False), station_weather(shards, station, sort=False))
-    return out.orderBy("ride_date") if sort else out
+    return sort_bounded(out, "ride_date") if sort else out
 
 
 # The same data set written as Spark SQL with two named subqueries.  Views: ``trips`` and
@@ -291,7 +292,7 @@ def daily_table_from_state(state: DataFrame, shards: DataFrame, station: str = D
     daily = state.select(
         "ride_date", "num_rides", mean_minutes("duration_sum", "duration_n").alias("avg_duration_min")
     )
-    return _calendar_select(daily, station_weather(shards, station, sort=False)).orderBy("ride_date")
+    return sort_bounded(_calendar_select(daily, station_weather(shards, station, sort=False)), "ride_date")
 
 
 def daily_join_report(trips: DataFrame, shards: DataFrame, station: str = DEFAULT_STATION) -> DataFrame:
@@ -333,7 +334,7 @@ def missing_ride_days(trips: DataFrame, shards: DataFrame, station: str = DEFAUL
     inside = F.coalesce(
         F.col("obs_date").between(span.select("lo").scalar(), span.select("hi").scalar()), F.lit(False)
     )
-    return missing.select("obs_date", inside.alias("inside_ride_span")).orderBy("obs_date")
+    return sort_bounded(missing.select("obs_date", inside.alias("inside_ride_span")), "obs_date")
 
 
 def ride_days_without_weather(trips: DataFrame, shards: DataFrame, station: str = DEFAULT_STATION) -> DataFrame:
@@ -343,8 +344,7 @@ def ride_days_without_weather(trips: DataFrame, shards: DataFrame, station: str
     return (
         daily.join(weather, daily["ride_date"] == weather["obs_date"], "left_anti")
         .select("ride_date", "num_rides")
-        .orderBy("ride_date")
-    )
+    ).transform(lambda df: sort_bounded(df, "ride_date"))
 
 
 def station_departures_with_weather(trips: DataFrame, shards: DataFrame, station: str = DEFAULT_STATION) -> DataFrame:

@@ -14,6 +14,7 @@ from ridelens.functions.dates import ride_date
 from ridelens.functions.means import mean_minutes_agg
 from ridelens.functions.text import normalised_station_name
 from ridelens.operators.nearest import nearest
+from ridelens.operators.ordering import sort_bounded
 from ridelens.operators.ranking import top_k
 from ridelens.operators.sequences import consecutive_pairs
 from ridelens.plans.trips import started
@@ -56,8 +57,7 @@ def top_start_stations(trips: DataFrame, k: int = 20) -> DataFrame:
             "num_rides",
             (F.col("num_rides") / total).alias("share"),
         )
-        .orderBy("rank")
-    )
+    ).transform(lambda df: sort_bounded(df, "rank"))
 
 
 def station_daily_departures(trips: DataFrame) -> DataFrame:
@@ -103,7 +103,9 @@ def popular_routes(trips: DataFrame, k: int = 50) -> DataFrame:
         routes,
         k,
         [F.col("num_rides").desc(), F.col("start_station_id").asc(), F.col("end_station_id").asc()],
-    ).select("rank", "start_station_id", "end_station_id", "num_rides", "avg_duration_min").orderBy("rank")
+    ).select("rank", "start_station_id", "end_station_id", "num_rides", "avg_duration_min").transform(
+        lambda df: sort_bounded(df, "rank")
+    )
 
 
 def round_trip_share_daily(trips: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridelens.operators.ordering import sort_bounded
 from ridelens.functions.dates import ride_date, weekday_name, weekday_name_of_number, weekday_number
 from ridelens.functions.geo import great_circle_km
 from ridelens.functions.means import mean_minutes, mean_minutes_agg, minutes
@@ -80,7 +81,7 @@ def daily_ride_stats(trips: DataFrame, sort: bool = True) -> DataFrame:
         F.count(F.lit(1)).alias("num_rides"),
         mean_minutes_agg("tripduration").alias("avg_duration_min"),
     )
-    return out.orderBy("ride_date") if sort else out
+    return sort_bounded(out, "ride_date") if sort else out
 
 
 def hourly_ride_profile(trips: DataFrame) -> DataFrame:
@@ -98,8 +99,7 @@ def hourly_ride_profile(trips: DataFrame) -> DataFrame:
             F.coalesce("num_rides", F.lit(0)).cast("long").alias("num_rides"),
             mean_minutes("s", "n").alias("avg_duration_min"),
         )
-        .orderBy("start_hour")
-    )
+    ).transform(lambda df: sort_bounded(df, "start_hour"))
 
 
 def weekday_hour_matrix(trips: DataFrame) -> DataFrame:
@@ -124,8 +124,7 @@ def weekday_hour_matrix(trips: DataFrame) -> DataFrame:
             "start_hour",
             F.coalesce("num_rides", F.lit(0)).cast("long").alias("num_rides"),
         )
-        .orderBy("day_number", "start_hour")
-    )
+    ).transform(lambda df: sort_bounded(df, "day_number", "start_hour"))
 
 
 def monthly_ride_stats(trips: DataFrame) -> DataFrame:
@@ -153,8 +152,7 @@ def monthly_ride_stats(trips: DataFrame) -> DataFrame:
             mean_minutes("s", "n").alias("avg_duration_min"),
             (F.col("num_rides") / F.col("ride_days")).alias("rides_per_day"),
         )
-        .orderBy("year", "month")
-    )
+    ).transform(lambda df: sort_bounded(df, "year", "month"))
 
 
 def weekday_ride_stats(trips: DataFrame) -> DataFrame:
@@ -183,8 +181,7 @@ def yearly_ride_totals(trips: DataFrame) -> DataFrame:
             "ride_days",
             (F.col("num_rides") / F.col("prev") - 1).alias("growth"),
         )
-        .orderBy("year")
-    )
+    ).transform(lambda df: sort_bounded(df, "year"))
 
 
 def daily_rides_by_usertype(trips: DataFrame) -> DataFrame:
@@ -220,8 +217,7 @@ def rolling_7day_rides(trips: DataFrame, days: int = 7) -> DataFrame:
             f"days_{days}d",
             (F.col(f"rides_{days}d") / F.lit(float(days))).alias(f"mean_{days}d"),
         )
-        .orderBy("ride_date")
-    )
+    ).transform(lambda df: sort_bounded(df, "ride_date"))
 
 
 def rider_age_profile(trips: DataFrame, low: int = 16, high: int = 90) -> DataFrame:
@@ -256,7 +252,7 @@ def duration_histogram(trips: DataFrame, overflow_minutes: int = 120) -> DataFra
     total = F.sum("num_trips").over(Window.partitionBy())
     return counts.select(
         "minute_bucket", "num_trips", (F.col("num_trips") / total).alias("share")
-    ).orderBy("minute_bucket")
+    ).transform(lambda df: sort_bounded(df, "minute_bucket"))
 
 
 def ride_date_range(trips: DataFrame) -> DataFrame:
@@ -379,8 +375,7 @@ def ridership_anomaly_days(trips: DataFrame, threshold: float = 3.0, min_days: i
             (F.col("group_days") >= min_days) & (F.col("sd") > 0) & (F.abs("z") > threshold)
         )
         .select("ride_date", "num_rides", "expected", "z")
-        .orderBy("ride_date")
-    )
+    ).transform(lambda df: sort_bounded(df, "ride_date"))
 
 
 # Jobs over the raw tables under ``root``.

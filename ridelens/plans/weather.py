@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridelens.operators.ordering import sort_bounded
 from ridelens.functions.dates import date_from_parts, date_problem, iso_date_text
 from ridelens.functions.measures import (
     PRECIP_MISSING,
@@ -68,7 +69,7 @@ def station_weather(
     that form no real date fail the job; measures pass unchanged, codes included.
     """
     out = shards.where(F.col("stn") == F.lit(station)).select(_obs_date("fail"), *_renamed_measures())
-    return out.orderBy(F.col("obs_date").asc_nulls_last()) if sort else out
+    return sort_bounded(out, F.col("obs_date").asc_nulls_last()) if sort else out
 
 
 def station_weather_iso_text(shards: DataFrame, station: str = DEFAULT_STATION) -> DataFrame:
@@ -281,7 +282,7 @@ def weather_gap_interpolation(station_days: DataFrame) -> DataFrame:
         "obs_date",
         F.coalesce(F.col("t"), line).alias("temp_f"),
         F.col("t").isNull().alias("filled"),
-    ).orderBy("obs_date")
+    ).transform(lambda df: sort_bounded(df, "obs_date"))
 
 
 def shards_to_partitioned(shards: DataFrame, path: str) -> None:

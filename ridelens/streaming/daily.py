@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridelens.operators.ordering import sort_bounded
 from ridelens.functions.dates import ride_date
 from ridelens.functions.means import mean_minutes
 from ridelens.plans.dataset import _calendar_select
@@ -82,7 +83,7 @@ def stream_daily_sums(stream: DataFrame) -> DataFrame:
 def daily_stats_from_state(state: DataFrame) -> DataFrame:
     return state.select(
         "ride_date", "num_rides", mean_minutes("duration_sum", "duration_n").alias("avg_duration_min")
-    ).orderBy("ride_date")
+    ).transform(lambda df: sort_bounded(df, "ride_date"))
 
 
 def stream_daily_ride_stats(
