@@ -1,14 +1,17 @@
 """Yearly weather shards read as one table.
 
 The shards are tables ``gsod2012`` ... ``gsod2019``; a shard's suffix is the text after
-``gsod20`` in its name, not its ``year`` column.  All shards are read through one glob,
-and the suffix is taken from each row's file path (``_metadata.file_path``).  A filter on
-that expression is a file-metadata filter, so Spark lists the shard files, evaluates the
-suffix range per file and never opens the files outside the range.
+``gsod20`` in its name, not its ``year`` column.  The shard files are listed once (file
+metadata only, as any Spark read does) and only the files of shards whose suffix lies
+in range are handed to the Parquet reader, so out-of-range years are never opened and
+no per-row test of the range is needed.  The suffix column itself is derived from each
+row's file path (``_metadata.file_path``) and is computed only when a plan uses it.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +37,25 @@ def shard_suffix(prefix: str = SHARD_PREFIX) -> Column:
     return F.substring(shard_table_name(prefix), len(prefix) + 1, 1 << 16)
 
 
+def _suffix_of_path(path: str, prefix: str) -> str | None:
+    m = re.search(_shard_name_pattern(prefix), path)
+    return m.group(1)[len(prefix):] if m else None
+
+
+def shard_files(
+    spark: SparkSession, root: str, low: str | None, high: str | None, prefix: str = SHARD_PREFIX
+) -> list[str]:
+    """Data files of the shards under ``root`` whose suffix lies in ``[low, high]``."""
+    listing = spark.read.schema(WEATHER_SCHEMA).parquet(f"{root.rstrip('/')}/{prefix}*").inputFiles()
+    keep = []
+    for path in listing:
+        suffix = _suffix_of_path(path, prefix)
+        if suffix is None or (low is not None and suffix < low) or (high is not None and suffix > high):
+            continue
+        keep.append(path)
+    return sorted(keep)
+
+
 def read_shards(
     spark: SparkSession,
     root: str,
@@ -45,16 +67,19 @@ def read_shards(
 ) -> DataFrame:
     """All rows of the shards whose suffix lies in ``[low, high]`` (inclusive, as text).
 
-    Returns the source columns plus ``suffix`` (and ``shard``, the table name, when
-    ``with_table_name``).  Either bound may be None to leave that side open.
+    Returns ``suffix`` (and ``shard``, the table name, when ``with_table_name``) and the
+    source columns.  Either bound may be None to leave that side open.
     """
-    df = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{prefix}*")
-    suffix = shard_suffix(prefix)
-    if low is not None:
-        df = df.where(suffix >= F.lit(low))
-    if high is not None:
-        df = df.where(suffix <= F.lit(high))
-    cols = [suffix.alias("suffix")]
+    files = shard_files(spark, root, low, high, prefix)
+    cols = [shard_suffix(prefix).alias("suffix")]
     if with_table_name:
         cols.append(shard_table_name(prefix).alias("shard"))
+    if not files:
+        empty = spark.createDataFrame([], schema)
+        return empty.select(
+            F.lit(None).cast("string").alias("suffix"),
+            *([F.lit(None).cast("string").alias("shard")] if with_table_name else []),
+            "*",
+        )
+    df = spark.read.schema(schema).parquet(*files)
     return df.select(*cols, *[F.col(f.name) for f in schema.fields])
