@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -321,19 +321,29 @@ def daily_join_report(trips: DataFrame, shards: DataFrame, station: str = DEFAUL
 
 def missing_ride_days(trips: DataFrame, shards: DataFrame, station: str = DEFAULT_STATION) -> DataFrame:
     """Dates the station reported weather but no ride started, and whether each lies
-    inside the span of ride dates."""
+    inside the span of ride dates.
+
+    Ride dates and weather dates meet in one full outer join (one row per date, so the
+    span of ride dates is a window over a calendar-bounded result), and the trips are
+    scanned once.
+    """
     ride_days = rides_per_day(trips).select("ride_date")
-    span = ride_days.agg(F.min("ride_date").alias("lo"), F.max("ride_date").alias("hi"))
     weather_days = (
         station_weather(shards, station, sort=False)
         .where(F.col("obs_date").isNotNull())
         .select("obs_date")
         .distinct()
     )
-    missing = weather_days.join(ride_days, weather_days["obs_date"] == ride_days["ride_date"], "left_anti")
-    inside = F.coalesce(
-        F.col("obs_date").between(span.select("lo").scalar(), span.select("hi").scalar()), F.lit(False)
+    both = ride_days.join(weather_days, ride_days["ride_date"] == weather_days["obs_date"], "full_outer")
+    everything = Window.partitionBy()
+    spanned = both.select(
+        "ride_date",
+        "obs_date",
+        F.min("ride_date").over(everything).alias("lo"),
+        F.max("ride_date").over(everything).alias("hi"),
     )
+    missing = spanned.where(F.col("ride_date").isNull())
+    inside = F.coalesce(F.col("obs_date").between(F.col("lo"), F.col("hi")), F.lit(False))
     return sort_bounded(missing.select("obs_date", inside.alias("inside_ride_span")), "obs_date")
 
 
