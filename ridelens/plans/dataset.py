@@ -160,10 +160,15 @@ def daily_ride_stats_sql(spark: SparkSession, trips: DataFrame, text: str = DAIL
     return run_sql(spark, text, {"trips": trips}, {"seconds_per_minute": 60})
 
 
-def export_csv(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+def export_csv(df: DataFrame, path: str, schema: T.StructType, single_file: bool = True) -> DataFrame:
     """Write ``df`` as a CSV folder with a header (replacing an earlier export) and
-    return the file read back with ``schema``."""
-    return csv_round_trip(df.select(*schema.fieldNames()), path, schema)
+    return the file read back with ``schema``.
+
+    ``single_file`` writes one part file with one header line; use it for bounded
+    results such as the daily data set or a preview.
+    """
+    out = df.select(*schema.fieldNames())
+    return csv_round_trip(out.coalesce(1) if single_file else out, path, schema)
 
 
 def build_dataset(

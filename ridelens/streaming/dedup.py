@@ -2,7 +2,8 @@
 
 The stored table itself is the memory of rows already seen: each micro-batch drops its
 own repeats, then anti-joins the rest against only those partitions (start months) of the
-stored table that the batch touches, and appends what is new.  State therefore never
+stored table that the batch touches (the months are named, so the others are never
+read), and appends what is new.  State therefore never
 grows beyond the table that is kept anyway, copies are caught however far apart they
 arrive, and a retried batch appends nothing twice because its rows are already stored.
 Rows without a start time go unchanged to a quarantine folder, one sub-folder per batch,
@@ -46,7 +47,10 @@ def append_new_rows(batch: DataFrame, table: str, quarantine: str, batch_id: int
         )
         stored = read_stored_trips(spark, table)
         if stored is not None:
-            touched = stored.join(fresh.select("start_month").distinct(), "start_month", "left_semi")
+            # The months a batch touches are a handful of values; naming them prunes the
+            # stored table's partitions before it is read.
+            months = [r.start_month for r in fresh.select("start_month").distinct().collect()]
+            touched = stored.where(F.col("start_month").isin(months))
             same = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(touched[c]) for c in TRIP_COLUMNS])
             fresh = fresh.join(touched, same & (fresh["start_month"] == touched["start_month"]), "left_anti")
         fresh.write.mode("append").partitionBy("start_month").parquet(table)

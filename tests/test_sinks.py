@@ -145,3 +145,26 @@ def test_partitioned_weather_read_skips_out_of_range_suffixes(spark, scratch_dir
     assert sorted(r.suffix for r in df.select("suffix").distinct().collect()) == ["13", "14", "15", "16", "17", "18"]
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan or "suffix" in plan
+
+
+def test_daily_csv_export_is_one_file_with_one_header(spark, scratch_dir):
+    import os
+
+    root = table_dir("sf0.001")
+    daily = dataset.rides_with_weather(read_trips(spark, root), read_shards(spark, root, "13", "18"))
+    dataset.export_csv(daily, f"{scratch_dir}/daily", DAILY_SCHEMA)
+    parts = [f for f in os.listdir(f"{scratch_dir}/daily") if f.endswith(".csv")]
+    assert len(parts) == 1
+    lines = open(f"{scratch_dir}/daily/{parts[0]}").read().splitlines()
+    assert lines[0] == ",".join(DAILY_SCHEMA.fieldNames())
+    assert sum(1 for line in lines if line == lines[0]) == 1
+
+
+def test_sql_text_that_fails_to_parse_names_the_fault(spark):
+    from pyspark.errors import ParseException
+
+    src = read_trips(spark, table_dir("sf0.001"))
+    with pytest.raises(ParseException, match="PARSE_SYNTAX_ERROR"):
+        dataset.daily_ride_stats_sql(spark, src, "SELECT to_date(starttime AS ride_date FROM trips GROUP BY 1")
+    same = dataset.daily_ride_stats_sql(spark, src)
+    assert sorted(map(tuple, same.collect())) == sorted(map(tuple, trips.daily_ride_stats(src).collect()))
