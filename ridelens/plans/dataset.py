@@ -95,7 +95,7 @@ def rides_with_weather(
 # The same data set written as Spark SQL with two named subqueries.  Views: ``trips`` and
 # ``weather_shards`` (shard rows with their ``suffix``); parameters are bound by name.
 RIDES_WITH_WEATHER_SPARK_SQL = """
-WITH daily_rides AS (
+WITH rides_by_day AS (
   SELECT to_date(starttime) AS ride_date,
          count(*) AS num_rides,
          sum(tripduration) AS duration_sum,
@@ -104,7 +104,7 @@ WITH daily_rides AS (
   WHERE starttime IS NOT NULL
   GROUP BY to_date(starttime)
 ),
-daily_weather AS (
+station_days AS (
   SELECT CASE WHEN year IS NULL OR mo IS NULL OR da IS NULL THEN NULL
               ELSE to_date(concat(year, '-', mo, '-', da), 'yyyy-M-d') END AS obs_date,
          temp AS temp_f, min AS min_temp_f, max AS max_temp_f,
@@ -120,8 +120,8 @@ SELECT r.ride_date,
                                      div (r.duration_n * 120) AS DOUBLE) / 100
        END AS avg_duration_min,
        r.num_rides, w.temp_f, w.max_temp_f, w.min_temp_f, w.wind_speed_knots, w.precip_in
-FROM daily_rides r
-JOIN daily_weather w ON r.ride_date = w.obs_date
+FROM rides_by_day r
+JOIN station_days w ON r.ride_date = w.obs_date
 ORDER BY r.ride_date
 """
 

@@ -4,10 +4,11 @@ Trip files are read as a file stream with the declared trip schema.  The running
 is a streaming aggregation keyed by day (or by hour and station): its size is bounded by
 the calendar and the station catalogue, not by the number of trips, and every late row
 still updates its key because no watermark drops anything.  Each micro-batch emits the
-complete result, which ``foreachBatch`` publishes as a new version of the output
-(``sinks.versioned``): a retried batch rewrites its own version, a stop and restart from
-the checkpoint resumes after the last committed batch, so no file is lost or counted
-twice.
+complete result (one row per day), which ``foreachBatch`` publishes as a new version of
+the output (``sinks.versioned``); the hourly counts, whose keys are many more, append
+only the keys each batch changed to a change log.  A retried batch rewrites its own
+version or re-appends equal rows, and a stop and restart from the checkpoint resumes
+after the last committed batch, so no file is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from ridelens.operators.ordering import sort_bounded
 from ridelens.functions.dates import ride_date
@@ -111,6 +113,17 @@ def read_daily_stats(spark: SparkSession, output: str) -> DataFrame:
     return daily_stats_from_state(state)
 
 
+_HOURLY_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("hour_start", T.TimestampNTZType()),
+        T.StructField("start_station_id", T.LongType()),
+        T.StructField("n", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("month", T.DateType()),
+    ]
+)
+
+
 def stream_hourly_counts(
     spark: SparkSession,
     source: str,
@@ -120,8 +133,12 @@ def stream_hourly_counts(
 ) -> DataFrame:
     """Rides and distinct active start stations per clock hour of a trip stream.
 
-    The streaming state is one count per (hour, start station); each batch rolls that up
-    into the per-hour table, so the distinct count is exact.
+    The streaming state is one count per (hour, start station).  In update mode each
+    micro-batch emits only the keys it changed, with their full current counts, and
+    appends them to a change log at ``output`` tagged with the batch id and partitioned
+    by month.  A key's current count is its row from the latest batch, so a retried batch
+    (which appends the same rows again) changes nothing, and a live stream writes only
+    the hours it touches.
     """
     stream = trip_stream(spark, source, max_files_per_trigger)
     per_station = (
@@ -130,15 +147,26 @@ def stream_hourly_counts(
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
-    def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        hourly = batch.groupBy("hour_start").agg(
-            F.sum("n").alias("num_rides"), F.count("start_station_id").alias("active_stations")
-        )
-        publish(hourly, output, _version(batch_id))
-
-    _run(per_station.writeStream.outputMode("complete").foreachBatch(publish_batch), checkpoint, once=True)
-    out = read_current(spark, output, HOURLY_SCHEMA)
-    return out if out is not None else spark.createDataFrame([], HOURLY_SCHEMA)
+    def append_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.select(
+            "hour_start", "start_station_id", "n", F.lit(batch_id).cast("long").alias("batch_id"),
+            F.trunc(F.to_date("hour_start"), "month").alias("month"),
+        ).write.mode("append").partitionBy("month").parquet(output)
+
+    _run(per_station.writeStream.outputMode("update").foreachBatch(append_changes), checkpoint, once=True)
+    return read_hourly_counts(spark, output)
+
+
+def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The per-hour table from the hourly change log at ``output``."""
+    try:
+        log = spark.read.schema(_HOURLY_LOG_SCHEMA).parquet(output)
+    except AnalysisException:
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    current = log.groupBy("month", "hour_start", "start_station_id").agg(F.max_by("n", "batch_id").alias("n"))
+    return current.groupBy("hour_start").agg(
+        F.sum("n").alias("num_rides"), F.count("start_station_id").alias("active_stations")
+    )
 
 
 def stream_rides_with_weather(
