@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = "^[0-9]+$"
-
 # Reasons a set of year, month and day parts forms no date, in the order they are tested.
 DATE_PROBLEMS = ("missing_part", "not_a_number", "bad_month", "bad_day")
 
@@ -15,54 +13,48 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _is_leap(y: Column) -> Column:
-    return ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _days_in_month(y: Column, m: Column) -> Column:
+def _problem_sql(y: str, m: str, d: str) -> str:
+    # Parts are text, digits only, leading zeros optional; Gregorian leap years.
+    yi, mi, di = (f"try_cast({p} AS BIGINT)" for p in (y, m, d))
+    leap = f"(({yi} % 4 = 0 AND {yi} % 100 <> 0) OR {yi} % 400 = 0)"
+    month_days = f"CASE WHEN {mi} = 2 THEN CASE WHEN {leap} THEN 29 ELSE 28 END WHEN {mi} IN (4, 6, 9, 11) THEN 30 ELSE 31 END"
     return (
-        F.when(m == 2, F.when(_is_leap(y), 29).otherwise(28))
-        .when(m.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
+        f"CASE WHEN {y} IS NULL OR {m} IS NULL OR {d} IS NULL THEN 'missing_part' "
+        f"WHEN NOT ({y} RLIKE '^[0-9]+$' AND {m} RLIKE '^[0-9]+$' AND {d} RLIKE '^[0-9]+$') THEN 'not_a_number' "
+        f"WHEN {yi} IS NULL OR {mi} IS NULL OR {di} IS NULL THEN 'not_a_number' "
+        f"WHEN {mi} < 1 OR {mi} > 12 THEN 'bad_month' "
+        f"WHEN {di} < 1 OR {di} > {month_days} THEN 'bad_day' END"
     )
 
 
-def date_problem(year: Column | str, month: Column | str, day: Column | str) -> Column:
-    """Why the parts form no real date (one of ``DATE_PROBLEMS``), NULL when they do.
-
-    Parts are text; leading zeros are optional.  Leap years follow the Gregorian rule.
-    """
-    y, m, d = _c(year), _c(month), _c(day)
-    yi, mi, di = (p.try_cast("long") for p in (y, m, d))
-    return (
-        F.when(y.isNull() | m.isNull() | d.isNull(), F.lit("missing_part"))
-        .when(~(y.rlike(_DIGITS) & m.rlike(_DIGITS) & d.rlike(_DIGITS)), F.lit("not_a_number"))
-        .when(yi.isNull() | mi.isNull() | di.isNull(), F.lit("not_a_number"))
-        .when((mi < 1) | (mi > 12), F.lit("bad_month"))
-        .when((di < 1) | (di > _days_in_month(yi, mi)), F.lit("bad_day"))
-    )
+def date_problem(year: str, month: str, day: str) -> Column:
+    """Why the text columns ``year``, ``month``, ``day`` form no real date (one of
+    ``DATE_PROBLEMS``), NULL when they do."""
+    return F.expr(_problem_sql(_q(year), _q(month), _q(day)))
 
 
-def date_from_parts(
-    year: Column | str, month: Column | str, day: Column | str, on_invalid: str = "fail"
-) -> Column:
-    """The date of text parts ``year``, ``month``, ``day``; NULL when a part is NULL.
+def date_from_parts(year: str, month: str, day: str, on_invalid: str = "fail") -> Column:
+    """The date of the text columns ``year``, ``month``, ``day``; NULL when a part is NULL.
 
     ``on_invalid="fail"`` raises at run time when the parts form no real date (the
     behaviour of parsing ``year-month-day`` text strictly); ``"null"`` yields NULL instead.
+    The expression is written as one SQL expression, so building it costs one parse.
     """
-    y, m, d = _c(year), _c(month), _c(day)
-    problem = date_problem(y, m, d)
-    made = F.make_date(y.try_cast("int"), m.try_cast("int"), d.try_cast("int"))
+    y, m, d = _q(year), _q(month), _q(day)
+    made = f"make_date(try_cast({y} AS INT), try_cast({m} AS INT), try_cast({d} AS INT))"
+    valid = f"({_problem_sql(y, m, d)}) IS NULL"
     if on_invalid == "null":
-        return F.when(problem.isNull(), made)
+        return F.expr(f"CASE WHEN {valid} THEN {made} END")
     if on_invalid != "fail":
         raise ValueError("on_invalid must be 'fail' or 'null'")
-    text = F.concat_ws("-", y, m, d)
-    return (
-        F.when(y.isNull() | m.isNull() | d.isNull(), F.lit(None).cast("date"))
-        .when(problem.isNull(), made)
-        .otherwise(F.raise_error(F.concat(F.lit("date parts form no real date: "), text)).cast("date"))
+    return F.expr(
+        f"CASE WHEN {y} IS NULL OR {m} IS NULL OR {d} IS NULL THEN CAST(NULL AS DATE) "
+        f"WHEN {valid} THEN {made} "
+        f"ELSE CAST(raise_error(concat('date parts form no real date: ', concat_ws('-', {y}, {m}, {d}))) AS DATE) END"
     )
 
 

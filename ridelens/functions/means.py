@@ -24,11 +24,24 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _rounded_sql(total: str, count: str, unit: int, places: int) -> str:
+    scale = 10**places
+    s, n = f"CAST({total} AS DECIMAL(38,0))", f"CAST({count} AS DECIMAL(38,0))"
+    q = f"((abs({s}) * {2 * scale} + {n} * {unit}) div ({n} * {2 * unit}))"
+    return f"CASE WHEN {n} > 0 THEN sign({s}) * CAST({q} AS DOUBLE) / {float(scale)!r} END"
+
+
 def rounded_quotient(total: Column | str, count: Column | str, unit: int, places: int = 2) -> Column:
     """``total / (unit * count)`` rounded half away from zero to ``places`` decimals, exactly.
 
     ``total`` and ``count`` are integral; the result is NULL when ``count`` is 0 or NULL.
     """
+    if isinstance(total, str) and isinstance(count, str):
+        return F.expr(_rounded_sql(_q(total), _q(count), unit, places))
     s = _as_column(total).cast("decimal(38,0)")
     n = _as_column(count).cast("decimal(38,0)")
     scale = 10**places
@@ -44,10 +57,10 @@ def mean_minutes(total_seconds: Column | str, count: Column | str) -> Column:
     return rounded_quotient(total_seconds, count, SECONDS_PER_MINUTE, 2)
 
 
-def mean_minutes_agg(seconds: Column | str = "tripduration") -> Column:
+def mean_minutes_agg(seconds: str = "tripduration") -> Column:
     """Aggregate: rounded mean of ``seconds / 60`` over non-null values; NULL when none."""
-    c = _as_column(seconds)
-    return mean_minutes(F.sum(c), F.count(c))
+    c = _q(seconds)
+    return F.expr(_rounded_sql(f"sum({c})", f"count({c})", SECONDS_PER_MINUTE, 2))
 
 
 def minutes(seconds: Column | str = "tripduration") -> Column:

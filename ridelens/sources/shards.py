@@ -27,14 +27,19 @@ def _shard_name_pattern(prefix: str) -> str:
     return f"/({prefix}[^/]+?)(?:\\.parquet)?(?:/[^/]*)*$"
 
 
+def _table_name_sql(prefix: str) -> str:
+    pattern = _shard_name_pattern(prefix).replace("\\", "\\\\")
+    return f"regexp_extract(_metadata.file_path, '{pattern}', 1)"
+
+
 def shard_table_name(prefix: str = SHARD_PREFIX) -> Column:
     """Name of the shard table a row was read from, e.g. ``gsod2013``."""
-    return F.regexp_extract(F.col("_metadata.file_path"), _shard_name_pattern(prefix), 1)
+    return F.expr(_table_name_sql(prefix))
 
 
 def shard_suffix(prefix: str = SHARD_PREFIX) -> Column:
     """Shard suffix of a row, compared as text (``'13'`` for ``gsod2013``)."""
-    return F.substring(shard_table_name(prefix), len(prefix) + 1, 1 << 16)
+    return F.expr(f"substring({_table_name_sql(prefix)}, {len(prefix) + 1})")
 
 
 def _suffix_of_path(path: str, prefix: str) -> str | None:
