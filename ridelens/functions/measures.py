@@ -28,8 +28,10 @@ def wind_number(wdsp: Column | str) -> Column:
 
 
 def present_temperature(value: Column | str) -> Column:
+    """A temperature, or NULL where it is the missing-value code."""
     return null_if_code(value, TEMPERATURE_MISSING)
 
 
 def present_precip(value: Column | str) -> Column:
+    """A precipitation amount, or NULL where it is the missing-value code."""
     return null_if_code(value, PRECIP_MISSING)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.geo import EARTH_RADIUS_KM, great_circle_km
+from ridelens.sinks.workspace import shared_root
 
 BROADCAST_QUERY_ROWS = 2_000_000
 
@@ -81,6 +82,7 @@ def nearest(
     Each round is checkpointed to the session's checkpoint folder, which keeps the plan
     of the next round short.
     """
+    shared_root(queries.sparkSession)
     size = start_cell_deg
     remaining = queries.select("q_id", "q_lat", "q_lon")
     settled_parts = []

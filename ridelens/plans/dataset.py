@@ -20,7 +20,6 @@ from ridelens.operators.ordering import sort_bounded
 from ridelens.functions.dates import weekday_name
 from ridelens.functions.geo import great_circle_km
 from ridelens.functions.means import mean_minutes
-from ridelens.functions.measures import PRECIP_MISSING, TEMPERATURE_MISSING, null_if_code
 from ridelens.plans.stations import station_daily_departures
 from ridelens.plans.trips import daily_ride_stats, daily_sums, preview_trips, rides_per_day
 from ridelens.plans.weather import (
@@ -408,15 +407,6 @@ def daily_dataset_all_stations_nearby(
     )
 
 
-def present_weather(daily: DataFrame) -> DataFrame:
-    """Daily rows with the weather missing-value codes read as NULL."""
-    return daily.select(
-        "*",
-        null_if_code("temp_f", TEMPERATURE_MISSING).alias("temp_present"),
-        null_if_code("precip_in", PRECIP_MISSING).alias("precip_present"),
-    )
-
-
 # Jobs over the raw tables under ``root``.
 
 

@@ -12,7 +12,6 @@ from ridelens.sources.files import read_parquet_glob
 from ridelens.sources.shards import read_shards
 from ridelens.sources.tables import DAILY_SCHEMA, TRIPS_SCHEMA, read_trips
 from tests.conftest import table_dir
-from tests.tables import trip, write_tables
 
 
 def _multiset(df):
