@@ -7,7 +7,7 @@ every task before the shuffle and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.dates import ride_date
@@ -27,14 +27,21 @@ def both_ends():
     return F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
 
 
-def _most_frequent_name(pairs: DataFrame, id_col: str) -> DataFrame:
-    """Per id, the most frequent trimmed name (ties: smallest), from (id, name, count) rows."""
-    trimmed = (
-        pairs.where(F.col("name").isNotNull())
-        .groupBy(id_col, F.trim("name").alias("t"))
-        .agg(F.sum("c").alias("c"))
+def _names_per_id(pairs: DataFrame, id_col: str) -> DataFrame:
+    """Per id, from (id, name, c) rows with distinct names: rows counted, the most frequent
+    trimmed name (ties: the smallest; NULL when all names are NULL), the number of
+    distinct exact names and of distinct normalised names.  One chain of aggregations,
+    so the trips under ``pairs`` are scanned once.
+    """
+    trimmed = pairs.groupBy(id_col, F.trim("name").alias("t")).agg(
+        F.sum("c").alias("c"), F.count("name").alias("spellings")
+    )
+    return trimmed.groupBy(id_col).agg(
+        F.sum("c").alias("rows"),
+        F.min_by("t", F.when(F.col("t").isNotNull(), F.struct(-F.col("c"), F.col("t")))).alias("station_name"),
+        F.sum("spellings").alias("n_variants"),
+        F.count_distinct(normalised_station_name(F.col("t"))).alias("n_normalised"),
     )
-    return trimmed.groupBy(id_col).agg(F.min_by("t", F.struct(-F.col("c"), F.col("t"))).alias("station_name"))
 
 
 def top_start_stations(trips: DataFrame, k: int = 20) -> DataFrame:
@@ -44,20 +51,18 @@ def top_start_stations(trips: DataFrame, k: int = 20) -> DataFrame:
     pairs = base.groupBy("start_station_id", F.col("start_station_name").alias("name")).agg(
         F.count(F.lit(1)).alias("c")
     )
-    per_station = pairs.groupBy("start_station_id").agg(F.sum("c").alias("num_rides"))
-    total = per_station.agg(F.sum("num_rides")).scalar()
-    ranked = top_k(per_station, k, [F.col("num_rides").desc(), F.col("start_station_id").asc()])
-    names = _most_frequent_name(pairs, "start_station_id")
-    return (
-        ranked.join(names, "start_station_id", "left")
-        .select(
-            "rank",
-            "start_station_id",
-            "station_name",
-            "num_rides",
-            (F.col("num_rides") / total).alias("share"),
-        )
-    ).transform(lambda df: sort_bounded(df, "rank"))
+    per_station = _names_per_id(pairs, "start_station_id").select(
+        "start_station_id", "station_name", F.col("rows").alias("num_rides")
+    )
+    # One row per start station id (the station catalogue), so the total is a window
+    # over a bounded result rather than a second pass over the trips.
+    with_share = per_station.withColumn(
+        "share", F.col("num_rides") / F.sum("num_rides").over(Window.partitionBy())
+    )
+    ranked = top_k(with_share, k, [F.col("num_rides").desc(), F.col("start_station_id").asc()])
+    return ranked.select("rank", "start_station_id", "station_name", "num_rides", "share").transform(
+        lambda df: sort_bounded(df, "rank")
+    )
 
 
 def station_daily_departures(trips: DataFrame) -> DataFrame:
@@ -160,17 +165,10 @@ def station_name_variants(trips: DataFrame) -> DataFrame:
         .groupBy("station_id", "name")
         .agg(F.count(F.lit(1)).alias("c"))
     )
-    variants = (
-        pairs.groupBy("station_id")
-        .agg(
-            F.count(F.lit(1)).alias("n_variants"),
-            F.count_distinct(normalised_station_name(F.col("name"))).alias("n_normalised"),
-        )
+    return (
+        _names_per_id(pairs, "station_id")
         .where(F.col("n_variants") >= 2)
-    )
-    names = _most_frequent_name(pairs, "station_id")
-    return variants.join(names, "station_id", "left").select(
-        "station_id", "station_name", "n_variants", "n_normalised"
+        .select("station_id", "station_name", "n_variants", "n_normalised")
     )
 
 

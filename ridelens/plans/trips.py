@@ -166,21 +166,29 @@ def weekday_ride_stats(trips: DataFrame) -> DataFrame:
 
 
 def yearly_ride_totals(trips: DataFrame) -> DataFrame:
-    """Rides and ride days per calendar year, with growth over the previous calendar year."""
+    """Rides and ride days per calendar year, with growth over the previous calendar year.
+
+    Each year's totals are also sent to the following year, so the growth needs one
+    aggregation over one scan instead of a self-join.
+    """
     yearly = (
         rides_per_day(trips)
-        .groupBy(F.year("ride_date").cast("long").alias("year"))
-        .agg(F.sum("num_rides").alias("num_rides"), F.count(F.lit(1)).alias("ride_days"))
+        .groupBy(F.year("ride_date").cast("long").alias("y"))
+        .agg(F.sum("num_rides").alias("n"), F.count(F.lit(1)).alias("d"))
     )
-    previous = yearly.select((F.col("year") + 1).alias("year"), F.col("num_rides").alias("prev"))
+    spread = yearly.select(F.inline(F.array(
+        F.struct((F.col("y")).alias("year"), F.lit(0).alias("lag"), "n", "d"),
+        F.struct((F.col("y") + 1).alias("year"), F.lit(1).alias("lag"), "n", "d"),
+    )))
     return (
-        yearly.join(previous, "year", "left")
-        .select(
-            "year",
-            "num_rides",
-            "ride_days",
-            (F.col("num_rides") / F.col("prev") - 1).alias("growth"),
+        spread.groupBy("year")
+        .agg(
+            F.sum(F.when(F.col("lag") == 0, F.col("n"))).alias("num_rides"),
+            F.sum(F.when(F.col("lag") == 0, F.col("d"))).alias("ride_days"),
+            F.sum(F.when(F.col("lag") == 1, F.col("n"))).alias("prev"),
         )
+        .where(F.col("num_rides").isNotNull())
+        .select("year", "num_rides", "ride_days", (F.col("num_rides") / F.col("prev") - 1).alias("growth"))
     ).transform(lambda df: sort_bounded(df, "year"))
 
 
@@ -197,19 +205,22 @@ def daily_rides_by_usertype(trips: DataFrame) -> DataFrame:
 def rolling_7day_rides(trips: DataFrame, days: int = 7) -> DataFrame:
     """Trailing ``days``-day sums and means of daily rides, missing days counting as zero.
 
-    Each day's count is sent to the ``days`` dates whose window contains it and summed
-    there: an ordinary grouped aggregation, so no window runs over one partition.
+    Each day's count is sent to the ``days`` dates whose window contains it, tagged with
+    its offset, and summed there: one grouped aggregation over one scan, so no window
+    runs over one partition and no self-join re-reads the trips.
     """
     daily = rides_per_day(trips)
     spread = daily.select(
-        F.explode(F.sequence(F.col("ride_date"), F.date_add("ride_date", days - 1))).alias("ride_date"),
+        F.posexplode(F.sequence(F.col("ride_date"), F.date_add("ride_date", days - 1))).alias("offset", "ride_date"),
         F.col("num_rides").alias("n"),
     )
     windows = spread.groupBy("ride_date").agg(
-        F.sum("n").alias(f"rides_{days}d"), F.count(F.lit(1)).alias(f"days_{days}d")
+        F.sum(F.when(F.col("offset") == 0, F.col("n"))).alias("num_rides"),
+        F.sum("n").alias(f"rides_{days}d"),
+        F.count(F.lit(1)).alias(f"days_{days}d"),
     )
     return (
-        daily.join(windows, "ride_date")
+        windows.where(F.col("num_rides").isNotNull())
         .select(
             "ride_date",
             "num_rides",

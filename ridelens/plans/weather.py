@@ -248,8 +248,10 @@ def weather_gap_interpolation(station_days: DataFrame) -> DataFrame:
     """One station's daily mean temperature on every date from its first to its last
     present value, filling missing dates linearly in time.
 
-    ``station_days`` is ``station_weather`` for one station.  The series holds one row
-    per calendar date of that station, so its ordered window is bounded by the calendar.
+    ``station_days`` is ``station_weather`` for one station.  Each observed date, paired
+    with the next observed date by ``lead``, generates itself and the missing dates up to
+    that next one.  The series holds one row per calendar date of that station, so its
+    ordered window is bounded by the calendar.
     """
     temp = null_if_code("temp_f", TEMPERATURE_MISSING)
     observed = (
@@ -258,30 +260,22 @@ def weather_gap_interpolation(station_days: DataFrame) -> DataFrame:
         .agg(F.avg(temp).alias("t"))
         .where(F.col("t").isNotNull())
     )
-    span = observed.agg(F.min("obs_date").alias("lo"), F.max("obs_date").alias("hi"))
-    dates = span.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi")).alias("obs_date")
+    in_order = Window.orderBy("obs_date")
+    paired = observed.select(
+        F.col("obs_date").alias("d0"),
+        F.col("t").alias("t0"),
+        F.lead("obs_date").over(in_order).alias("d1"),
+        F.lead("t").over(in_order).alias("t1"),
     )
-    series = dates.join(observed, "obs_date", "left").withColumn(
-        "d", F.unix_date("obs_date").cast("double")
-    )
-    before = Window.orderBy("obs_date").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.orderBy("obs_date").rowsBetween(0, Window.unboundedFollowing)
-    known_d = F.when(F.col("t").isNotNull(), F.col("d"))
-    filled = series.select(
-        "obs_date",
-        "t",
-        "d",
-        F.last("t", ignorenulls=True).over(before).alias("t0"),
-        F.last(known_d, ignorenulls=True).over(before).alias("d0"),
-        F.first("t", ignorenulls=True).over(after).alias("t1"),
-        F.first(known_d, ignorenulls=True).over(after).alias("d1"),
-    )
-    line = F.col("t0") + (F.col("t1") - F.col("t0")) * (F.col("d") - F.col("d0")) / (F.col("d1") - F.col("d0"))
-    return filled.select(
+    last_filled = F.coalesce(F.date_sub("d1", 1), F.col("d0"))
+    dates = paired.select("*", F.explode(F.sequence("d0", last_filled)).alias("obs_date"))
+    d, d0, d1 = (F.unix_date(F.col(c)).cast("double") for c in ("obs_date", "d0", "d1"))
+    line = F.col("t0") + (F.col("t1") - F.col("t0")) * (d - d0) / (d1 - d0)
+    filled = F.col("obs_date") != F.col("d0")
+    return dates.select(
         "obs_date",
-        F.coalesce(F.col("t"), line).alias("temp_f"),
-        F.col("t").isNull().alias("filled"),
+        F.when(filled, line).otherwise(F.col("t0")).alias("temp_f"),
+        filled.alias("filled"),
     ).transform(lambda df: sort_bounded(df, "obs_date"))
 
 
