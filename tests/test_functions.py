@@ -75,3 +75,34 @@ def test_wind_text_read_as_number(spark):
 def test_weekday_names_of_numbers(spark):
     df = spark.range(1, 8).select(weekday_name_of_number(F.col("id")).alias("n"))
     assert [r.n for r in df.collect()] == ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+
+def test_rounded_mean_equals_exact_rational_rounding(spark):
+    from fractions import Fraction
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from ridelens.functions.means import mean_minutes
+
+    cases = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.integers(min_value=-(10**15), max_value=10**15), st.integers(min_value=0, max_value=10**9))
+    def collect(s, n):
+        cases.append((s, n))
+
+    collect()
+    # Exact ties such as 603 s over 10 trips (1.005 min) are added on purpose.
+    cases += [(603, 10), (-603, 10), (3, 1), (30, 1), (90, 1), (1, 120), (0, 5)]
+    df = spark.createDataFrame(cases, "s long, n long").select("s", "n", mean_minutes("s", "n").alias("m"))
+
+    def expected(s, n):
+        if n == 0:
+            return None
+        x = Fraction(abs(s), 60 * n) * 100
+        q = (x + Fraction(1, 2)).__floor__()
+        return (q if s >= 0 else -q) / 100
+
+    for r in df.collect():
+        assert r.m == expected(r.s, r.n), (r.s, r.n, r.m)
