@@ -9,7 +9,8 @@ meridian at least the longitude margin ``m`` away, which is at angular distance
 large; at 120 degrees the block covers the globe, so every query is settled exactly.
 
 Each round is an equi-join on the cell, streaming the candidates past the small set of
-expanded query points (broadcast when their counted size allows).
+expanded query points (broadcast when their counted size allows).  Inputs and round
+results are written once to the shared checkpoint folder and read back.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.functions.geo import EARTH_RADIUS_KM, great_circle_km
-from ridelens.sinks.workspace import shared_root
+from ridelens.sinks.workspace import materialize
 
 BROADCAST_QUERY_ROWS = 2_000_000
 
@@ -33,7 +34,7 @@ def _cells(lat, lon, size: float):
     return cx, cy, nx, ny
 
 
-def _round(queries: DataFrame, candidates: DataFrame, size: float, tie_cols, query_count: int) -> DataFrame:
+def _round(queries: DataFrame, candidates: DataFrame, size: float, tie_cols, query_count: int | None) -> DataFrame:
     cx, cy, nx, ny = _cells(F.col("q_lat"), F.col("q_lon"), size)
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     q = queries.select("q_id", "q_lat", "q_lon", cx.alias("qx"), cy.alias("qy"))
@@ -42,11 +43,12 @@ def _round(queries: DataFrame, candidates: DataFrame, size: float, tie_cols, que
         F.explode(F.array_distinct(F.transform(offsets, lambda d: F.pmod(F.col("qx") + d, F.lit(nx))))).alias("cx"),
     ).select("*", F.explode(F.transform(offsets, lambda d: F.col("qy") + d)).alias("cy"))
     q = q.where((F.col("cy") >= 0) & (F.col("cy") < ny))
-    if query_count * 9 <= BROADCAST_QUERY_ROWS:
+    if query_count is not None and query_count * 9 <= BROADCAST_QUERY_ROWS:
         q = F.broadcast(q)
     ccx, ccy, _, _ = _cells(F.col("c_lat"), F.col("c_lon"), size)
     c = candidates.select("*", ccx.alias("cx"), ccy.alias("cy"))
-    pairs = q.join(c, ["cx", "cy"]).withColumn(
+    # A left join keeps query points whose block holds no candidate (best is then NULL).
+    pairs = q.join(c, ["cx", "cy"], "left").withColumn(
         "dist", great_circle_km(F.col("q_lat"), F.col("q_lon"), F.col("c_lat"), F.col("c_lon"))
     )
     best = pairs.groupBy("q_id", "q_lat", "q_lon", "qx", "qy").agg(
@@ -66,7 +68,8 @@ def _round(queries: DataFrame, candidates: DataFrame, size: float, tie_cols, que
         lon_bound = F.degrees(F.asin(F.cos(F.radians("q_lat")) * F.sin(F.radians(m))))
     bound_deg = F.least(south, north, lon_bound)
     guarantee = F.when(bound_deg >= inf, inf).otherwise(F.radians(bound_deg) * EARTH_RADIUS_KM)
-    return best.select("q_id", "best", (F.col("best.dist") < guarantee).alias("settled"))
+    settled = F.coalesce(F.col("best.dist") < guarantee, F.lit(False))
+    return best.select("q_id", "q_lat", "q_lon", "best", settled.alias("settled"))
 
 
 def nearest(
@@ -79,28 +82,29 @@ def nearest(
     ``c_lon``, ``tie_cols``...) at the smallest great-circle distance, ties broken by
     ``tie_cols`` in order.  Returns ``q_id``, ``dist`` and the ``tie_cols``.
 
-    Each round is checkpointed to the session's checkpoint folder, which keeps the plan
-    of the next round short.
+    Each round's result (every query point, settled or not) is written once to the
+    session's shared checkpoint folder; later rounds read the unsettled points from it,
+    and the candidates are written once when a second round is needed, so no round
+    recomputes its inputs.
     """
-    shared_root(queries.sparkSession)
-    size = start_cell_deg
     remaining = queries.select("q_id", "q_lat", "q_lon")
+    size = start_cell_deg
+    count = None  # the first round lets adaptive execution size the join from measured data
     settled_parts = []
     while True:
-        n = remaining.count()
-        if n == 0:
-            break
-        rnd = _round(remaining, candidates, size, tie_cols, n).checkpoint()
+        rnd = materialize(_round(remaining, candidates, size, tie_cols, count), "nearest_round")
         final = 3 * size >= 360.0 and math.ceil(180.0 / size) <= 3
         done = rnd if final else rnd.where("settled")
-        settled_parts.append(done.select("q_id", "best"))
+        settled_parts.append(done.where(F.col("best").isNotNull()).select("q_id", "best"))
         if final:
             break
-        remaining = remaining.join(done.select("q_id"), "q_id", "left_anti")
+        remaining = rnd.where(~F.col("settled")).select("q_id", "q_lat", "q_lon")
+        count = remaining.count()
+        if count == 0:
+            break
+        if size == start_cell_deg:
+            candidates = materialize(candidates, "nearest_candidates")
         size *= 2
-    if not settled_parts:
-        empty = queries.select("q_id").limit(0)
-        return empty.select("q_id", F.lit(None).cast("double").alias("dist"), *[F.lit(None).alias(c) for c in tie_cols])
     out = settled_parts[0]
     for part in settled_parts[1:]:
         out = out.unionByName(part)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -36,3 +36,15 @@ def run_id() -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new folder path, unique to this call, under the shared root."""
     return f"{shared_root(spark)}/ridelens/{job}/{run_id()}"
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh folder under the shared root and return it
+    read back.
+
+    This cuts the lineage of an intermediate result that later steps read several times:
+    it is computed exactly once, and a lost executor recomputes nothing upstream of it.
+    """
+    path = fresh_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
