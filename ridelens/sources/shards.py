@@ -88,3 +88,33 @@ def read_shards(
         )
     df = spark.read.schema(schema).parquet(*files)
     return df.select(*cols, *[F.col(f.name) for f in schema.fields])
+
+
+def read_shard_tables(
+    spark: SparkSession,
+    low: str | None = None,
+    high: str | None = None,
+    prefix: str = SHARD_PREFIX,
+    database: str | None = None,
+    schema: T.StructType = WEATHER_SCHEMA,
+) -> DataFrame:
+    """The shards held as catalog tables ``{prefix}{suffix}``: every table whose suffix
+    lies in ``[low, high]`` (as text), combined by column name with its ``suffix``.
+
+    Only the matching tables are read; each keeps its own scan and pushdown.
+    """
+    tables = [t.name for t in spark.catalog.listTables(database) if t.name.startswith(prefix)]
+    parts = []
+    for name in sorted(tables):
+        suffix = name[len(prefix):]
+        if (low is not None and suffix < low) or (high is not None and suffix > high):
+            continue
+        qualified = f"{database}.{name}" if database else name
+        table = spark.table(qualified)
+        parts.append(table.select(F.lit(suffix).alias("suffix"), *[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+    if not parts:
+        return spark.createDataFrame([], schema).select(F.lit(None).cast("string").alias("suffix"), "*")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

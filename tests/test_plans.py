@@ -101,3 +101,18 @@ def test_invariants_of_the_daily_roll_up(spark):
     ride_days = {r.ride_date for r in daily.collect()}
     weather_days = {r.obs_date for r in weather.run_station_weather(spark, root).collect() if r.obs_date}
     assert joined == ride_days & weather_days
+
+
+def test_shards_held_as_catalog_tables(spark, scratch_dir):
+    from ridelens.sources.shards import read_shard_tables, read_shards
+    from ridelens.sources.tables import table_path
+
+    root = table_dir("sf0.001")
+    spark.sql("CREATE DATABASE IF NOT EXISTS shard_tables_case")
+    for y in range(12, 20):
+        spark.read.parquet(table_path(root, f"gsod20{y}")).write.mode("overwrite").saveAsTable(f"shard_tables_case.gsod20{y}")
+    from_tables = read_shard_tables(spark, "13", "18", database="shard_tables_case")
+    from_files = read_shards(spark, root, "13", "18")
+    assert from_tables.columns == from_files.columns
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    assert rows(from_tables) == rows(from_files)
