@@ -12,12 +12,12 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelens.operators.ordering import sort_bounded
-from ridelens.functions.dates import weekday_name
+from ridelens.functions.dates import ride_date, weekday_name
 from ridelens.functions.geo import great_circle_km
 from ridelens.functions.means import mean_minutes
 from ridelens.plans.stations import station_daily_departures
@@ -39,7 +39,7 @@ from ridelens.sinks.versioned import (
     read_current,
     write_version,
 )
-from ridelens.sinks.workspace import fresh_dir, run_id
+from ridelens.sinks.workspace import fresh_dir, materialize, run_id
 from ridelens.sources.files import read_csv, read_parquet_glob
 from ridelens.sources.shards import read_shards
 from ridelens.sources.sql import run_sql
@@ -197,26 +197,34 @@ def daily_dataset_job(
     """Build the daily data set from the raw tables under ``root`` and publish it at
     ``output`` as Parquet partitioned by ride year.
 
-    Inputs are read with declared schemas.  Trips without a start time are counted as
-    rejected while the data set is written (an observation, not a second scan) and the
-    counts are logged and kept in the commit record.  The new output becomes visible
-    only after it is completely written, so a failed run leaves the previous one.
+    Inputs are read with declared schemas.  All trips are grouped by start date in one
+    scan; rows without a start time form the NULL group, whose size is the number of
+    rejected rows.  That small result (one row per day) is written once to the shared
+    checkpoint folder, so the rejected count and the data set come from the same stored
+    rows and stay exact when tasks are retried.  The counts are logged and kept in the
+    commit record.  The new output becomes visible only after it is completely written,
+    so a failed run leaves the previous one.
     """
-    observed = Observation("trips_input")
-    trips = read_trips(spark, root).observe(
-        observed,
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("starttime").isNull()).alias("rejected"),
+    per_day = read_trips(spark, root).groupBy(ride_date().alias("ride_date")).agg(
+        F.count(F.lit(1)).alias("num_rides"),
+        F.sum("tripduration").alias("duration_sum"),
+        F.count("tripduration").alias("duration_n"),
     )
-    daily = rides_with_weather(trips, read_shards(spark, root, low, high), station, sort=False)
-    daily = daily.withColumn("ride_year", F.year("ride_date"))
+    per_day = materialize(per_day, "daily_dataset_days")
+    totals = per_day.agg(
+        F.sum("num_rides").alias("rows"),
+        F.sum(F.when(F.col("ride_date").isNull(), F.col("num_rides"))).alias("rejected"),
+    ).first()
+    daily = per_day.where(F.col("ride_date").isNotNull()).select(
+        "ride_date", "num_rides", mean_minutes("duration_sum", "duration_n").alias("avg_duration_min")
+    )
+    weather = station_weather(read_shards(spark, root, low, high), station, sort=False)
+    out = _calendar_select(daily, weather).withColumn("ride_year", F.year("ride_date"))
     version = run_id()
-    # Write the data first; the observed counts are complete once the write has run.
-    write_version(daily, output, version, partition_by=["ride_year"])
-    metrics = observed.get
+    write_version(out, output, version, partition_by=["ride_year"])
     report = {
-        "rows": int(metrics.get("rows", 0)),
-        "rejected": int(metrics.get("rejected", 0)),
+        "rows": int(totals["rows"] or 0),
+        "rejected": int(totals["rejected"] or 0),
         "station": station,
         "low": low,
         "high": high,
