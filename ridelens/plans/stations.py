@@ -97,6 +97,39 @@ def station_net_flow_daily(trips: DataFrame) -> DataFrame:
     return flows.withColumn("net_flow", F.col("arrivals") - F.col("departures"))
 
 
+def station_hourly_flow(trips: DataFrame) -> DataFrame:
+    """Per station and clock hour: departures (trips starting there in that hour) and
+    arrivals (trips ending there in that hour, by their stop time), the base series for
+    rebalancing forecasts.
+
+    Trips without a start time are skipped; a NULL station or stop time is skipped on its
+    side only.  One scan yields a departure and an arrival row per trip, counted in one
+    grouped aggregation.
+    """
+    ends = F.array(
+        F.struct(
+            F.col("start_station_id").alias("station_id"),
+            F.date_trunc("hour", "starttime").cast("timestamp_ntz").alias("hour_start"),
+            F.lit(1).alias("dep"),
+            F.lit(0).alias("arr"),
+        ),
+        F.struct(
+            F.col("end_station_id").alias("station_id"),
+            F.date_trunc("hour", "stoptime").cast("timestamp_ntz").alias("hour_start"),
+            F.lit(0).alias("dep"),
+            F.lit(1).alias("arr"),
+        ),
+    )
+    flows = (
+        trips.where(started())
+        .select(F.inline(ends))
+        .where(F.col("station_id").isNotNull() & F.col("hour_start").isNotNull())
+        .groupBy("station_id", "hour_start")
+        .agg(F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals"))
+    )
+    return flows.withColumn("net_flow", F.col("arrivals") - F.col("departures"))
+
+
 def popular_routes(trips: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` most travelled (start, end) station pairs with exact mean minutes."""
     routes = (
@@ -225,6 +258,10 @@ def run_station_net_flow_daily(spark: SparkSession, root: str) -> DataFrame:
     return station_net_flow_daily(read_trips(spark, root))
 
 
+def run_station_hourly_flow(spark: SparkSession, root: str) -> DataFrame:
+    return station_hourly_flow(read_trips(spark, root))
+
+
 def run_popular_routes(spark: SparkSession, root: str) -> DataFrame:
     return popular_routes(read_trips(spark, root))
 
