@@ -116,3 +116,32 @@ def test_shards_held_as_catalog_tables(spark, scratch_dir):
     assert from_tables.columns == from_files.columns
     rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
     assert rows(from_tables) == rows(from_files)
+
+
+@pytest.mark.parametrize(
+    "job_name,keys",
+    [
+        ("trips.run_daily_ride_stats", ["ride_date"]),
+        ("weather.run_station_weather", ["obs_date"]),
+        ("dataset.run_rides_with_weather", ["ride_date"]),
+        ("trips.run_hourly_ride_profile", ["start_hour"]),
+        ("trips.run_weekday_hour_matrix", ["day_number", "start_hour"]),
+        ("trips.run_monthly_ride_stats", ["year", "month"]),
+        ("trips.run_rolling_7day_rides", ["ride_date"]),
+        ("stations.run_top_start_stations", ["rank"]),
+        ("weather.run_weather_for_found_stations", ["stn", "obs_date"]),
+    ],
+)
+def test_sorted_results_come_in_order(spark, job_name, keys):
+    from ridelens.plans import dataset, stations, trips, weather
+
+    modules = {"trips": trips, "weather": weather, "dataset": dataset, "stations": stations}
+    mod, fn = job_name.split(".")
+    rows = getattr(modules[mod], fn)(spark, table_dir("sf0.01")).collect()
+    assert rows
+
+    def key(r):
+        # NULLs sort last in these results.
+        return tuple((r[k] is None, r[k] if r[k] is not None else 0) for k in keys)
+
+    assert [key(r) for r in rows] == sorted(key(r) for r in rows)
