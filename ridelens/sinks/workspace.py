@@ -29,8 +29,8 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def run_id() -> str:
-    """A sortable unique id for one run."""
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    """A unique id for one run that sorts by creation time (nanoseconds, then random)."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
 def fresh_dir(spark: SparkSession, job: str) -> str:
