@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridelens.functions.dates import ride_date
 from ridelens.functions.text import as_text
 from ridelens.plans.trips import started
 from ridelens.sinks.files import write_parquet
@@ -98,6 +99,32 @@ def search_trip_rows(trips: DataFrame, term: str) -> DataFrame:
     return trips.where(hit)
 
 
+def trip_duration_outliers_daily(trips: DataFrame, k: float = 3.0, accuracy: int = 10000) -> DataFrame:
+    """Trips far longer than is usual for their day, to review before analysis.
+
+    A trip is flagged when its duration exceeds its start date's far-out fence
+    ``p75 + k * (p75 - p25)``, with the quartiles of that day's non-null durations taken
+    by ``percentile_approx`` (mergeable sketches, so a busy day is never gathered in one
+    task).  The per-day fences are one row per day and join back to the trips.
+    """
+    timed = trips.where(started() & F.col("tripduration").isNotNull()).withColumn("ride_date", ride_date())
+    fences = (
+        timed.groupBy("ride_date")
+        .agg(F.percentile_approx("tripduration", [0.25, 0.5, 0.75], accuracy).alias("q"))
+        .select(
+            "ride_date",
+            F.col("q")[0].alias("p25"),
+            F.col("q")[1].alias("median"),
+            F.col("q")[2].alias("p75"),
+        )
+        .withColumn("fence", F.col("p75") + F.lit(k) * (F.col("p75") - F.col("p25")))
+    )
+    return timed.join(fences, "ride_date").where(F.col("tripduration") > F.col("fence")).select(
+        "ride_date", "starttime", "stoptime", "tripduration", "start_station_id", "bikeid",
+        "median", "p25", "p75", "fence",
+    )
+
+
 DEFAULT_SEARCH_TERM = "Clinton"
 
 
@@ -116,6 +143,10 @@ def run_trips_duration_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return trips_duration_mismatch(read_trips(spark, root))
 
 
+def run_trip_duration_outliers_daily(spark: SparkSession, root: str) -> DataFrame:
+    return trip_duration_outliers_daily(read_trips(spark, root))
+
+
 def run_trips_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return trips_quality_report(read_trips(spark, root))
 

@@ -88,3 +88,21 @@ def test_weather_clusters_cover_usable_days(spark):
     usable = ridership.with_present_measures(daily).where("temp IS NOT NULL AND precip IS NOT NULL AND wind IS NOT NULL").count()
     assert len(clusters) == 4
     assert sum(r.n_days for r in clusters) == usable
+
+
+def test_duration_outliers_use_each_days_fence(spark):
+    import datetime as dt
+
+    from ridelens.plans import quality
+    from ridelens.sources.tables import TRIPS_SCHEMA
+    from tests.tables import trip
+
+    # Made-up days: durations 1..100 s plus two long trips on one day, and a day without outliers.
+    rows = [trip(f"2014-01-01 00:{i // 60:02d}:{i % 60:02d}", None, i) for i in range(1, 101)]
+    rows += [trip("2014-01-01 10:00:00", None, 1000), trip("2014-01-01 11:00:00", None, 5000)]
+    rows += [trip(f"2014-01-02 00:00:{i:02d}", None, 50 + i) for i in range(20)]
+    rows += [trip(None, None, 99999), trip("2014-01-02 05:00:00", None, None)]
+    df = spark.createDataFrame([tuple(r[f.name] for f in TRIPS_SCHEMA.fields) for r in rows], TRIPS_SCHEMA)
+    got = quality.trip_duration_outliers_daily(df).collect()
+    assert sorted(r.tripduration for r in got) == [1000, 5000]
+    assert all(r.ride_date == dt.date(2014, 1, 1) and r.fence < 1000 for r in got)
