@@ -21,10 +21,11 @@ from ridelens.functions.measures import (
     wind_number,
 )
 from ridelens.functions.text import normalised_name
+from ridelens.operators.sequences import consecutive_pairs
 from ridelens.sinks.files import write_parquet
 from ridelens.sinks.workspace import fresh_dir
 from ridelens.sources.shards import read_shards
-from ridelens.sources.tables import WEATHER_COLUMNS, WEATHER_SCHEMA, read_stations
+from ridelens.sources.tables import STATIONS_COLUMNS, WEATHER_COLUMNS, WEATHER_SCHEMA, read_stations
 
 DEFAULT_PATTERN = "LA GUARDIA"
 DEFAULT_STATION = "725030"
@@ -137,6 +138,42 @@ def weather_clean(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).select(*WEATHER_COLUMNS, "obs_date")
 
 
+def weather_station_history(stations: DataFrame) -> DataFrame:
+    """Station records whose name, call sign or elevation differ from the previous record
+    of the same station (``usaf`` and ``wban``), in order of ``begin``.
+
+    Placeholder ids such as ``999999`` gather many records under one key, so records are
+    paired inside (station, begin year) partitions with the pair that crosses years added
+    from a small summary (``operators.sequences``); exact repeated records are dropped.
+    """
+    keyed = stations.withColumn("_station", F.concat_ws("|", "usaf", "wban"))
+    pairs = consecutive_pairs(
+        keyed,
+        entity="_station",
+        segment=F.substring("begin", 1, 4),
+        order=["begin"],
+        carry=["begin", "name", "call", "elev"],
+        dedupe_columns=STATIONS_COLUMNS,
+    )
+    changed = F.filter(
+        F.array(
+            *[
+                F.when(~F.col(c).eqNullSafe(F.col(f"prev_{c}")), F.lit(c))
+                for c in ("name", "call", "elev")
+            ]
+        ),
+        lambda x: x.isNotNull(),
+    )
+    return (
+        pairs.withColumn("changed", changed)
+        .where(F.size("changed") > 0)
+        .select(
+            "usaf", "wban", F.col("prev_begin"), "begin", "changed",
+            F.col("prev_name"), "name", F.col("prev_call"), "call", F.col("prev_elev"), "elev",
+        )
+    )
+
+
 def weather_bad_dates_quarantine(shards: DataFrame, clean_path: str) -> DataFrame:
     """Write rows with valid dates to ``clean_path`` and return the quarantined rows."""
     classified = classify_weather_dates(shards)
@@ -329,6 +366,10 @@ def run_weather_missing_codes_nulled(spark: SparkSession, root: str) -> DataFram
     return weather_missing_codes_nulled(read_shards(spark, root, DEFAULT_LOW, DEFAULT_HIGH))
 
 
+def run_weather_station_history(spark: SparkSession, root: str) -> DataFrame:
+    return weather_station_history(read_stations(spark, root))
+
+
 def run_weather_bad_dates_quarantine(spark: SparkSession, root: str) -> DataFrame:
     clean_path = fresh_dir(spark, "weather_clean")
     return weather_bad_dates_quarantine(read_shards(spark, root, with_table_name=True), clean_path)

@@ -92,6 +92,7 @@ DAILY_SCHEMA = T.StructType(
 )
 
 TRIP_COLUMNS = [f.name for f in TRIPS_SCHEMA.fields]
+STATIONS_COLUMNS = [f.name for f in STATIONS_SCHEMA.fields]
 WEATHER_COLUMNS = [f.name for f in WEATHER_SCHEMA.fields]
 DAILY_COLUMNS = [f.name for f in DAILY_SCHEMA.fields]
 

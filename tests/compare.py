@@ -14,12 +14,15 @@ _DUCK_TO_SPARK = {
     "TIMESTAMP": "timestamp_ntz",
     "BOOLEAN": "boolean",
     "INTEGER": "int",
+    "VARCHAR[]": "array<string>",
 }
 
 
 def _norm(v):
     if isinstance(v, Decimal):
         return float(v)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
