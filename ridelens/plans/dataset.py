@@ -30,7 +30,7 @@ from ridelens.plans.weather import (
     station_weather,
     weather_missing_codes_nulled,
 )
-from ridelens.sinks.files import TableExistsError, create_table_as, csv_round_trip, write_csv, write_parquet
+from ridelens.sinks.files import TableExistsError, create_table_as, replace_csv, replace_parquet, write_csv
 from ridelens.sinks.versioned import (
     commit,
     current_version,
@@ -160,14 +160,15 @@ def daily_ride_stats_sql(spark: SparkSession, trips: DataFrame, text: str = DAIL
 
 
 def export_csv(df: DataFrame, path: str, schema: T.StructType, single_file: bool = True) -> DataFrame:
-    """Write ``df`` as a CSV folder with a header (replacing an earlier export) and
-    return the file read back with ``schema``.
+    """Write ``df`` as a CSV export with a header at ``path``, replacing an earlier export
+    there (as a new committed version; nothing is removed), and return the file read
+    back with ``schema``.
 
     ``single_file`` writes one part file with one header line; use it for bounded
     results such as the daily data set or a preview.
     """
     out = df.select(*schema.fieldNames())
-    return csv_round_trip(out.coalesce(1) if single_file else out, path, schema)
+    return replace_csv(out.coalesce(1) if single_file else out, path, schema)
 
 
 def build_dataset(
@@ -449,9 +450,9 @@ def run_export_preview_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_parquet(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
-    """Copy ``df`` to a Parquet folder at ``path`` (replacing it) and read it back."""
-    write_parquet(df, path)
-    return df.sparkSession.read.schema(schema).parquet(path)
+    """Copy ``df`` to the Parquet output at ``path``, replacing its visible contents (a new
+    committed version; nothing is removed), and read it back."""
+    return replace_parquet(df, path, schema)
 
 
 def sample_parquet(df: DataFrame, path: str, schema: T.StructType, n: int = 1000) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from ridelens.functions.dates import ride_date
 from ridelens.functions.text import as_text
 from ridelens.plans.trips import started
-from ridelens.sinks.files import write_parquet
+from ridelens.sinks.files import replace_parquet
 from ridelens.sinks.workspace import fresh_dir
 from ridelens.sources.tables import TRIP_COLUMNS, TRIPS_SCHEMA, read_trips
 
@@ -35,18 +35,17 @@ def deduplicated_trips(trips: DataFrame) -> DataFrame:
 
 
 def trips_deduplicated(trips: DataFrame, path: str) -> DataFrame:
-    """Store the deduplicated trips as Parquet partitioned by start year and month and
-    return the stored rows."""
+    """Store the deduplicated trips as Parquet partitioned by start year and month (a new
+    committed version at ``path``) and return the stored rows."""
     out = deduplicated_trips(trips).select(
         *TRIP_COLUMNS,
         F.year("starttime").alias("start_year"),
         F.month("starttime").alias("start_month"),
     )
-    write_parquet(out, path, partition_by=["start_year", "start_month"])
     schema = T.StructType(
         [*TRIPS_SCHEMA.fields, T.StructField("start_year", T.IntegerType()), T.StructField("start_month", T.IntegerType())]
     )
-    stored = trips.sparkSession.read.schema(schema).parquet(path)
+    stored = replace_parquet(out, path, schema, partition_by=["start_year", "start_month"])
     return stored.select(*TRIP_COLUMNS)
 
 

@@ -22,7 +22,7 @@ from ridelens.functions.measures import (
 )
 from ridelens.functions.text import normalised_name
 from ridelens.operators.sequences import consecutive_pairs
-from ridelens.sinks.files import write_parquet
+from ridelens.sinks.versioned import current_path, publish
 from ridelens.sinks.workspace import fresh_dir
 from ridelens.sources.shards import read_shards
 from ridelens.sources.tables import STATIONS_COLUMNS, WEATHER_COLUMNS, WEATHER_SCHEMA, read_stations
@@ -175,9 +175,10 @@ def weather_station_history(stations: DataFrame) -> DataFrame:
 
 
 def weather_bad_dates_quarantine(shards: DataFrame, clean_path: str) -> DataFrame:
-    """Write rows with valid dates to ``clean_path`` and return the quarantined rows."""
+    """Publish rows with valid dates as the clean table at ``clean_path`` and return the
+    quarantined rows."""
     classified = classify_weather_dates(shards)
-    write_parquet(weather_clean(classified), clean_path)
+    publish(weather_clean(classified), clean_path)
     return weather_quarantine(classified)
 
 
@@ -317,15 +318,15 @@ def weather_gap_interpolation(station_days: DataFrame) -> DataFrame:
 
 
 def shards_to_partitioned(shards: DataFrame, path: str) -> None:
-    """Write every shard row with its string ``suffix`` as one data set partitioned by it."""
-    write_parquet(shards.select("suffix", *WEATHER_COLUMNS), path, partition_by=["suffix"])
+    """Publish every shard row with its string ``suffix`` as one data set partitioned by it."""
+    publish(shards.select("suffix", *WEATHER_COLUMNS), path, partition_by=["suffix"])
 
 
 def read_partitioned_weather(spark: SparkSession, path: str, low: str, high: str) -> DataFrame:
     """Read the partitioned weather data set for suffixes in ``[low, high]``; the suffix
     filter prunes partition folders."""
     schema = T.StructType([*WEATHER_SCHEMA.fields, T.StructField("suffix", T.StringType())])
-    df = spark.read.schema(schema).parquet(path)
+    df = spark.read.schema(schema).parquet(current_path(spark, path))
     return df.where(F.col("suffix").between(low, high)).select("suffix", *WEATHER_COLUMNS)
 
 

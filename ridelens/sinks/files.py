@@ -12,16 +12,20 @@ from ridelens.sources.files import CSV_DATE_FORMAT, CSV_TIMESTAMP_FORMAT, read_c
 
 
 def write_parquet(
-    df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
+    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
 ) -> None:
-    """Write ``df`` as a Parquet folder; ``overwrite`` replaces what was there."""
+    """Write ``df`` as a new Parquet folder (by default failing if ``path`` exists).
+
+    To replace an earlier output without removing it, publish a new version instead
+    (``replace_parquet``).
+    """
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as a CSV folder with one header line per part file.
 
     Values are written as they are: leading and trailing blanks are kept, dates are
@@ -39,10 +43,24 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def csv_round_trip(df: DataFrame, path: str, schema: T.StructType, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as CSV at ``path`` and return the file read back with ``schema``."""
-    write_csv(df, path, mode)
-    return read_csv(df.sparkSession, path, schema)
+def replace_parquet(
+    df: DataFrame, path: str, schema: T.StructType, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the visible contents of the output at ``path`` with ``df`` (a new committed
+    version; earlier versions stay on storage) and return it read back with ``schema``."""
+    from ridelens.sinks.versioned import publish, version_path
+
+    version = publish(df, path, partition_by=partition_by)
+    return df.sparkSession.read.schema(schema).parquet(version_path(path, version))
+
+
+def replace_csv(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    """Replace the visible CSV export at ``path`` with ``df`` (a new committed version with
+    a header line) and return the file read back with ``schema``."""
+    from ridelens.sinks.versioned import publish, version_path
+
+    version = publish(df, path, fmt="csv")
+    return read_csv(df.sparkSession, version_path(path, version), schema)
 
 
 class TableExistsError(RuntimeError):

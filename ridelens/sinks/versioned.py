@@ -57,15 +57,21 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return None if row is None else row["version"]
 
 
-def write_version(df: DataFrame, path: str, version: str, partition_by: Sequence[str] = ()) -> None:
-    """Write the data of ``version``; invisible to readers until it is committed.
-
-    Rewriting the same version (a retried batch) replaces only that version's folder.
-    """
-    writer = df.write.mode("overwrite")
+def write_version(
+    df: DataFrame, path: str, version: str, partition_by: Sequence[str] = (), fmt: str = "parquet"
+) -> None:
+    """Write the data of ``version`` into a new folder; invisible to readers until it is
+    committed.  ``fmt`` is ``"parquet"`` or ``"csv"`` (with a header line)."""
+    target = version_path(path, version)
+    if fmt == "csv":
+        from ridelens.sinks.files import write_csv
+
+        write_csv(df, target, mode="errorifexists")
+        return
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(version_path(path, version))
+    writer.parquet(target)
 
 
 def commit(spark: SparkSession, path: str, version: str, note: str = "") -> None:
@@ -77,12 +83,20 @@ def commit(spark: SparkSession, path: str, version: str, note: str = "") -> None
 def publish(
     df: DataFrame,
     path: str,
-    version: str,
+    version: str | None = None,
     partition_by: Sequence[str] = (),
     note: str = "",
+    fmt: str = "parquet",
 ) -> str:
-    """Write ``df`` as ``version`` of the output at ``path`` and then commit it."""
-    write_version(df, path, version, partition_by)
+    """Write ``df`` as a new version of the output at ``path`` and then commit it.
+
+    Each call writes a new folder (a fresh version id when none is given), so nothing
+    earlier is overwritten or removed; the newest commit is what readers see.
+    """
+    from ridelens.sinks.workspace import run_id
+
+    version = version or run_id()
+    write_version(df, path, version, partition_by, fmt)
     commit(df.sparkSession, path, version, note)
     return version
 
@@ -93,3 +107,9 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     if version is None:
         return None
     return spark.read.schema(schema).parquet(version_path(path, version))
+
+
+def current_path(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest published version at ``path``, or None."""
+    version = current_version(spark, path)
+    return None if version is None else version_path(path, version)

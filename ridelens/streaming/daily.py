@@ -6,7 +6,7 @@ the calendar and the station catalogue, not by the number of trips, and every la
 still updates its key because no watermark drops anything.  Each micro-batch emits the
 complete result (one row per day), which ``foreachBatch`` publishes as a new version of
 the output (``sinks.versioned``); the hourly counts, whose keys are many more, append
-only the keys each batch changed to a change log.  A retried batch rewrites its own
+only the keys each batch changed to a change log.  A retried batch writes a new folder for its
 version or re-appends equal rows, and a stop and restart from the checkpoint resumes
 after the last committed batch, so no file is lost or counted twice.
 """
@@ -24,7 +24,7 @@ from ridelens.functions.means import mean_minutes
 from ridelens.plans.dataset import _calendar_select
 from ridelens.plans.weather import DEFAULT_HIGH, DEFAULT_LOW, DEFAULT_STATION, station_weather
 from ridelens.sinks.versioned import publish, read_current
-from ridelens.sinks.workspace import fresh_dir
+from ridelens.sinks.workspace import fresh_dir, run_id
 from ridelens.sources.shards import read_shards
 from ridelens.sources.tables import DAILY_SCHEMA, TRIPS_SCHEMA
 
@@ -55,7 +55,8 @@ def trip_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 
 
 def _version(batch_id: int) -> str:
-    return f"batch-{batch_id:012d}"
+    # One folder per attempt: a retried batch writes a new folder and commits it later.
+    return f"batch-{batch_id:012d}-{run_id()}"
 
 
 def _run(query_writer, checkpoint: str, once: bool) -> None:

@@ -6,8 +6,8 @@ stored table that the batch touches (the months are named, so the others are nev
 read), and appends what is new.  State therefore never
 grows beyond the table that is kept anyway, copies are caught however far apart they
 arrive, and a retried batch appends nothing twice because its rows are already stored.
-Rows without a start time go unchanged to a quarantine folder, one sub-folder per batch,
-rewritten whole on a retry.
+Rows without a start time go unchanged to a quarantine folder, one sub-folder per batch
+attempt; readers keep only the latest attempt of each batch.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ridelens.functions.dates import ride_date
-from ridelens.sinks.workspace import fresh_dir
+from ridelens.sinks.workspace import fresh_dir, run_id
 from ridelens.streaming.daily import _run, trip_stream
 from ridelens.sources.tables import TRIP_COLUMNS, TRIPS_SCHEMA
 
@@ -39,7 +39,8 @@ def append_new_rows(batch: DataFrame, table: str, quarantine: str, batch_id: int
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        batch.where(F.col("starttime").isNull()).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+        junk = batch.where(F.col("starttime").isNull())
+        junk.write.parquet(f"{quarantine}/batch_id={batch_id}/attempt={run_id()}")
         fresh = (
             batch.where(F.col("starttime").isNotNull())
             .dropDuplicates(TRIP_COLUMNS)
@@ -81,9 +82,14 @@ def stream_dedup_trips(
 
 
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    """Quarantined rows without a start time (with the ``batch_id`` that brought them)."""
-    schema = T.StructType([*TRIPS_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(schema).parquet(quarantine)
+    """Quarantined rows without a start time (with the ``batch_id`` that brought them),
+    from the latest attempt of each batch."""
+    schema = T.StructType(
+        [*TRIPS_SCHEMA.fields, T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+    )
+    rows = spark.read.schema(schema).parquet(quarantine)
+    latest = rows.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return rows.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def run_stream_dedup_trips(spark: SparkSession, root: str) -> DataFrame:

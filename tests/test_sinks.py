@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from ridelens.plans import dataset, quality, trips, weather
-from ridelens.sinks.versioned import current_version, publish, read_current, write_version
+from ridelens.sinks.versioned import current_path, current_version, publish, read_current, write_version
 from ridelens.sources.files import read_parquet_glob
 from ridelens.sources.shards import read_shards
 from ridelens.sources.tables import DAILY_SCHEMA, TRIPS_SCHEMA, read_trips
@@ -57,7 +57,7 @@ def test_csv_round_trip_keeps_blanks_empty_strings_and_microseconds(spark, scrat
     back = dataset.export_csv(df, f"{scratch_dir}/daily", DAILY_SCHEMA)
     assert back.schema == DAILY_SCHEMA
     assert _multiset(back) == _multiset(df)
-    header = spark.read.text(f"{scratch_dir}/daily").first()[0]
+    header = spark.read.text(current_path(spark, f"{scratch_dir}/daily")).first()[0]
     assert header == ",".join(DAILY_SCHEMA.fieldNames())
 
 
@@ -119,10 +119,9 @@ def test_trips_deduplicated_is_partitioned_by_year_and_month(spark, scratch_dir)
     assert out.count() == src.where("starttime IS NOT NULL").distinct().count()
     import os
 
-    years = [d for d in os.listdir(f"{scratch_dir}/dedup") if d.startswith("start_year=")]
-    assert years and all(
-        any(m.startswith("start_month=") for m in os.listdir(f"{scratch_dir}/dedup/{y}")) for y in years
-    )
+    stored = current_path(spark, f"{scratch_dir}/dedup")
+    years = [d for d in os.listdir(stored) if d.startswith("start_year=")]
+    assert years and all(any(m.startswith("start_month=") for m in os.listdir(f"{stored}/{y}")) for y in years)
 
 
 def test_bad_dates_go_to_quarantine_and_clean_rows_are_written(spark, scratch_dir):
@@ -130,7 +129,7 @@ def test_bad_dates_go_to_quarantine_and_clean_rows_are_written(spark, scratch_di
     shards = read_shards(spark, root, with_table_name=True)
     quarantined = weather.weather_bad_dates_quarantine(shards, f"{scratch_dir}/clean")
     q = quarantined.count()
-    clean = spark.read.parquet(f"{scratch_dir}/clean")
+    clean = spark.read.parquet(current_path(spark, f"{scratch_dir}/clean"))
     assert q > 0
     assert clean.count() + q == shards.count()
     assert clean.where("obs_date IS NULL").count() == 0
@@ -152,9 +151,10 @@ def test_daily_csv_export_is_one_file_with_one_header(spark, scratch_dir):
     root = table_dir("sf0.001")
     daily = dataset.rides_with_weather(read_trips(spark, root), read_shards(spark, root, "13", "18"))
     dataset.export_csv(daily, f"{scratch_dir}/daily", DAILY_SCHEMA)
-    parts = [f for f in os.listdir(f"{scratch_dir}/daily") if f.endswith(".csv")]
+    folder = current_path(spark, f"{scratch_dir}/daily")
+    parts = [f for f in os.listdir(folder) if f.endswith(".csv")]
     assert len(parts) == 1
-    lines = open(f"{scratch_dir}/daily/{parts[0]}").read().splitlines()
+    lines = open(f"{folder}/{parts[0]}").read().splitlines()
     assert lines[0] == ",".join(DAILY_SCHEMA.fieldNames())
     assert sum(1 for line in lines if line == lines[0]) == 1
 
@@ -167,3 +167,16 @@ def test_sql_text_that_fails_to_parse_names_the_fault(spark):
         dataset.daily_ride_stats_sql(spark, src, "SELECT to_date(starttime AS ride_date FROM trips GROUP BY 1")
     same = dataset.daily_ride_stats_sql(spark, src)
     assert sorted(map(tuple, same.collect())) == sorted(map(tuple, trips.daily_ride_stats(src).collect()))
+
+
+def test_replacing_an_output_keeps_earlier_versions(spark, scratch_dir):
+    import os
+
+    out = f"{scratch_dir}/snap"
+    first = spark.createDataFrame([(1,)], "x long")
+    second = spark.createDataFrame([(2,), (3,)], "x long")
+    assert [r.x for r in dataset.snapshot_parquet(first, out, first.schema).collect()] == [1]
+    assert sorted(r.x for r in dataset.snapshot_parquet(second, out, second.schema).collect()) == [2, 3]
+    # The visible contents were replaced; the earlier version is still on storage.
+    assert len(os.listdir(f"{out}/_versions")) == 2
+    assert sorted(r.x for r in read_current(spark, out, second.schema).collect()) == [2, 3]
