@@ -106,3 +106,22 @@ def test_rounded_mean_equals_exact_rational_rounding(spark):
 
     for r in df.collect():
         assert r.m == expected(r.s, r.n), (r.s, r.n, r.m)
+
+
+def test_date_rule_matches_the_calendar(spark):
+    import random
+
+    rng = random.Random(17)
+    cases = []
+    for _ in range(400):
+        y, m, d = rng.randint(1, 9999), rng.randint(0, 13), rng.randint(0, 32)
+        pad = rng.random() < 0.5
+        cases.append((f"{y:04d}", f"{m:02d}" if pad else str(m), f"{d:02d}" if pad else str(d)))
+    df = spark.createDataFrame(cases, "y string, m string, d string")
+    got = df.select("y", "m", "d", date_from_parts("y", "m", "d", "null").alias("dt")).collect()
+    for r in got:
+        try:
+            want = dt.date(int(r.y), int(r.m), int(r.d))
+        except ValueError:
+            want = None
+        assert r.dt == want, (r.y, r.m, r.d)

@@ -101,3 +101,41 @@ def test_any_case_lookup_ignores_case_and_blanks(spark):
     st = spark.createDataFrame(rows, "name string, usaf string")
     assert sorted(r.usaf for r in weather.find_stations_any_case(st, "la guardia").collect()) == ["1", "2"]
     assert sorted(r.usaf for r in weather.find_stations(st).collect()) == ["1"]
+
+
+def test_bike_moves_match_brute_force_on_random_histories(spark):
+    rng = random.Random(23)
+    rows = []
+    for bike in range(1, 6):
+        t = dt.datetime(2014, 3, 1, 6, 0)
+        for _ in range(rng.randint(5, 40)):
+            # Gaps from minutes to several days; some trips repeat exactly or tie on start.
+            t += dt.timedelta(minutes=rng.choice([5, 30, 90, 600, 1440, 4000]))
+            a, b = rng.randint(1, 4), rng.randint(1, 4)
+            dur = rng.choice([60, 300, 900])
+            r = trip(t.isoformat(sep=" "), (t + dt.timedelta(seconds=dur)).isoformat(sep=" "), dur,
+                     bikeid=bike, start_station_id=a, end_station_id=b)
+            rows.append(r)
+            if rng.random() < 0.15:
+                rows.append(dict(r))
+            if rng.random() < 0.1:
+                rows.append(dict(r, end_station_id=(b % 4) + 1, start_station_name="tie"))
+    df = spark.createDataFrame([tuple(r[f.name] for f in TRIPS_SCHEMA.fields) for r in rows], TRIPS_SCHEMA)
+    got = sorted(tuple(r) for r in stations.bike_rebalancing_moves(df).collect())
+
+    cols = [f.name for f in TRIPS_SCHEMA.fields]
+    order = ["starttime", "stoptime", "tripduration", "start_station_id"] + [
+        c for c in cols if c not in ("starttime", "stoptime", "tripduration", "start_station_id")
+    ]
+
+    def sort_key(r):
+        return tuple((r[c] is not None, r[c] if r[c] is not None else 0) for c in order)
+
+    expected = []
+    distinct = {tuple(r[c] for c in cols): r for r in rows}.values()
+    for bike in {r["bikeid"] for r in distinct}:
+        history = sorted((r for r in distinct if r["bikeid"] == bike), key=sort_key)
+        for prev, cur in zip(history, history[1:]):
+            if cur["start_station_id"] != prev["end_station_id"]:
+                expected.append((bike, prev["end_station_id"], cur["start_station_id"], prev["stoptime"], cur["starttime"]))
+    assert got == sorted(expected)
