@@ -13,12 +13,3 @@ from importlib import resources
 def reference_sql(name: str) -> str:
     """The reference SQL text of query ``name``."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
-
-
-def reference_sql_all() -> dict[str, str]:
-    """All reference SQL texts by query name."""
-    return {
-        p.name[: -len(".sql")]: p.read_text()
-        for p in resources.files(__name__).iterdir()
-        if p.name.endswith(".sql")
-    }

@@ -11,20 +11,6 @@ from pyspark.sql.utils import AnalysisException
 from ridelens.sources.files import CSV_DATE_FORMAT, CSV_TIMESTAMP_FORMAT, read_csv
 
 
-def write_parquet(
-    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()
-) -> None:
-    """Write ``df`` as a new Parquet folder (by default failing if ``path`` exists).
-
-    To replace an earlier output without removing it, publish a new version instead
-    (``replace_parquet``).
-    """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as a CSV folder with one header line per part file.
 
