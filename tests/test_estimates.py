@@ -80,6 +80,8 @@ def test_forecast_model_reports_held_out_error(spark):
     assert set(out) == {"random_forest", "weekday_month_mean"}
     for r in out.values():
         assert r.n_test > 0 and r.n_train > r.n_test and r.rmse > 0 and r.mae > 0
+    # Weather, weekday, month and year explain a fair share of the held-out days' rides.
+    assert out["random_forest"].r2 > 0.3
 
 
 def test_weather_clusters_cover_usable_days(spark):
