@@ -139,3 +139,22 @@ def test_bike_moves_match_brute_force_on_random_histories(spark):
             if cur["start_station_id"] != prev["end_station_id"]:
                 expected.append((bike, prev["end_station_id"], cur["start_station_id"], prev["stoptime"], cur["starttime"]))
     assert got == sorted(expected)
+
+
+def test_rolling_window_matches_brute_force_on_random_days(spark):
+    rng = random.Random(31)
+    start = dt.date(2015, 1, 1)
+    counts = {}
+    rows = []
+    for _ in range(300):
+        day = start + dt.timedelta(days=rng.randint(0, 120))
+        counts[day] = counts.get(day, 0) + 1
+        rows.append(trip(f"{day.isoformat()} {rng.randint(0, 23):02d}:00:00"))
+    rows.append(trip(None, None, 60))
+    df = spark.createDataFrame([tuple(r[f.name] for f in TRIPS_SCHEMA.fields) for r in rows], TRIPS_SCHEMA)
+    got = [tuple(r) for r in trips.rolling_7day_rides(df).collect()]
+    expected = []
+    for day in sorted(counts):
+        window = [counts[d] for d in counts if 0 <= (day - d).days <= 6]
+        expected.append((day, counts[day], sum(window), len(window), sum(window) / 7))
+    assert got == expected
