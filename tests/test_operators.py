@@ -158,3 +158,18 @@ def test_rolling_window_matches_brute_force_on_random_days(spark):
         window = [counts[d] for d in counts if 0 <= (day - d).days <= 6]
         expected.append((day, counts[day], sum(window), len(window), sum(window) / 7))
     assert got == expected
+
+
+def test_nearest_matches_brute_force_for_random_global_points(spark):
+    rng = random.Random(41)
+    queries = [(i, rng.uniform(-89.9, 89.9), rng.uniform(-180, 180)) for i in range(40)]
+    # Few candidates, so many queries need several rounds of wider cells.
+    cands = [(rng.uniform(-89.9, 89.9), rng.uniform(-180, 180), f"S{i:02d}", "0") for i in range(12)]
+    q = spark.createDataFrame(queries, "q_id long, q_lat double, q_lon double")
+    c = spark.createDataFrame(cands, "c_lat double, c_lon double, usaf string, wban string")
+    got = {r.q_id: (r.usaf, r.dist) for r in nearest(q, c, ["usaf", "wban"]).collect()}
+    assert set(got) == {qid for qid, _, _ in queries}
+    for qid, lat, lon in queries:
+        best = min(cands, key=lambda x: (_haversine((lat, lon), (x[0], x[1])), x[2]))
+        assert got[qid][0] == best[2]
+        assert abs(got[qid][1] - _haversine((lat, lon), (best[0], best[1]))) < 1e-6
