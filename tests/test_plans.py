@@ -145,3 +145,15 @@ def test_sorted_results_come_in_order(spark, job_name, keys):
         return tuple((r[k] is None, r[k] if r[k] is not None else 0) for k in keys)
 
     assert [key(r) for r in rows] == sorted(key(r) for r in rows)
+
+
+def test_empty_shard_range_gives_empty_result_with_columns(spark):
+    from ridelens.plans import weather
+    from ridelens.sources.shards import read_shard_tables, read_shards
+
+    root = table_dir("sf0.001")
+    files = read_shards(spark, root, "50", "60")
+    assert files.count() == 0 and files.columns[0] == "suffix" and "stn" in files.columns
+    assert weather.station_weather(files).count() == 0
+    tables = read_shard_tables(spark, "50", "60", database="default")
+    assert tables.count() == 0 and tables.columns == files.columns
