@@ -180,3 +180,15 @@ def test_replacing_an_output_keeps_earlier_versions(spark, scratch_dir):
     # The visible contents were replaced; the earlier version is still on storage.
     assert len(os.listdir(f"{out}/_versions")) == 2
     assert sorted(r.x for r in read_current(spark, out, second.schema).collect()) == [2, 3]
+
+
+def test_csv_scan_detects_header_and_types(spark):
+    from ridelens.plans import columns
+
+    root = table_dir("sf0.001")
+    got = columns.run_csv_scan(spark, root)
+    types = dict(got.dtypes)
+    assert got.columns == DAILY_SCHEMA.fieldNames()
+    assert types["ride_date"] == "date" and types["month"] in ("int", "bigint") and types["num_rides"] in ("int", "bigint")
+    expected = dataset.rides_with_weather(read_trips(spark, root), read_shards(spark, root, "13", "18"))
+    assert got.count() == expected.count()
