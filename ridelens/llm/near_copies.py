@@ -36,7 +36,8 @@ SHARED, WHOLE = 4, 5
 COUNTED_SHARE = 0.3
 TOKEN_BITS = 40
 MAX_MATCHES = 6
-CHEAP_PREFIX = 64
+# Comparing two whole sets costs about as much as this many prefix rows.
+COMPARE_COST = 20
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -109,14 +110,19 @@ def _prefixes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared = ranked.select("set_key", "n", F.col("ranked.token").alias("tokens"))
     own = F.col("n") - F.size("ranked")
     spare = F.col("n") - F.ceil(F.col("n") * SHARED / WHOLE)
-    cost = F.expr("aggregate(slice(ranked, 1, cast(greatest(spare + 1 - own, 0) as int)), 0D, (s, t) -> s + t.df)")
-    matches = F.least(F.lit(MAX_MATCHES), F.floor(F.log2(1 + F.col("cost") / CHEAP_PREFIX)) + 1, "n")
+    # Against a set of equal size, a prefix for m matches meets s rows and leaves s / m sets to compare at most.
+    equal = F.col("n") - shared_needed(F.col("n"), F.col("n"))
+    matches = F.expr(
+        f"array_min(transform(sequence(1, cast(least({MAX_MATCHES}, n) as int)), m -> struct("
+        "aggregate(slice(ranked, 1, cast(greatest(equal + m - own, 0) as int)), 0D, (s, t) -> s + t.df)"
+        f" * (1 + {COMPARE_COST} / m) as cost, m))).m"
+    )
     prefix = F.expr("slice(ranked, 1, cast(greatest(spare + matches - own, 0) as int))")
     rows = (
         ranked.withColumn("own", own)
         .withColumn("spare", spare)
-        .withColumn("cost", cost)
-        .withColumn("matches", matches.cast("int"))
+        .withColumn("equal", equal)
+        .withColumn("matches", matches)
         .select("set_key", "n", "own", "matches", F.posexplode(prefix).alias("at", "item"))
         .select(F.col("item.token").alias("token"), "set_key", "n", (F.col("own") + F.col("at") + 1).cast("int").alias("place"), "matches")
     )
