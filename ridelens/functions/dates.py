@@ -24,7 +24,7 @@ def _problem_sql(y: str, m: str, d: str) -> str:
     month_days = f"CASE WHEN {mi} = 2 THEN CASE WHEN {leap} THEN 29 ELSE 28 END WHEN {mi} IN (4, 6, 9, 11) THEN 30 ELSE 31 END"
     return (
         f"CASE WHEN {y} IS NULL OR {m} IS NULL OR {d} IS NULL THEN 'missing_part' "
-        f"WHEN NOT ({y} RLIKE '^[0-9]+$' AND {m} RLIKE '^[0-9]+$' AND {d} RLIKE '^[0-9]+$') THEN 'not_a_number' "
+        f"WHEN NOT ({y} RLIKE '^[0-9]+\\\\z' AND {m} RLIKE '^[0-9]+\\\\z' AND {d} RLIKE '^[0-9]+\\\\z') THEN 'not_a_number' "
         f"WHEN {yi} IS NULL OR {mi} IS NULL OR {di} IS NULL THEN 'not_a_number' "
         f"WHEN {mi} < 1 OR {mi} > 12 THEN 'bad_month' "
         f"WHEN {di} < 1 OR {di} > {month_days} THEN 'bad_day' END"
@@ -82,3 +82,9 @@ def iso_date_text(date: Column | str) -> Column:
 def ride_date(ts: Column | str = "starttime") -> Column:
     """Wall-clock calendar date of a trip timestamp (no time zone is applied to NTZ values)."""
     return F.to_date(_c(ts))
+
+
+def hour_start(time: str) -> Column:
+    """Start of the wall-clock hour of timestamp column ``time``, in any session time zone."""
+    t = _q(time)
+    return F.expr(f"timestampadd(HOUR, hour({t}), cast(to_date({t}) as timestamp_ntz))")

@@ -23,7 +23,8 @@ def null_if_code(value: Column | str, code: float) -> Column:
 
 def wind_number(wdsp: Column | str) -> Column:
     """Wind speed text read as a number after trimming; NULL if not a number or missing."""
-    v = F.trim(_c(wdsp)).try_cast("double")
+    text = F.trim(_c(wdsp))
+    v = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"), text.try_cast("double"))
     return F.when(v != F.lit(WIND_MISSING), v)
 
 

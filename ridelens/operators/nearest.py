@@ -6,10 +6,9 @@ final when it is closer than any point outside that 3 x 3 block can be: a point
 the block differs from the query by at least the latitude margin, or lies beyond a
 meridian at least the longitude margin ``m`` away, which is at angular distance
 ``asin(cos(lat) * sin(m))`` or more.  Queries not settled are retried with cells twice as
-large; at 120 degrees the block covers the globe, so every query is settled exactly.
+large or nearly so; every size divides the circle, so all cells are equally wide.  At 120 degrees the block covers the globe, so every query is settled exactly.
 
-Each round is an equi-join on the cell, streaming the candidates past the small set of
-expanded query points (broadcast when their counted size allows).  Inputs and round
+Each round is an equi-join on the cell, which adaptive execution sizes from measured data.  Inputs and round
 results are written once to the shared checkpoint folder and read back.
 """
 
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.geo import EARTH_RADIUS_KM, great_circle_km
 from ridelens.sinks.workspace import materialize
 
-BROADCAST_QUERY_ROWS = 2_000_000
+CELL_DEGREES = (0.25, 0.5, 1, 2, 4, 8, 15, 30, 60, 120)
 
 
 def _cells(lat, lon, size: float):
@@ -34,7 +33,7 @@ def _cells(lat, lon, size: float):
     return cx, cy, nx, ny
 
 
-def _round(queries: DataFrame, candidates: DataFrame, size: float, tie_cols, query_count: int | None) -> DataFrame:
+def _round(queries: DataFrame, candidates: DataFrame, size: float, tie_cols) -> DataFrame:
     cx, cy, nx, ny = _cells(F.col("q_lat"), F.col("q_lon"), size)
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
     q = queries.select("q_id", "q_lat", "q_lon", cx.alias("qx"), cy.alias("qy"))
@@ -43,8 +42,6 @@ def _round(queries: DataFrame, candidates: DataFrame, size: float, tie_cols, que
         F.explode(F.array_distinct(F.transform(offsets, lambda d: F.pmod(F.col("qx") + d, F.lit(nx))))).alias("cx"),
     ).select("*", F.explode(F.transform(offsets, lambda d: F.col("qy") + d)).alias("cy"))
     q = q.where((F.col("cy") >= 0) & (F.col("cy") < ny))
-    if query_count is not None and query_count * 9 <= BROADCAST_QUERY_ROWS:
-        q = F.broadcast(q)
     ccx, ccy, _, _ = _cells(F.col("c_lat"), F.col("c_lon"), size)
     c = candidates.select("*", ccx.alias("cx"), ccy.alias("cy"))
     # A left join keeps query points whose block holds no candidate (best is then NULL).
@@ -88,23 +85,20 @@ def nearest(
     recomputes its inputs.
     """
     remaining = queries.select("q_id", "q_lat", "q_lon")
-    size = start_cell_deg
-    count = None  # the first round lets adaptive execution size the join from measured data
+    sizes = [size for size in CELL_DEGREES if size >= start_cell_deg]
     settled_parts = []
-    while True:
-        rnd = materialize(_round(remaining, candidates, size, tie_cols, count), "nearest_round")
-        final = 3 * size >= 360.0 and math.ceil(180.0 / size) <= 3
+    for size in sizes:
+        rnd = materialize(_round(remaining, candidates, size, tie_cols), "nearest_round")
+        final = size == sizes[-1]
         done = rnd if final else rnd.where("settled")
         settled_parts.append(done.where(F.col("best").isNotNull()).select("q_id", "best"))
         if final:
             break
         remaining = rnd.where(~F.col("settled")).select("q_id", "q_lat", "q_lon")
-        count = remaining.count()
-        if count == 0:
+        if remaining.isEmpty():
             break
-        if size == start_cell_deg:
+        if size == sizes[0]:
             candidates = materialize(candidates, "nearest_candidates")
-        size *= 2
     out = settled_parts[0]
     for part in settled_parts[1:]:
         out = out.unionByName(part)

@@ -45,13 +45,13 @@ def trips_deduplicated(trips: DataFrame, path: str) -> DataFrame:
     schema = T.StructType(
         [*TRIPS_SCHEMA.fields, T.StructField("start_year", T.IntegerType()), T.StructField("start_month", T.IntegerType())]
     )
-    stored = replace_parquet(out, path, schema, partition_by=["start_year", "start_month"])
+    stored = replace_parquet(out.hint("rebalance", "start_year", "start_month"), path, schema, partition_by=["start_year", "start_month"])
     return stored.select(*TRIP_COLUMNS)
 
 
 def trips_duration_mismatch(trips: DataFrame, slack_seconds: float = 1.0) -> DataFrame:
     """Trips whose duration differs from stop minus start by more than the slack."""
-    gap = F.timestamp_diff("MICROSECOND", F.col("starttime"), F.col("stoptime")) / F.lit(1_000_000.0)
+    gap = F.expr("cast(cast(cast(stoptime - starttime as interval second) as decimal(20, 6)) as double)")
     complete = started() & F.col("stoptime").isNotNull() & F.col("tripduration").isNotNull()
     return (
         trips.where(complete)
@@ -90,11 +90,13 @@ def search_trip_rows(trips: DataFrame, term: str) -> DataFrame:
     """Trip rows where any column, rendered as text, contains ``term`` ignoring case."""
     if not term:
         raise ValueError("search term must be a non-empty string")
-    needle = F.lit(term.lower())
+    # These two letters have a lower case that depends on language or place; both sides use the plain one.
+    plain = str.maketrans("İΣ", "iσ")
+    needle = F.lit(term.translate(plain).lower())
     hit = F.lit(False)
     for field in trips.schema.fields:
         text = as_text(F.col(field.name), field.dataType)
-        hit = hit | F.coalesce(F.lower(text).contains(needle), F.lit(False))
+        hit = hit | F.coalesce(F.lower(F.translate(text, "İΣ", "iσ")).contains(needle), F.lit(False))
     return trips.where(hit)
 
 

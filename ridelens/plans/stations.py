@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelens.functions.dates import ride_date
+from ridelens.functions.dates import hour_start, ride_date
 from ridelens.functions.means import mean_minutes_agg
 from ridelens.functions.text import normalised_station_name
 from ridelens.operators.nearest import nearest
@@ -109,13 +109,13 @@ def station_hourly_flow(trips: DataFrame) -> DataFrame:
     ends = F.array(
         F.struct(
             F.col("start_station_id").alias("station_id"),
-            F.date_trunc("hour", "starttime").cast("timestamp_ntz").alias("hour_start"),
+            hour_start("starttime").alias("hour_start"),
             F.lit(1).alias("dep"),
             F.lit(0).alias("arr"),
         ),
         F.struct(
             F.col("end_station_id").alias("station_id"),
-            F.date_trunc("hour", "stoptime").cast("timestamp_ntz").alias("hour_start"),
+            hour_start("stoptime").alias("hour_start"),
             F.lit(0).alias("dep"),
             F.lit(1).alias("arr"),
         ),

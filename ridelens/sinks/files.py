@@ -64,5 +64,7 @@ def create_table_as(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     try:
         df.write.mode("errorifexists").format("parquet").saveAsTable(name)
     except AnalysisException as exc:
+        if exc.getCondition() not in ("TABLE_OR_VIEW_ALREADY_EXISTS", "LOCATION_ALREADY_EXISTS"):
+            raise
         raise TableExistsError(f"table {name} could not be created: {exc}") from exc
     return spark.table(name)

@@ -23,6 +23,8 @@ def shared_root(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not sc.master.startswith("local") and warehouse.startswith(("file:", "/")):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     chosen = f"{warehouse}/_ridelens_checkpoints"
     sc.setCheckpointDir(chosen)
     return sc.getCheckpointDir().rstrip("/")

@@ -1,17 +1,14 @@
 """Yearly weather shards read as one table.
 
 The shards are tables ``gsod2012`` ... ``gsod2019``; a shard's suffix is the text after
-``gsod20`` in its name, not its ``year`` column.  The shard files are listed once (file
-metadata only, as any Spark read does) and only the files of shards whose suffix lies
-in range are handed to the Parquet reader, so out-of-range years are never opened and
-no per-row test of the range is needed.  The suffix column itself is derived from each
+``gsod20`` in its name, not its ``year`` column.  One listing of the root names the shards,
+and only those whose suffix lies in range are handed to the Parquet reader, so out-of-range
+years are never opened and no per-row test of the range is needed.  The suffix column itself is derived from each
 row's file path (``_metadata.file_path``) and is computed only when a plan uses it.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,7 +21,7 @@ SHARD_PREFIX = "gsod20"
 def _shard_name_pattern(prefix: str) -> str:
     # The table name is the last path element that starts with the prefix, with an
     # optional ".parquet" ending; a table may be one file or a folder of part files.
-    return f"/({prefix}[^/]+?)(?:\\.parquet)?(?:/[^/]*)*$"
+    return f"^.*/({prefix}[^/]+?)(?:\\.parquet)?(?:/[^/]*)*$"
 
 
 def _table_name_sql(prefix: str) -> str:
@@ -42,22 +39,20 @@ def shard_suffix(prefix: str = SHARD_PREFIX) -> Column:
     return F.expr(f"substring({_table_name_sql(prefix)}, {len(prefix) + 1})")
 
 
-def _suffix_of_path(path: str, prefix: str) -> str | None:
-    m = re.search(_shard_name_pattern(prefix), path)
-    return m.group(1)[len(prefix):] if m else None
-
-
-def shard_files(
+def shard_roots(
     spark: SparkSession, root: str, low: str | None, high: str | None, prefix: str = SHARD_PREFIX
 ) -> list[str]:
-    """Data files of the shards under ``root`` whose suffix lies in ``[low, high]``."""
-    listing = spark.read.schema(WEATHER_SCHEMA).parquet(f"{root.rstrip('/')}/{prefix}*").inputFiles()
+    """Files or folders directly under ``root`` that hold a shard with its suffix in ``[low, high]``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root.rstrip("/"))
+    entries = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
     keep = []
-    for path in listing:
-        suffix = _suffix_of_path(path, prefix)
-        if suffix is None or (low is not None and suffix < low) or (high is not None and suffix > high):
+    for entry in entries:
+        name = entry.getPath().getName()
+        suffix = name.removesuffix(".parquet")[len(prefix) :]
+        if not name.startswith(prefix) or not suffix:
             continue
-        keep.append(path)
+        if (low is None or suffix >= low) and (high is None or suffix <= high):
+            keep.append(entry.getPath().toString())
     return sorted(keep)
 
 
@@ -75,7 +70,7 @@ def read_shards(
     Returns ``suffix`` (and ``shard``, the table name, when ``with_table_name``) and the
     source columns.  Either bound may be None to leave that side open.
     """
-    files = shard_files(spark, root, low, high, prefix)
+    files = shard_roots(spark, root, low, high, prefix)
     cols = [shard_suffix(prefix).alias("suffix")]
     if with_table_name:
         cols.append(shard_table_name(prefix).alias("shard"))

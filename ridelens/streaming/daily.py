@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ridelens.operators.ordering import sort_bounded
-from ridelens.functions.dates import ride_date
+from ridelens.functions.dates import hour_start, ride_date
 from ridelens.functions.means import mean_minutes
 from ridelens.plans.dataset import _calendar_select
 from ridelens.plans.weather import DEFAULT_HIGH, DEFAULT_LOW, DEFAULT_STATION, station_weather
@@ -144,7 +144,7 @@ def stream_hourly_counts(
     stream = trip_stream(spark, source, max_files_per_trigger)
     per_station = (
         stream.where(F.col("starttime").isNotNull())
-        .groupBy(F.date_trunc("hour", F.col("starttime")).cast("timestamp_ntz").alias("hour_start"), "start_station_id")
+        .groupBy(hour_start("starttime").alias("hour_start"), "start_station_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
