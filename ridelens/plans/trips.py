@@ -202,6 +202,34 @@ def daily_rides_by_usertype(trips: DataFrame) -> DataFrame:
     )
 
 
+def daily_rides_by_gender(trips: DataFrame) -> DataFrame:
+    """Daily rides and mean minutes per recorded gender; empty, NULL and any 'unknown' are one."""
+    gender = F.trim("gender")
+    gender = F.when(gender.isNull() | F.lower(gender).isin("", "unknown"), F.lit("unknown")).otherwise(gender)
+    return rides(trips).groupBy(ride_date().alias("ride_date"), gender.alias("gender")).agg(
+        F.count(F.lit(1)).alias("num_rides"),
+        mean_minutes_agg("tripduration").alias("avg_duration_min"),
+    )
+
+
+def weekly_ride_stats(trips: DataFrame) -> DataFrame:
+    """Per ISO week: rides, active days and exact mean minutes."""
+    return (
+        daily_sums(trips)
+        .groupBy(
+            F.expr("extract(YEAROFWEEK FROM ride_date)").cast("long").alias("iso_year"),
+            F.weekofyear("ride_date").cast("long").alias("iso_week"),
+        )
+        .agg(
+            F.sum("num_rides").alias("num_rides"),
+            F.count(F.lit(1)).alias("ride_days"),
+            F.sum("duration_sum").alias("s"),
+            F.sum("duration_n").alias("n"),
+        )
+        .select("iso_year", "iso_week", "num_rides", "ride_days", mean_minutes("s", "n").alias("avg_duration_min"))
+    ).transform(lambda df: sort_bounded(df, "iso_year", "iso_week"))
+
+
 def rolling_7day_rides(trips: DataFrame, days: int = 7) -> DataFrame:
     """Trailing ``days``-day sums and means of daily rides, missing days counting as zero.
 
@@ -428,6 +456,14 @@ def run_yearly_ride_totals(spark: SparkSession, root: str) -> DataFrame:
     return yearly_ride_totals(read_trips(spark, root))
 
 
+def run_daily_rides_by_gender(spark: SparkSession, root: str) -> DataFrame:
+    return daily_rides_by_gender(read_trips(spark, root))
+
+
+def run_weekly_ride_stats(spark: SparkSession, root: str) -> DataFrame:
+    return weekly_ride_stats(read_trips(spark, root))
+
+
 def run_daily_rides_by_usertype(spark: SparkSession, root: str) -> DataFrame:
     return daily_rides_by_usertype(read_trips(spark, root))
 
