@@ -138,9 +138,7 @@ def similar_sets(docs: DataFrame, keys: DataFrame) -> DataFrame:
     votes = prefixes.join(central, "token").where("set_key <> centre").groupBy("set_key", "centre").agg(F.count(F.lit(1)).alias("votes"))
     chosen = votes.groupBy("set_key").agg(F.max(F.struct("votes", "centre"))["centre"].alias("b"))
     stars = materialize(_confirmed(chosen.select(F.col("set_key").alias("a"), "b"), sets), "near-copy-links")
-    # Two steps along the links name a common place for most of each group.
-    step = stars.select(F.col("a").alias("place_key"), F.col("b").alias("next"))
-    group = stars.join(step, F.col("b") == F.col("place_key"), "left").select(F.col("a").alias("set_key"), F.coalesce("next", "b").alias("found"))
+    group = connected_components(stars).select(F.col("node").alias("set_key"), F.col("component").alias("found"))
     grouped = prefixes.join(group, "set_key", "left").withColumn("group", F.coalesce("found", "set_key")).drop("found")
     grouped = materialize(grouped, "near-copy-prefixes")
     mixed = grouped.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("token")
@@ -157,7 +155,7 @@ def similar_sets(docs: DataFrame, keys: DataFrame) -> DataFrame:
         .where("shared >= matches")
         .select(F.col("set_key_x").alias("a"), F.col("set_key_y").alias("b"))
     )
-    return stars.union(_confirmed(pairs, sets))
+    return group.select(F.col("set_key").alias("a"), F.col("found").alias("b")).union(_confirmed(pairs, sets))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
