@@ -36,6 +36,7 @@ SHARED, WHOLE = 4, 5
 COUNTED_SHARE = 0.3
 TOKEN_BITS = 40
 MAX_MATCHES = 6
+FILTER_BITS = 2**24
 # Comparing two whole sets costs about as much as this many prefix rows.
 COMPARE_COST = 20
 
@@ -129,9 +130,21 @@ def _prefixes(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return shared, materialize(rows, "near-copy-prefixes")
 
 
+def _texts_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``set_key`` and ``text`` of the documents in ``keys``, moving few other texts.
+
+    A bitmap of hashed ids, of ``FILTER_BITS`` bits whatever the input, is broadcast first.  It
+    holds back most texts that have no key; the join then decides.
+    """
+    slot = f"pmod(xxhash64(doc_id), {FILTER_BITS}L)"
+    marks = keys.groupBy(F.expr(f"{slot} div 64").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast({slot} % 64 as int))")).alias("bits"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(marks), F.expr(f"{slot} div 64 = word"))
+    return rows.where(F.expr(f"shiftright(bits, cast({slot} % 64 as int)) & 1 = 1")).select("doc_id", "text").join(keys, "doc_id").select("set_key", "text")
+
+
 def similar_sets(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect all similar sets of ``keys`` (``set_key``, ``doc_id``)."""
-    texts = docs.select("doc_id", "text").join(keys, "doc_id").select("set_key", "text")
+    texts = _texts_of(docs, keys)
     sets, prefixes = _prefixes(materialize(texts.mapInPandas(_full_sets, "set_key long, n int, tokens array<long>"), "near-copy-sets"))
     # The holder with the fewest tokens before a shared one is the least changed of its group.
     central = prefixes.groupBy("token").agg(F.min(F.struct("place", "set_key"))["set_key"].alias("centre"))
