@@ -5,7 +5,8 @@
 
 ``daily-dataset`` runs the daily rides-with-weather job.  ``query NAME`` runs any
 ``run_NAME`` job of the plans and publishes its rows as a new version of the Parquet
-output at ``--output`` (readers follow the newest commit).  The session is the one
+output at ``--output`` (readers follow the newest commit).  ``--root catalog:DATABASE`` reads
+catalog tables instead of Parquet folders.  The session is the one
 ``spark-submit`` configures; nothing here changes its settings.
 """
 
@@ -38,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ridelens", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
     job = sub.add_parser("daily-dataset", help="build and publish the daily rides-with-weather data set")
-    job.add_argument("--root", required=True, help="folder holding the trips, stations and gsod20* tables")
+    job.add_argument("--root", required=True, help="folder, or catalog:DATABASE, holding the trips, stations and gsod20* tables")
     job.add_argument("--output", required=True, help="versioned output folder")
     job.add_argument("--station", default="725030")
     job.add_argument("--low", default="13")

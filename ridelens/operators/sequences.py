@@ -2,13 +2,11 @@
 whole history has to sit in one task.
 
 Events are partitioned by (entity, segment), where a segment is a span of time such as
-one day, and paired with ``lag`` inside each partition.  The pair that crosses from one
-segment to the next needs the last event of the entity's previous non-empty segment:
-a grouped aggregation (partially aggregated in every scan task) finds the last event of
-each (entity, segment), a small window over those summary rows moves it to the entity's
-next segment, and there it is added as a leading carry row.  The events are thus
-shuffled once, and an entity holding a large share of all events is spread over as
-many tasks as it has segments.
+one day, and paired with ``lag`` inside each partition.  The pairs that cross from one
+segment to the next need only the first and last event of every segment, which a second,
+much smaller window pairs by entity.  Both steps read the same shuffled events, so the
+input is scanned and shuffled once, and an entity holding a large share of all events is
+spread over as many tasks as it has segments.
 """
 
 from __future__ import annotations
@@ -35,35 +33,32 @@ def consecutive_pairs(
     Ties in ``order`` are broken by the remaining ``dedupe_columns``; with
     ``dedupe_columns`` exact repeats over those columns are dropped first.
     """
-    seg, kind = "_segment", "_kind"
+    seg, first, last = "_segment", "_first", "_last"
     cols = list(events.columns)
-    tail = [c for c in dedupe_columns if c not in order]
-    sort_cols = [*order, *tail]
-    df = events.withColumn(seg, segment)
-
-    last = df.groupBy(entity, seg).agg(
-        F.max_by(F.struct(*[F.col(c) for c in carry]), F.struct(*[F.col(c) for c in sort_cols])).alias("_last")
-    )
-    following = Window.partitionBy(entity).orderBy(seg)
-    carried = last.select(
-        entity,
-        F.lead(seg).over(following).alias(seg),
-        *[F.col(f"_last.{c}").alias(c) for c in carry],
-        F.lit(0).alias(kind),
-    ).where(F.col(seg).isNotNull())
-
-    rows = df.withColumn(kind, F.lit(1)).unionByName(carried, allowMissingColumns=True)
-    w = Window.partitionBy(entity, seg).orderBy(kind, *sort_cols)
+    sort_cols = [*order, *[c for c in dedupe_columns if c not in order]]
+    within = Window.partitionBy(entity, seg).orderBy(*sort_cols)
+    rows = events.withColumn(seg, segment)
     if dedupe_columns:
-        same = F.lag(kind).over(w) == 1
+        repeat = F.row_number().over(within) > 1
         for c in dedupe_columns:
-            same = same & F.lag(c).over(w).eqNullSafe(F.col(c))
-        rows = rows.withColumn("_repeat", (F.col(kind) == 1) & F.coalesce(same, F.lit(False)))
-        rows = rows.where(~F.col("_repeat")).drop("_repeat")
-    paired = rows.select(
+            repeat = repeat & F.lag(c).over(within).eqNullSafe(F.col(c))
+        rows = rows.withColumn("_repeat", repeat).where(~F.col("_repeat")).drop("_repeat")
+    rows = rows.select(
+        *cols,
+        seg,
+        F.lag(F.lit(1)).over(within).isNull().alias(first),
+        F.lead(F.lit(1)).over(within).isNull().alias(last),
+        *[F.lag(c).over(within).alias(f"prev_{c}") for c in carry],
+    )
+    paired = [*cols, *[f"prev_{c}" for c in carry]]
+    inside = rows.where(~F.col(first)).select(*paired)
+
+    # In a segment of one event, that event is both the first and the last.
+    across = Window.partitionBy(entity).orderBy(seg, F.col(first).desc())
+    edges = rows.where(F.col(first) | F.col(last)).select(
         *cols,
-        kind,
-        F.lag(kind).over(w).isNotNull().alias("_has_prev"),
-        *[F.lag(c).over(w).alias(f"prev_{c}") for c in carry],
+        first,
+        F.lag(F.lit(1)).over(across).isNotNull().alias("_follows"),
+        *[F.lag(c).over(across).alias(f"prev_{c}") for c in carry],
     )
-    return paired.where((F.col(kind) == 1) & F.col("_has_prev")).drop(kind, "_has_prev")
+    return inside.unionByName(edges.where(F.col(first) & F.col("_follows")).select(*paired))

@@ -16,7 +16,7 @@ from ridelens.functions.dates import ride_date
 from ridelens.functions.text import as_text
 from ridelens.plans.trips import started
 from ridelens.sinks.files import replace_parquet
-from ridelens.sinks.workspace import fresh_dir
+from ridelens.sinks.workspace import fresh_dir, materialize
 from ridelens.sources.tables import TRIP_COLUMNS, TRIPS_SCHEMA, read_trips
 
 
@@ -106,7 +106,8 @@ def trip_duration_outliers_daily(trips: DataFrame, k: float = 3.0, accuracy: int
     A trip is flagged when its duration exceeds its start date's far-out fence
     ``p75 + k * (p75 - p25)``, with the quartiles of that day's non-null durations taken
     by ``percentile_approx`` (mergeable sketches, so a busy day is never gathered in one
-    task).  The per-day fences are one row per day and join back to the trips.
+    task).  The per-day fences, one row per day, are stored before they join back to the
+    trips: Spark then knows their size and need not shuffle the trips by day.
     """
     timed = trips.where(started() & F.col("tripduration").isNotNull()).withColumn("ride_date", ride_date())
     fences = (
@@ -120,7 +121,7 @@ def trip_duration_outliers_daily(trips: DataFrame, k: float = 3.0, accuracy: int
         )
         .withColumn("fence", F.col("p75") + F.lit(k) * (F.col("p75") - F.col("p25")))
     )
-    return timed.join(fences, "ride_date").where(F.col("tripduration") > F.col("fence")).select(
+    return timed.join(materialize(fences, "duration_fences"), "ride_date").where(F.col("tripduration") > F.col("fence")).select(
         "ride_date", "starttime", "stoptime", "tripduration", "start_station_id", "bikeid",
         "median", "p25", "p75", "fence",
     )

@@ -209,17 +209,15 @@ def bike_station_locations(trips: DataFrame) -> DataFrame:
     """Each start station's coordinates from its earliest-starting row with both
     coordinates (ties: smaller latitude, then longitude).
 
-    The earliest start per station is a hash aggregation; only the rows at that start
-    (a handful per station) go through the tie-breaking, so no sort of all trips is
-    needed.
+    Trips are first reduced to the earliest start at each recorded position, which takes
+    one scan; a station has few positions, and its earliest one wins.
     """
     lat, lon = F.col("start_station_latitude"), F.col("start_station_longitude")
     located = trips.where(started() & F.col("start_station_id").isNotNull() & lat.isNotNull() & lon.isNotNull()).select(
         F.col("start_station_id").alias("station_id"), "starttime", lat.alias("lat"), lon.alias("lon")
     )
-    earliest = located.groupBy("station_id").agg(F.min("starttime").alias("starttime"))
-    at_earliest = located.join(earliest, ["station_id", "starttime"], "left_semi")
-    return at_earliest.groupBy("station_id").agg(F.min(F.struct("lat", "lon")).alias("at")).select(
+    positions = located.groupBy("station_id", "lat", "lon").agg(F.min("starttime").alias("starttime"))
+    return positions.groupBy("station_id").agg(F.min(F.struct("starttime", "lat", "lon")).alias("at")).select(
         "station_id", "at.lat", "at.lon"
     )
 

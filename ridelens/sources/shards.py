@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelens.sources.tables import WEATHER_SCHEMA
+from ridelens.sources.tables import WEATHER_SCHEMA, catalog_database, with_schema
 
 SHARD_PREFIX = "gsod20"
 
@@ -68,8 +68,12 @@ def read_shards(
     """All rows of the shards whose suffix lies in ``[low, high]`` (inclusive, as text).
 
     Returns ``suffix`` (and ``shard``, the table name, when ``with_table_name``) and the
-    source columns.  Either bound may be None to leave that side open.
+    source columns.  Either bound may be None to leave that side open.  ``root`` is a folder
+    or ``catalog:DATABASE``.
     """
+    database = catalog_database(root)
+    if database:
+        return read_shard_tables(spark, low, high, prefix, database, schema, with_table_name)
     files = shard_roots(spark, root, low, high, prefix)
     cols = [shard_suffix(prefix).alias("suffix")]
     if with_table_name:
@@ -92,12 +96,18 @@ def read_shard_tables(
     prefix: str = SHARD_PREFIX,
     database: str | None = None,
     schema: T.StructType = WEATHER_SCHEMA,
+    with_table_name: bool = False,
 ) -> DataFrame:
     """The shards held as catalog tables ``{prefix}{suffix}``: every table whose suffix
-    lies in ``[low, high]`` (as text), combined by column name with its ``suffix``.
+    lies in ``[low, high]`` (as text), combined by column name with its ``suffix`` (and
+    ``shard``, the table name, when ``with_table_name``).
 
     Only the matching tables are read; each keeps its own scan and pushdown.
     """
+    def labelled(table: DataFrame, suffix: str | None, name: str | None) -> DataFrame:
+        shard = [F.lit(name).cast("string").alias("shard")] if with_table_name else []
+        return table.select(F.lit(suffix).cast("string").alias("suffix"), *shard, "*")
+
     tables = [t.name for t in spark.catalog.listTables(database) if t.name.startswith(prefix)]
     parts = []
     for name in sorted(tables):
@@ -105,10 +115,9 @@ def read_shard_tables(
         if (low is not None and suffix < low) or (high is not None and suffix > high):
             continue
         qualified = f"{database}.{name}" if database else name
-        table = spark.table(qualified)
-        parts.append(table.select(F.lit(suffix).alias("suffix"), *[F.col(f.name).cast(f.dataType) for f in schema.fields]))
+        parts.append(labelled(with_schema(spark.table(qualified), schema), suffix, name))
     if not parts:
-        return spark.createDataFrame([], schema).select(F.lit(None).cast("string").alias("suffix"), "*")
+        return labelled(spark.createDataFrame([], schema), None, None)
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

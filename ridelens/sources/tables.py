@@ -3,13 +3,17 @@
 Every table is read with an explicit schema so that a job never depends on schema
 inference and a changed file is caught at read time rather than deep inside a plan.
 A table lives at ``{root}/{name}.parquet``: a single file or a folder of part files.
+A root of the form ``catalog:DATABASE`` names the tables of a catalog database instead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+CATALOG_ROOT = "catalog:"
+
 TRIPS_SCHEMA = T.StructType(
     [
         T.StructField("tripduration", T.LongType()),
@@ -102,8 +106,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def catalog_database(root: str) -> str | None:
+    """The database a ``catalog:DATABASE`` root names, or None for a folder."""
+    return root.removeprefix(CATALOG_ROOT) if root.startswith(CATALOG_ROOT) else None
+
+
+def with_schema(table: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of ``schema`` from ``table``, cast to their declared types."""
+    return table.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
     """Read one table with its declared schema."""
+    database = catalog_database(root)
+    if database:
+        return with_schema(spark.table(f"{database}.{name}"), schema)
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 

@@ -157,3 +157,35 @@ def test_empty_shard_range_gives_empty_result_with_columns(spark):
     assert weather.station_weather(files).count() == 0
     tables = read_shard_tables(spark, "50", "60", database="default")
     assert tables.count() == 0 and tables.columns == files.columns
+
+
+def _trip_scans(df) -> int:
+    """Scans of the trip table in the plan that ran; reused shuffles do not count."""
+    df.collect()
+    ran = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return ran.count("FileScan parquet")
+
+
+def test_station_queries_scan_the_trips_once(spark):
+    from ridelens.plans import stations
+    from ridelens.sources.tables import read_trips
+
+    trips = read_trips(spark, table_dir("sf0.01"))
+    assert _trip_scans(stations.bike_rebalancing_moves(trips)) == 1
+    assert _trip_scans(stations.bike_station_locations(trips)) == 1
+
+
+def test_jobs_read_catalog_tables(spark):
+    from ridelens.plans import dataset
+    from ridelens.sources.shards import read_shards
+    from ridelens.sources.tables import table_path
+
+    root = table_dir("sf0.001")
+    spark.sql("CREATE DATABASE IF NOT EXISTS catalog_jobs_case")
+    for name in ["trips", *[f"gsod20{y}" for y in range(12, 20)]]:
+        spark.read.parquet(table_path(root, name)).write.mode("overwrite").saveAsTable(f"catalog_jobs_case.{name}")
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    from_tables = rows(dataset.run_rides_with_weather(spark, "catalog:catalog_jobs_case"))
+    assert from_tables and from_tables == rows(dataset.run_rides_with_weather(spark, root))
+    named = read_shards(spark, "catalog:catalog_jobs_case", "13", "14", with_table_name=True)
+    assert {(r.suffix, r.shard) for r in named.select("suffix", "shard").distinct().collect()} == {("13", "gsod2013"), ("14", "gsod2014")}
