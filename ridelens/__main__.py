@@ -24,11 +24,11 @@ if __package__ in (None, ""):
 
 def available_jobs() -> dict[str, Callable]:
     """Every ``run_<name>`` job of the plan and streaming modules, by name."""
-    from ridelens.plans import columns, dataset, quality, ridership, stations, trips, weather
+    from ridelens.plans import columns, dataset, enriched, fleet, quality, ridership, stations, trips, weather
     from ridelens.streaming import daily, dedup
 
     jobs = {}
-    for module in (trips, weather, dataset, stations, quality, ridership, columns, daily, dedup):
+    for module in (trips, weather, dataset, enriched, stations, fleet, quality, ridership, columns, daily, dedup):
         for attr in dir(module):
             if attr.startswith("run_") and callable(getattr(module, attr)):
                 jobs[attr[len("run_"):]] = getattr(module, attr)

@@ -41,7 +41,7 @@ from ridelens.sinks.versioned import (
 )
 from ridelens.sinks.workspace import fresh_dir, materialize, run_id
 from ridelens.sources.files import read_csv, read_parquet_glob
-from ridelens.sources.shards import read_shards
+from ridelens.sources.shards import read_shard_tables, read_shards, shard_tables
 from ridelens.sources.sql import run_sql
 from ridelens.sources.tables import (
     DAILY_COLUMNS,
@@ -49,6 +49,7 @@ from ridelens.sources.tables import (
     TRIPS_SCHEMA,
     read_stations,
     read_trips,
+    with_schema,
 )
 
 log = logging.getLogger(__name__)
@@ -196,9 +197,37 @@ def daily_dataset_job(
     high: str = DEFAULT_HIGH,
 ) -> DataFrame:
     """Build the daily data set from the raw tables under ``root`` and publish it at
-    ``output`` as Parquet partitioned by ride year.
+    ``output`` as Parquet partitioned by ride year (see ``publish_daily_dataset``)."""
+    shards = read_shards(spark, root, low, high)
+    return publish_daily_dataset(read_trips(spark, root), shards, output, {"station": station, "low": low, "high": high})
 
-    Inputs are read with declared schemas.  All trips are grouped by start date in one
+
+def catalog_daily_dataset_job(
+    spark: SparkSession,
+    trip_table: str,
+    weather_prefix: str,
+    output: str,
+    station: str = DEFAULT_STATION,
+    low: str = DEFAULT_LOW,
+    high: str = DEFAULT_HIGH,
+) -> DataFrame:
+    """The same job over catalog tables, for example ``bikes.trips`` and ``noaa.gsod20``.
+
+    Weather is read from every table named ``weather_prefix`` plus a suffix in range.  A missing
+    trip table, or no weather table in range, fails the job and leaves earlier output as it is.
+    """
+    database, _, prefix = weather_prefix.rpartition(".")
+    trips = with_schema(spark.table(trip_table), TRIPS_SCHEMA)
+    if not shard_tables(spark, low, high, prefix, database or None):
+        raise FileNotFoundError(f"no weather table {weather_prefix}* between {low} and {high}")
+    shards = read_shard_tables(spark, low, high, prefix, database or None)
+    return publish_daily_dataset(trips, shards, output, {"station": station, "low": low, "high": high})
+
+
+def publish_daily_dataset(trips: DataFrame, shards: DataFrame, output: str, settings: dict) -> DataFrame:
+    """Build the daily data set of ``settings["station"]`` and publish it at ``output``.
+
+    All trips are grouped by start date in one
     scan; rows without a start time form the NULL group, whose size is the number of
     rejected rows.  That small result (one row per day) is written once to the shared
     checkpoint folder, so the rejected count and the data set come from the same stored
@@ -206,7 +235,8 @@ def daily_dataset_job(
     commit record.  The new output becomes visible only after it is completely written,
     so a failed run leaves the previous one.
     """
-    per_day = read_trips(spark, root).groupBy(ride_date().alias("ride_date")).agg(
+    spark = trips.sparkSession
+    per_day = trips.groupBy(ride_date().alias("ride_date")).agg(
         F.count(F.lit(1)).alias("num_rides"),
         F.sum("tripduration").alias("duration_sum"),
         F.count("tripduration").alias("duration_n"),
@@ -219,16 +249,14 @@ def daily_dataset_job(
     daily = per_day.where(F.col("ride_date").isNotNull()).select(
         "ride_date", "num_rides", mean_minutes("duration_sum", "duration_n").alias("avg_duration_min")
     )
-    weather = station_weather(read_shards(spark, root, low, high), station, sort=False)
+    weather = station_weather(shards, settings["station"], sort=False)
     out = _calendar_select(daily, weather).withColumn("ride_year", F.year("ride_date"))
     version = run_id()
     write_version(out, output, version, partition_by=["ride_year"])
     report = {
         "rows": int(totals["rows"] or 0),
         "rejected": int(totals["rejected"] or 0),
-        "station": station,
-        "low": low,
-        "high": high,
+        **settings,
     }
     log.info("daily data set %s: %s", version, report)
     commit(spark, output, version, json.dumps(report))

@@ -89,6 +89,14 @@ def read_shards(
     return df.select(*cols, *[F.col(f.name) for f in schema.fields])
 
 
+def shard_tables(
+    spark: SparkSession, low: str | None, high: str | None, prefix: str = SHARD_PREFIX, database: str | None = None
+) -> list[str]:
+    """Names of the catalog tables ``{prefix}{suffix}`` with their suffix in ``[low, high]``."""
+    names = sorted(t.name for t in spark.catalog.listTables(database) if t.name.startswith(prefix))
+    return [n for n in names if (low is None or n[len(prefix):] >= low) and (high is None or n[len(prefix):] <= high)]
+
+
 def read_shard_tables(
     spark: SparkSession,
     low: str | None = None,
@@ -108,14 +116,10 @@ def read_shard_tables(
         shard = [F.lit(name).cast("string").alias("shard")] if with_table_name else []
         return table.select(F.lit(suffix).cast("string").alias("suffix"), *shard, "*")
 
-    tables = [t.name for t in spark.catalog.listTables(database) if t.name.startswith(prefix)]
     parts = []
-    for name in sorted(tables):
-        suffix = name[len(prefix):]
-        if (low is not None and suffix < low) or (high is not None and suffix > high):
-            continue
+    for name in shard_tables(spark, low, high, prefix, database):
         qualified = f"{database}.{name}" if database else name
-        parts.append(labelled(with_schema(spark.table(qualified), schema), suffix, name))
+        parts.append(labelled(with_schema(spark.table(qualified), schema), name[len(prefix):], name))
     if not parts:
         return labelled(spark.createDataFrame([], schema), None, None)
     out = parts[0]

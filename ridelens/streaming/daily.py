@@ -28,6 +28,9 @@ from ridelens.sinks.workspace import fresh_dir, run_id
 from ridelens.sources.shards import read_shards
 from ridelens.sources.tables import DAILY_SCHEMA, TRIPS_SCHEMA
 
+# A backlog is worked off in batches of this many files.
+FILES_PER_TRIGGER = 1000
+
 DAILY_STATE_SCHEMA = T.StructType(
     [
         T.StructField("ride_date", T.DateType()),
@@ -46,12 +49,9 @@ HOURLY_SCHEMA = T.StructType(
 )
 
 
-def trip_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def trip_stream(spark: SparkSession, source: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Trip rows of the Parquet files at ``source`` (a folder or a glob) as a stream."""
-    reader = spark.readStream.schema(TRIPS_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return spark.readStream.schema(TRIPS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
 
 def _version(batch_id: int) -> str:
@@ -59,15 +59,9 @@ def _version(batch_id: int) -> str:
     return f"batch-{batch_id:012d}-{run_id()}"
 
 
-def _run(query_writer, checkpoint: str, once: bool) -> None:
-    writer = query_writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer
-    query = writer.start()
-    if once:
-        query.awaitTermination()
-    else:
-        query.processAllAvailable()
-        query.stop()
+def drain(query_writer, checkpoint: str) -> None:
+    """Process everything the source holds now, in batches, then stop."""
+    query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def stream_daily_sums(stream: DataFrame) -> DataFrame:
@@ -94,7 +88,7 @@ def stream_daily_ride_stats(
     source: str,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Drain the trip files now at ``source`` into the daily statistics table at
     ``output`` and return that table (ride_date, num_rides, avg_duration_min)."""
@@ -103,7 +97,7 @@ def stream_daily_ride_stats(
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         publish(batch, output, _version(batch_id))
 
-    _run(sums.writeStream.outputMode("complete").foreachBatch(publish_batch), checkpoint, once=True)
+    drain(sums.writeStream.outputMode("complete").foreachBatch(publish_batch), checkpoint)
     return read_daily_stats(spark, output)
 
 
@@ -130,7 +124,7 @@ def stream_hourly_counts(
     source: str,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Rides and distinct active start stations per clock hour of a trip stream.
 
@@ -154,7 +148,7 @@ def stream_hourly_counts(
             F.trunc(F.to_date("hour_start"), "month").alias("month"),
         ).write.mode("append").partitionBy("month").parquet(output)
 
-    _run(per_station.writeStream.outputMode("update").foreachBatch(append_changes), checkpoint, once=True)
+    drain(per_station.writeStream.outputMode("update").foreachBatch(append_changes), checkpoint)
     return read_hourly_counts(spark, output)
 
 
@@ -176,7 +170,7 @@ def stream_rides_with_weather(
     weather: DataFrame,
     output: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """The daily rides-with-weather rows kept current from a trip stream; ``weather`` is
     the static ``station_weather`` table joined in each batch."""
@@ -188,7 +182,7 @@ def stream_rides_with_weather(
         )
         publish(_calendar_select(daily, weather), output, _version(batch_id))
 
-    _run(sums.writeStream.outputMode("complete").foreachBatch(publish_batch), checkpoint, once=True)
+    drain(sums.writeStream.outputMode("complete").foreachBatch(publish_batch), checkpoint)
     out = read_current(spark, output, DAILY_SCHEMA)
     return out if out is not None else spark.createDataFrame([], DAILY_SCHEMA)
 

@@ -21,7 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ridelens.functions.dates import ride_date
 from ridelens.sinks.workspace import fresh_dir, run_id
-from ridelens.streaming.daily import _run, trip_stream
+from ridelens.streaming.daily import FILES_PER_TRIGGER, drain, trip_stream
 from ridelens.sources.tables import TRIP_COLUMNS, TRIPS_SCHEMA
 
 STORED_SCHEMA = T.StructType([*TRIPS_SCHEMA.fields, T.StructField("start_month", T.DateType())])
@@ -65,7 +65,7 @@ def stream_dedup_trips(
     table: str,
     quarantine: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Drain the trip files at ``source`` into the deduplicated trip table at ``table``
     and return its rows (the fifteen trip columns)."""
@@ -74,7 +74,7 @@ def stream_dedup_trips(
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_new_rows(batch, table, quarantine, batch_id)
 
-    _run(stream.writeStream.foreachBatch(handle), checkpoint, once=True)
+    drain(stream.writeStream.foreachBatch(handle), checkpoint)
     stored = read_stored_trips(spark, table)
     if stored is None:
         return spark.createDataFrame([], TRIPS_SCHEMA)

@@ -73,4 +73,4 @@ def test_odd_text(spark):
 
 def test_correlation_without_days(spark):
     rows = weather_ridership_correlation(spark.createDataFrame([], DAILY_SCHEMA)).collect()
-    assert sorted(tuple(r) for r in rows) == [(m, 0, None) for m in ("precip", "temp", "tmax", "tmin", "wind")]
+    assert sorted(tuple(r) for r in rows) == [(m, 0, None) for m in ("max_temp_f", "min_temp_f", "precip_in", "temp_f", "wind_speed_knots")]
