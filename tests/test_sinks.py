@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ridelens.plans import dataset, quality, trips, weather
 from ridelens.sinks.versioned import current_path, current_version, publish, read_current, write_version
@@ -192,3 +193,20 @@ def test_csv_scan_detects_header_and_types(spark):
     assert types["ride_date"] == "date" and types["month"] in ("int", "bigint") and types["num_rides"] in ("int", "bigint")
     expected = dataset.rides_with_weather(read_trips(spark, root), read_shards(spark, root, "13", "18"))
     assert got.count() == expected.count()
+
+
+def test_catalog_job_fails_without_inputs_and_keeps_earlier_output(spark, scratch_dir):
+    root = table_dir("sf0.001")
+    spark.sql("CREATE DATABASE IF NOT EXISTS catalog_daily_case")
+    for name in ("trips", "gsod2013", "gsod2019"):
+        if not spark.catalog.tableExists(f"catalog_daily_case.{name}"):
+            spark.catalog.createTable(f"catalog_daily_case.{name}", path=f"{root}/{name}.parquet", source="parquet")
+    output = f"{scratch_dir}/daily"
+    job = lambda trips, low, high: dataset.catalog_daily_dataset_job(spark, f"catalog_daily_case.{trips}", "catalog_daily_case.gsod20", output, low=low, high=high)
+    stored = _multiset(job("trips", "13", "18"))
+    assert stored == _multiset(dataset.rides_with_weather(read_trips(spark, root), read_shards(spark, root, "13", "13")))
+    with pytest.raises(FileNotFoundError):
+        job("trips", "14", "18")
+    with pytest.raises(AnalysisException):
+        job("no_trips", "13", "18")
+    assert _multiset(dataset.read_daily_dataset(spark, output)) == stored
