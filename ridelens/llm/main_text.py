@@ -27,7 +27,8 @@ TAG = re.compile(
     r"|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL,
 )
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))|(\bhidden\b|display:\s*none)""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
 SPACES = re.compile(WHITE_RUN)
 RAW = {"script", "style", "textarea", "title", "template", "noscript", "iframe", "noframes", "svg", "math", "object", "select", "button", "audio", "video", "canvas", "head"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -42,17 +43,24 @@ SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
 
 
 def features(name: str, attributes: str, in_article: bool) -> list[str]:
-    """What is known of an element: its tag name and the words of its class, id and role.
+    """What is known of an element: its tag name, each class, id and role, and whether it is hidden.
 
-    The header of an article holds its title, so it is told apart from the header of a page.
+    Names count whole: ``margin-top`` says nothing of ``top``.  The header of an article holds its
+    title, so it is told apart from the header of a page.
     """
     if name in ("html", "body"):
         return []
     tag = [] if name in NEUTRAL else [f"article {name}" if in_article and name == "header" else name]
-    if "=" not in attributes and "hidden" not in attributes:
+    if "=" not in attributes and "hidden" not in attributes.lower():
         return tag
-    marks = {w.lower() for m in MARKS.finditer(attributes) for v in m.groups() if v for w in re.findall(r"[A-Za-z]+", v)}
-    return tag + [f"article .{w}" if in_article and w == "header" else f".{w}" for w in sorted(marks)]
+    marks = set()
+    for key, *values in ATTRIBUTE.findall(attributes):
+        key, value = key.lower(), "".join(values)
+        if key in ("class", "id", "role"):
+            marks.update(f".{w}" for w in value.lower().split())
+        elif key == "hidden" or key == "style" and NOT_SHOWN.search(value):
+            marks.add("hidden")
+    return tag + [f"article {m}" if in_article and m == ".header" else m for m in sorted(marks)]
 
 
 def parse(page: str, labels: bool = False) -> Iterator[tuple[str, object]]:

@@ -14,7 +14,7 @@ PAGES = [
     <section id="comments" class="comments"><h3>Comments</h3><div class="comment"><p>Great news for us all here!</p></div>
     <form class="reply"><label>Name</label><input><textarea></textarea><button>Send</button></form></section>
     <footer class="site-footer footer"><p>Copyright. All rights reserved.</p></footer></body>""",
-    """<body><div id="top" class="topbar header"><a href="/">Start</a> <a href="/login">Log in</a></div>
+    """<body><div class="topbar header"><a href="/">Start</a> <a href="/login">Log in</a></div>
     <div class="breadcrumb breadcrumbs"><a href="/">Home</a> / <a href="/b">Blog</a></div>
     <div class="ad ads advert advertisement"><p>Buy now and save a lot of money this week.</p></div>
     <div class="content entry-content"><!--text--><h1>Bread at home</h1><p>Mix flour, water and salt.</p><blockquote>Wait a day.</blockquote>

@@ -26,6 +26,9 @@ CASES = {
     "empty": ("", ""),
     "cut tag": ("<p>text</p><div cla", "text"),
     "quotes": ("<p title='a > b' data-x=\"</p>\">text</p>", "text"),
+    "parts of names": (f"<div class='overflow-hidden nav-less' id=top><p class='margin-top ad-free'>One.</p><p class=hidden>Two.</p>{STORY}</div>", f"One.\nTwo.\n{TEXT}"),
+    "hidden in values": (f"<article><div aria-hidden='false' data-class='ad'>{STORY}</div><p>See <a href='/hidden-valley'>the valley</a>.</p></article>", f"{TEXT}\nSee the valley."),
+    "hidden": (f"<article>{STORY}<p hidden>Not shown.</p><div style='color: red; display: none'>Nor this.</div></article>", TEXT),
     "body class": (f"<body class='has-sidebar'>{STORY}</body>", TEXT),
 }
 
