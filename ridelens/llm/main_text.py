@@ -30,8 +30,14 @@ TAG = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
 SPACES = re.compile(WHITE_RUN)
-RAW = {"script", "style", "textarea", "title", "template", "noscript", "iframe", "noframes", "svg", "math", "object", "select", "button", "audio", "video", "canvas", "head"}
+# Elements whose content holds no tags; without an end tag they run to the end of the page.
+RAW = {"script", "style", "textarea", "title", "iframe", "noframes"}
+# Elements left out whole if they are closed; without an end tag only the tag itself is.
+SKIPPED = {"template", "noscript", "svg", "math", "object", "select", "button", "audio", "video", "canvas", "head"}
+XML = ("svg", "math")
+RAW_END = {name: re.compile(rf"</{name}[\s/>]", re.IGNORECASE) for name in RAW}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+NO_TEXT = RAW | SKIPPED | VOID
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
     "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -63,17 +69,39 @@ def features(name: str, attributes: str, in_article: bool) -> list[str]:
     return tag + [f"article {m}" if in_article and m == ".header" else m for m in sorted(marks)]
 
 
+def find_tags(page: str) -> list[tuple[re.Match, int, int]]:
+    """Every tag outside raw text, with the position in the page and the tag number to go on from."""
+    tags, at = [], 0
+    unclosed = {name: [] for name in SKIPPED}
+    while tag := TAG.search(page, at):
+        at, name = tag.end(), (tag["name"] or "").lower()
+        # Drawings and formulas follow XML, where any element can close itself.
+        empty = tag["name"] and tag["attributes"].endswith("/") and (name in XML or any(unclosed[x] for x in XML))
+        if name in RAW and not tag["end"] and not empty:
+            end = RAW_END[name].search(page, at)
+            at = end.start() if end else len(page)
+        elif name in SKIPPED and tag["end"] and unclosed[name]:
+            opened = unclosed[name].pop()
+            tags[opened] = tags[opened][0], tag.start(), len(tags)
+        elif name in SKIPPED and not tag["end"] and not empty:
+            unclosed[name].append(len(tags))
+        tags.append((tag, at, len(tags) + 1))
+    return tags
+
+
 def parse(page: str, labels: bool = False) -> Iterator[tuple[str, object]]:
     """The page as events: ("text", raw text), ("open", features), ("close", depth), ("break", None).
 
     ``close`` gives the number of elements still open.  With ``labels``, the comments that mark
     main text come as ("label", True or False).
     """
-    stack, articles, at = [], 0, 0
-    while tag := TAG.search(page, at):
+    stack, articles, at, place = [], 0, 0, 0
+    tags = find_tags(page)
+    while place < len(tags):
+        tag, after, place = tags[place]
         if tag.start() > at:
             yield "text", page[at : tag.start()]
-        at, name = tag.end(), (tag["name"] or "").lower()
+        at, name = after, (tag["name"] or "").lower()
         if not name:
             if labels and tag["comment"] in ("text", "/text"):
                 yield "label", tag["comment"] == "text"
@@ -87,11 +115,7 @@ def parse(page: str, labels: bool = False) -> Iterator[tuple[str, object]]:
                 while stack.pop() != name:
                     pass
                 yield "close", len(stack)
-        elif name in RAW:
-            end = re.compile(rf"</{re.escape(name)}[\s/>]", re.IGNORECASE).search(page, at)
-            # The text of an unclosed head goes on; every other raw element runs to the end.
-            at = end.start() if end else at if name == "head" else len(page)
-        elif name not in VOID:
+        elif name not in NO_TEXT:
             if name in SIBLINGS and stack and stack[-1] in SIBLINGS[name]:
                 stack.pop()
                 yield "close", len(stack)

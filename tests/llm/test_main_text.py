@@ -29,6 +29,10 @@ CASES = {
     "parts of names": (f"<div class='overflow-hidden nav-less' id=top><p class='margin-top ad-free'>One.</p><p class=hidden>Two.</p>{STORY}</div>", f"One.\nTwo.\n{TEXT}"),
     "hidden in values": (f"<article><div aria-hidden='false' data-class='ad'>{STORY}</div><p>See <a href='/hidden-valley'>the valley</a>.</p></article>", f"{TEXT}\nSee the valley."),
     "hidden": (f"<article>{STORY}<p hidden>Not shown.</p><div style='color: red; display: none'>Nor this.</div></article>", TEXT),
+    "self-closed drawing": (f"<svg class='x' /><math/><article>{STORY}</article><svg><style/><title/><path d='M0'/></svg><p>End.</p>", TEXT + "\nEnd."),
+    "unclosed button": (f"<div><button></div><article>{STORY}<button>Send</button></article><select><object>", TEXT),
+    "nested objects": (f"<article>{STORY}<object>No <object>player</object> here</object><p>End.</p></article>", TEXT + "\nEnd."),
+    "unclosed script": (f"<article>{STORY}</article><script>var a = '<p>no</p>';", TEXT),
     "body class": (f"<body class='has-sidebar'>{STORY}</body>", TEXT),
 }
 
