@@ -1,8 +1,9 @@
 """Main text of web pages by a maximum-scoring subsequence.
 
-Words score positive, tags negative, and words below an element that labelled pages mark as
-furniture (menus, adverts, comments) count against the region.  One linear scan finds the run
-of words and tags with the highest total; furniture inside it is left out.
+Words and tags score by how often their like is main text in labelled pages: words by how much of
+their block is linked, tags by name.  Words below an element that the labels show to be furniture
+(adverts, comments) count against the region.  One linear scan finds the run of blocks with the
+highest total; furniture inside it is left out.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from functools import cache
 
 import pandas as pd
@@ -44,6 +46,7 @@ INLINE = {
 }
 # Elements that stand in main text and furniture alike; only their class, id and role tell.
 NEUTRAL = INLINE | {"div", "section", "p", "ul", "ol", "li", "h1", "h2", "h3", "h4", "h5", "h6"}
+TITLES = {"h1", "h2"}
 # Elements that an opening tag of the same group closes.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
@@ -90,7 +93,7 @@ def find_tags(page: str) -> list[tuple[re.Match, int, int]]:
 
 
 def parse(page: str, labels: bool = False) -> Iterator[tuple[str, object]]:
-    """The page as events: ("text", raw text), ("open", features), ("close", depth), ("break", None).
+    """The page as events: ("text", raw text), ("open", (name, is a link, features)), ("close", depth), ("break", None).
 
     ``close`` gives the number of elements still open.  With ``labels``, the comments that mark
     main text come as ("label", True or False).
@@ -121,7 +124,8 @@ def parse(page: str, labels: bool = False) -> Iterator[tuple[str, object]]:
                 yield "close", len(stack)
             stack.append(name)
             articles = stack.count("article") + stack.count("main")
-            yield "open", features(name, tag["attributes"], articles > 0)
+            link = name == "a" and "href" in tag["attributes"].lower()
+            yield "open", (name, link, features(name, tag["attributes"], articles > 0))
     if at < len(page):
         yield "text", page[at:]
 
@@ -136,7 +140,7 @@ def learned_weights() -> dict[str, float]:
             if kind == "label":
                 main = value
             elif kind == "open":
-                stack.append(value)
+                stack.append(value[2])
             elif kind == "close":
                 del stack[value:]
             elif kind == "text":
@@ -146,46 +150,109 @@ def learned_weights() -> dict[str, float]:
     return {f: math.log((inside[f] + 0.5) / (outside[f] + 0.5)) for f in inside | outside}
 
 
-TAG_COST = 0.2
+@dataclass(slots=True)
+class Block:
+    """Text between two tags that break lines, and what stands before it."""
 
+    # Names of the tags outside known content and furniture, and the score of furniture words.
+    tags: list[str] = field(default_factory=list)
+    furniture: float = 0.0
+    text: list[str] = field(default_factory=list)
+    words: int = 0
+    linked: int = 0
+    title: bool = False
+    # Log odds of the known content around the block; 0 outside.
+    content: float = 0.0
+    main: bool = False
 
-def main_text(page: str | None) -> str:
-    """Main text of one page, one line per block; empty for a null page or one without text."""
-    if not page:
-        return ""
+    def kind(self) -> tuple[bool, int]:
+        """Whether the block is a title, and its share of linked words in thirds."""
+        return self.title, min(3 * self.linked // self.words, 2)
+
+
+def score(odds: float) -> float:
+    """Probability of main text less one half."""
+    return math.tanh(odds / 2) / 2
+
+
+def read_blocks(page: str, labels: bool = False) -> Iterator[Block]:
+    """The blocks of a page in order; with ``labels``, ``main`` tells which are main text."""
     weights = learned_weights()
-    furniture, content = [False], [False]
-    # Blocks of main text and the running score; the best region is a range of blocks.
-    blocks, current = [], []
-    total = lowest = best = 0.0
-    start, region = 0, (0, 0)
-    for kind, value in parse(page):
+    # Log odds of the furniture and of the content that each open element belongs to.
+    furniture, content = [0.0], [0.0]
+    block, link, main = Block(), None, False
+    for kind, value in parse(page, labels):
         if kind == "text":
             n = len(WORD.findall(value))
             if furniture[-1]:
-                total -= 0 if content[-1] else n
+                block.furniture += 0 if content[-1] else n * score(furniture[-1])
             else:
-                current.append(value)
-                total += n
-                if n and total - lowest > best:
-                    best, region = total - lowest, (start, len(blocks) + 1)
+                block.text.append(value)
+                block.words += n
+                block.linked += 0 if link is None else n
+                block.content, block.main = content[-1], main
         elif kind == "open":
-            odds = [weights.get(f, 0.0) for f in value]
-            furniture.append(furniture[-1] or min(odds, default=0) < -1 and max(odds) < 1)
+            name, is_link, known = value
+            odds = [weights.get(f, 0.0) for f in known]
+            low, high = min(odds, default=0.0), max(odds, default=0.0)
+            furniture.append(furniture[-1] or (low if low < -1 and high < 1 else 0.0))
             # Nothing inside an article ends it: its later paragraphs follow after an advert.
-            content.append(content[-1] or not furniture[-1] and max(odds, default=0) >= 1)
-            total -= 0 if content[-1] else TAG_COST
+            content.append(max(content[-1], high if high >= 1 and not furniture[-1] else 0.0))
+            if name == "a":
+                link = len(content) - 1 if is_link else None
+            elif name not in INLINE:
+                block.title = name in TITLES
+                if labels or not content[-1] and not furniture[-1]:
+                    block.tags.append(name)
         elif kind == "close":
             del furniture[value + 1 :], content[value + 1 :]
-        if kind != "text" and kind != "close":
-            if kind == "break" and current:
-                blocks.append("".join(map(entities.unescape, current)))
-                current = []
-        if total < lowest and not current:
-            lowest, start = total, len(blocks)
-    if current:
-        blocks.append("".join(map(entities.unescape, current)))
-    lines = (SPACES.sub(" ", b).strip(" ") for b in blocks[slice(*region)])
+            link = None if link is not None and link > value else link
+        elif kind == "label":
+            main = value
+        elif block.text:
+            yield block
+            block = Block()
+    yield block
+
+
+@cache
+def learned_scores() -> tuple[dict[tuple[bool, int], float], dict[str, float]]:
+    """Log odds, from the labelled pages, of words by the kind of their block and of tags by name.
+
+    Words below known furniture do not count, as other weights tell them.
+    """
+    inside, outside = Counter(), Counter()
+    for page in PAGES:
+        for block in read_blocks(page, labels=True):
+            counts = inside if block.main else outside
+            counts.update(block.tags)
+            if block.words:
+                counts[block.kind()] += block.words
+    odds = {f: math.log((inside[f] + 0.5) / (outside[f] + 0.5)) for f in inside | outside}
+    return {f: v for f, v in odds.items() if isinstance(f, tuple)}, {f: v for f, v in odds.items() if isinstance(f, str)}
+
+
+def main_text(page: str | None) -> str:
+    """Main text of one page, one line per block; empty for a null page or one without text."""
+    if not page:
+        return ""
+    kinds, tags = learned_scores()
+    blocks = list(read_blocks(page))
+    total = lowest = best = 0.0
+    start, region = 0, (0, 0)
+    for place, block in enumerate(blocks):
+        total += block.furniture + sum(score(tags.get(t, 0.0)) for t in block.tags)
+        if total < lowest:
+            lowest, start = total, place
+        if block.words:
+            # In known content a list of links is text too.
+            total += block.words * score(block.content or kinds.get(block.kind(), 0.0))
+            if total - lowest > best:
+                best, region = total - lowest, (start, place + 1)
+            if total < lowest:
+                lowest, start = total, place + 1
+    texts = ("".join(map(entities.unescape, b.text)) for b in blocks[slice(*region)])
+    lines = (SPACES.sub(" ", text).strip(" ") for text in texts)
     return "\n".join(line for line in lines if line)
 
 

@@ -35,4 +35,20 @@ PAGES = [
     <div id="disqus" class="responses discussion replies"><p>I saw it too, it was lovely.</p></div></body>""",
     """<body><!--text--><h1>Plain page</h1><p>This page has text and nothing else.</p><div>It ends <span>here</span>.</div><!--/text-->
     <dialog><p>Sign up?</p></dialog><menu><li><a href="/p">Print</a></li></menu></body>""",
+    # Pages whose class names tell nothing: only links and tags set the text apart.
+    """<body><div><div><a href="/">Home</a> <a href="/n">News</a> <a href="/s">Sport</a> <a href="/w">Weather today</a></div></div>
+    <ul><li><a href="/1">Local</a></li><li><a href="/2">World</a></li><li><a href="/3">Money and work</a></li><li><a href="/4">Letters</a></li></ul>
+    <div><!--text--><h1><a href="/ferry">The ferry sails again</a></h1><p>The old ferry left the harbour this morning for the first time since the storm.</p>
+    <p>About forty people were on board, and <a href="/crew">the crew</a> had put out flags.</p><h2>Repairs</h2>
+    <p>The hull had to be mended in three places. A yard on the other shore did the work.</p>
+    <ul><li>New planks on both sides</li><li>A second pump</li></ul><p>It now sails every hour until dusk.</p><!--/text--></div>
+    <div><h3><a href="/5">Harbour wall to be raised</a></h3><h3><a href="/6">Fish prices fall again</a></h3></div>
+    <div><a href="/about">About us</a> | <a href="/terms">Terms of use</a> | <a href="/mail">Contact</a></div><div>Daily Press</div></body>""",
+    """<body><table><tr><td><a href="/">Start</a></td><td><a href="/a">Garden</a></td><td><a href="/b">Kitchen</a></td></tr></table>
+    <div><p><a href="/">Start</a> / <a href="/a">Garden</a></p></div>
+    <div><div><!--text--><h2>When to cut apple trees</h2><p>Cut in late winter, while the tree is at rest and no hard frost is due.</p>
+    <p>Take out dead wood first. Then open the crown, so that light reaches every branch.</p>
+    <p>See <a href="/saws">which saw to use</a> for thick wood.</p><p>Clean cuts heal within a year.</p><!--/text--></div></div>
+    <ul><li><a href="/7">Pears</a></li><li><a href="/8">Plums and cherries</a></li><li><a href="/9">Hedges</a></li><li><a href="/10">Roses</a></li></ul>
+    <p><a href="/top">Back to the top</a></p></body>""",
 ]

@@ -11,6 +11,7 @@ from ridelens.llm.page_layouts import PAGES
 STORY = "<h1>A title</h1><p>First words of a story &amp; more,\n with a <a href='/x'>link</a>.<p>Second part<br>goes on.</p>"
 TEXT = "A title\nFirst words of a story & more, with a link.\nSecond part goes on."
 NAV = "<nav><ul><li><a href=/a>Home</a></li><li><a href=/b>All the news of the day in one place</a></li></ul></nav>"
+LINKS = "".join(f"<li><a href=/{i}>Page number {i}</a></li>" for i in range(40))
 CASES = {
     "article": (f"<html><head><title>T</title></head><body>{NAV}<article>{STORY}</article><footer>&copy; me</footer></body></html>", TEXT),
     "unclosed": (f"<body>{NAV}<article>{STORY}", TEXT),
@@ -33,6 +34,10 @@ CASES = {
     "unclosed button": (f"<div><button></div><article>{STORY}<button>Send</button></article><select><object>", TEXT),
     "nested objects": (f"<article>{STORY}<object>No <object>player</object> here</object><p>End.</p></article>", TEXT + "\nEnd."),
     "unclosed script": (f"<article>{STORY}</article><script>var a = '<p>no</p>';", TEXT),
+    "unknown menus": (f"<div class=links><ul>{LINKS}</ul></div><div class=x>{STORY}</div><div class=y><a href=/a>One</a> | <a href=/b>Two more</a></div>", TEXT),
+    "links only": (f"<div class=links><ul>{LINKS}</ul></div>", ""),
+    "links in an article": (f"<article>{STORY}<ul><li><a href=/a>Source</a></li></ul></article>", TEXT + "\nSource"),
+    "anchor": (f"<a name=start><div>{STORY}</div>", TEXT),
     "body class": (f"<body class='has-sidebar'>{STORY}</body>", TEXT),
 }
 
