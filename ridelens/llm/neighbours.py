@@ -88,7 +88,8 @@ def adaptive_scan(query: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarr
         return np.arange(n)
     # The first rows set the threshold, which then only falls.
     sample = ((candidates[: 32 * k] - query) ** 2).sum(axis=1)
-    limit = np.partition(sample, k - 1)[k - 1]
+    first = np.argpartition(sample, k - 1)[:k]
+    limit = sample[first].max()
     alive, partial = np.arange(n), np.zeros(n)
     for start in range(0, size, BLOCK):
         end = min(start + BLOCK, size)
@@ -96,7 +97,8 @@ def adaptive_scan(query: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarr
         slack = (1 + CONFIDENCE / math.sqrt(end)) ** 2 if end < size else 1.0
         keep = partial * (size / end) <= limit * slack + 1e-9
         alive, partial = alive[keep], partial[keep]
-    return alive
+    # The test may err on the rows that set the threshold; with them there are always k.
+    return np.union1d(alive, first)
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS, seed: int = 23) -> DataFrame:
@@ -106,7 +108,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     precision; ties go to the smaller ``vec_id``.  Every usable row is indexed.  Null or zero
     vectors, vectors with null or non-finite components, of another length than most, or without
     an id take no part.  Rows that repeat an id are never neighbours of one another.  The lists
-    are trained on ``TRAINING_ROWS`` rows at most, which also tell how many lists to scan.
+    are trained on ``TRAINING_ROWS`` rows at most, which also tell how many lists to scan.  A query
+    goes on to further lists until those scanned hold ``k`` other ids, so it gets fewer than ``k``
+    neighbours only if the table has no more.
     """
     session = vectors.sparkSession
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select("vec_id", "embedding", F.coalesce(is_query, F.lit(False)).alias("is_query"))
@@ -127,14 +131,28 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                near = unit(stack(batch["embedding"])) @ turn @ centres.T
-                order = np.argsort(-near, axis=1, kind="stable")[:, :probed]
-                wanted = batch["is_query"].to_numpy(dtype=bool)
-                yield batch.assign(list=order[:, 0], probes=[o if q else o[:0] for o, q in zip(order, wanted)])
+                yield batch.assign(list=(unit(stack(batch["embedding"])) @ turn @ centres.T).argmax(axis=1))
 
-    schema = "vec_id long, embedding array<float>, is_query boolean, list int, probes array<int>"
+    schema = "vec_id long, embedding array<float>, is_query boolean, list int"
     indexed = materialize(rows.withColumn("embedding", F.col("embedding").cast("array<float>")).mapInPandas(placed, schema), "vector-lists")
-    queries = indexed.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), F.explode("probes").alias("list"))
+    filled = np.array(sorted(r["list"] for r in indexed.select("list").distinct().collect()))
+    # An id that is repeated over several lists counts in one of them.
+    homes = indexed.groupBy("vec_id").agg(F.min("list").alias("list")).groupBy("list").count().collect()
+    ids_in = np.zeros(len(centres), dtype=np.int64)
+    ids_in[[r["list"] for r in homes]] = [r["count"] for r in homes]
+
+    def asking(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                near = unit(stack(batch["query"])) @ turn @ centres[filled].T
+                order = filled[np.argsort(-near, axis=1, kind="stable")]
+                # One more than k, as the query's own id may be among them.
+                short = (np.cumsum(ids_in[order], axis=1) < k + 1).sum(axis=1)
+                yield batch.assign(probes=[o[: max(probed, n + 1)] for o, n in zip(order, short)])
+
+    queries = indexed.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
+    queries = materialize(queries.mapInPandas(asking, "query_id long, query array<float>, probes array<int>"), "vector-queries")
+    queries = queries.select("query_id", "query", F.explode("probes").alias("list"))
     # Long lists and busy ones fall into parts; every part of one meets every part of the other.
     members = indexed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
     asked = queries.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("query_parts"))
@@ -150,13 +168,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = NEIGHBOURS
             order = np.argsort(ids, kind="stable")
             ids, original = ids[order], original[order]
             turned = unit(original) @ turn
+            # So many rows hold k ids besides the query's own, however often each is repeated.
+            enough = (k + 1) * int(np.unique(ids, return_counts=True)[1].max())
             for query_id, query in zip(asking["query_id"], asking["query"]):
                 query = np.asarray(query, dtype=np.float64)
-                alive = adaptive_scan((unit(query[None]) @ turn)[0], turned, k + 1)
+                alive = adaptive_scan((unit(query[None]) @ turn)[0], turned, enough)
                 alive = alive[ids[alive] != query_id]
                 scores = cosines(query, original[alive])
-                best = np.lexsort((ids[alive], -scores))[:k]
-                out += [(query_id, ids[alive[i]], scores[i]) for i in best]
+                best = np.lexsort((ids[alive], -scores))
+                out += list(dict.fromkeys((query_id, ids[alive[i]], scores[i]) for i in best[:enough]))[:k]
         return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])
 
     where = ["list", "part", "query_part"]

@@ -43,3 +43,19 @@ def test_odd_vectors(spark):
     assert nearest_neighbours(rows.limit(0), F.lit(True)).count() == 0
     two = nearest_neighbours(rows.where("vec_id < 3"), F.lit(True)).collect()
     assert len(two) == 6
+
+
+def test_outliers_and_repeats_get_all_neighbours(spark):
+    rng = np.random.default_rng(5)
+    # Equal vectors find their neighbours in one list; single rows that have a list of their own do not.
+    points = rng.standard_normal((50, 32))
+    equal = [(i, points[i % 30]) for i in range(1000)]
+    alone = [(5000 + i, points[30 + i]) for i in range(20)]
+    # One id with many rows near a query must not take the places of others.
+    repeated = [(6000, points[0] + 0.001 * rng.standard_normal(32)) for _ in range(60)] + [(6001, points[0])] * 60
+    rows = [(i, [float(x) for x in v]) for i, v in equal + alone + repeated]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = nearest_neighbours(table, (F.col("vec_id") >= 5000) | (F.col("vec_id") < 5)).collect()
+    ranks = {q: sorted(r.rank for r in got if r.query_id == q) for q in [*range(5), *range(5000, 5020), 6000, 6001]}
+    assert ranks == {q: [1, 2, 3, 4, 5] for q in ranks}
+    assert all(r.vec_id != r.query_id for r in got)
