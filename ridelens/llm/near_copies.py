@@ -194,12 +194,20 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without near copies: the document that names a component stays.
+    """``docs`` without near copies: of each component, the document with the smallest id stays.
 
-    Rows with a null id stay, as no component bears their name.
+    Documents are told apart by id and text, so an id may repeat with other texts, and a null id
+    is one like any other but the last to stay.  Of rows that repeat both id and text, one stays.
     """
-    gone = near_copies(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_id"), "left_anti")
+    # Absent values are marked, as the hash passes over them.
+    mark = F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
+    marked = docs.withColumn("_mark", mark)
+    found = near_copies(marked.select(F.col("_mark").alias("doc_id"), "text"))
+    component = found.groupBy(F.col("doc_id").alias("_mark")).agg(F.min("component_id").alias("component"))
+    ids = marked.groupBy("_mark").agg(F.min("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_mark"))["_mark"]
+    stays = component.join(ids, "_mark").groupBy("component").agg(first.alias("_mark")).select("_mark")
+    return marked.join(stays, "_mark", "left_semi").dropDuplicates(["_mark"]).select(*docs.columns)
 
 
 def run_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -71,6 +71,15 @@ def test_odd_ids(spark):
     assert near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_keep_one_with_odd_ids(spark):
+    base = [f"w{i}" for i in range(40)]
+    near = " ".join([*base[:-1], "other"])
+    text, clean = " ".join(base), "words that stand in no other document at all"
+    rows = [(1, text), (2, near), (2, clean), (2, clean), (None, near), (None, text.upper()), (None, "p q r s t u"), (None, "P q r s t u"), (4, None), (5, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in kept) == [(0, "p q r s t u"), (1, text), (2, clean), (4, ""), (5, "")]
+
+
 def test_components(spark):
     rng = random.Random(12)
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(200 + rng.randrange(90), 200 + rng.randrange(90)) for _ in range(70)]
