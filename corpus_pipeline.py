@@ -19,8 +19,14 @@ from ridelens.sinks.workspace import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language; fill in ``lang`` where it is missing."""
-    found = predict_language(docs, train_language_model(docs)).where(F.col("lang_pred") != UNKNOWN)
+    """Drop documents without a recognisable language; fill in ``lang`` where it is missing.
+
+    If no document has a ``lang`` to learn from, only those without a letter go.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_language(docs, model).where(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

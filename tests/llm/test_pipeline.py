@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.conftest import table_dir
+from tests.llm.rows import documents
 
 
 def test_stages(spark):
@@ -18,3 +21,10 @@ def test_stages(spark):
     assert counts[0] > counts[1] == counts[2] > counts[3] > 0.7 * counts[0]
     packed = corpus_pipeline.run(spark, root)
     assert packed.count() == docs.count() and {"batch_id", "slot"} < set(packed.columns)
+
+
+def test_language_stage_without_labels(spark):
+    docs = documents(spark, ["some text", "日本", "12 !?", "", None]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {0, 1}
