@@ -54,7 +54,7 @@ class LanguageModel:
 
     def word_score(self, word: str) -> np.ndarray:
         """Score of an unseen word: at each place, the longest known n-gram that starts there."""
-        padded, total, places = f" {word[:40]} ", np.zeros(len(self.languages)), 0
+        padded, total, places = f" {word} ", np.zeros(len(self.languages)), 0
         for i in range(len(padded) - 1):
             for size in range(GRAM, 0, -1):
                 found = self.grams.get(padded[i : i + size])

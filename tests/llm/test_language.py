@@ -30,6 +30,12 @@ def test_odd_texts(spark):
     assert predict_language(docs.limit(0), model).count() == 0
 
 
+def test_text_without_spaces_counts_whole(spark):
+    known = [("the cat and the dog", "en"), ("der Hund und die Katze", "de")] * 5
+    model = train_language_model(spark.createDataFrame(known, "text string, lang string"))
+    assert model.predict(["derhundunddiekatze" * 3 + "thecatandthedog" * 40])[0] == ["en"]
+
+
 def test_no_labels(spark):
     docs = documents(spark, ["some text"])
     model = train_language_model(docs.withColumn("lang", F.lit(None).cast("string")))
