@@ -1,7 +1,11 @@
 """Language identification: known words first, shorter and shorter character n-grams after.
 
-Each word adds its log frequency in every language.  A word the model has not seen is scored
-by its longest known character n-grams instead.
+Each word adds its log frequency in every language.  A word the model has not seen is scored at
+each of its places by the longest known character n-gram that starts there.
+
+Words and n-grams are kept as 64-bit hashes with the languages they occur in, so a model is a few
+flat arrays: all words of the labelled sample count, however rare, and their number does not matter
+to the driver.
 """
 
 from __future__ import annotations
@@ -10,22 +14,27 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelens.llm.text import read_corpus
+from ridelens.llm.text import mix, read_corpus, word_hashes
 
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 GRAM = 4
+# Labelled documents to learn from, shared out evenly over the languages.
 SAMPLE_DOCUMENTS = 20_000
-MAX_WORDS = 100_000
-GRAM_WORDS = 40_000
-CACHED_WORDS = 200_000
+# Added to every frequency, so that no word rules a language out.
+SMOOTHING = 0.1
+# N-grams weigh by the square root of their words' frequency, kept to three decimals.
+WEIGHT = 1000
+TEXTS_AT_ONCE = 1000
 
 
 def letter_words(text: str) -> list[str]:
@@ -37,53 +46,102 @@ def letter_words(text: str) -> list[str]:
     return [part for w in words for part in "".join(c if c.isalpha() else " " for c in w).split()]
 
 
-def grams(word: str, size: int) -> list[str]:
-    padded = f" {word} "
-    return [padded[i : i + size] for i in range(len(padded) - size + 1)]
+def gram_places(words: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Every place of the padded words: the word it is in, the characters left there, and the hash
+    of the n-gram that starts there, for each size from 1 to ``GRAM``."""
+    points = np.frombuffer("".join(f" {w} " for w in words).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+    lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 2
+    word = np.repeat(np.arange(len(words)), lengths)
+    left = np.cumsum(lengths)[word] - np.arange(len(points))
+    ahead = np.concatenate([points, np.zeros(GRAM, dtype=np.uint32)]).astype(np.uint64)
+    codes, code = [], np.zeros(len(points), dtype=np.uint64)
+    for size in range(GRAM):
+        code = mix(code * np.uint64(0x9E3779B97F4A7C15) + ahead[size : size + len(points)] + np.uint64(size + 1))
+        codes.append(code)
+    return word, left, codes
+
+
+@dataclass
+class Frequencies:
+    """How much more each entry speaks for its languages than for one where it never occurs."""
+
+    keys: np.ndarray
+    starts: np.ndarray
+    languages: np.ndarray
+    gains: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, languages: np.ndarray, counts: np.ndarray) -> Frequencies:
+        order = np.argsort(keys, kind="stable")
+        keys, starts = np.unique(keys[order], return_index=True)
+        gains = np.log1p(counts[order] / SMOOTHING).astype(np.float32)
+        return cls(keys, np.append(starts, len(order)), languages[order].astype(np.int32), gains)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Place of each key, or -1."""
+        if not len(self.keys):
+            return np.full(len(keys), -1)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at, -1)
+
+    def add_to(self, scores: np.ndarray, rows: np.ndarray, at: np.ndarray) -> None:
+        """Add the gains of the entries ``at`` to the given rows of ``scores``."""
+        first, n = self.starts[at], self.starts[at + 1] - self.starts[at]
+        entries = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        np.add.at(scores, (np.repeat(rows, n), self.languages[entries]), self.gains[entries])
 
 
 @dataclass
 class LanguageModel:
-    """Log frequencies per language, in the order of ``languages``."""
+    """Log frequencies of words and n-grams in the order of ``languages``."""
 
     languages: list[str]
     prior: np.ndarray
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-    unseen: np.ndarray
-
-    def word_score(self, word: str) -> np.ndarray:
-        """Score of an unseen word: at each place, the longest known n-gram that starts there."""
-        padded, total, places = f" {word} ", np.zeros(len(self.languages)), 0
-        for i in range(len(padded) - 1):
-            for size in range(GRAM, 0, -1):
-                found = self.grams.get(padded[i : i + size])
-                if found is not None:
-                    total, places = total + found, places + 1
-                    break
+    words: Frequencies
+    grams: Frequencies
+    # Scores of a word, and of an n-gram of each size, in a language where it never occurs.
+    no_word: np.ndarray
+    no_gram: np.ndarray
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """One row per word and one column per language."""
+        at = self.words.find(word_hashes(words))
+        scores, known = np.tile(self.no_word, (len(words), 1)), np.flatnonzero(at >= 0)
+        self.words.add_to(scores, known, at[known])
+        unseen = np.flatnonzero(at < 0)
+        if len(unseen):
+            scores[unseen] = self._unseen([words[i] for i in unseen])
+        return scores
+
+    def _unseen(self, words: list[str]) -> np.ndarray:
+        word, left, codes = gram_places(words)
+        open_ = left > 1
+        scores, places = np.zeros((len(words), len(self.languages))), np.zeros(len(words))
+        for size in range(GRAM, 0, -1):
+            here = np.flatnonzero(open_ & (left >= size))
+            at = self.grams.find(codes[size - 1][here])
+            here, at = here[at >= 0], at[at >= 0]
+            self.grams.add_to(scores, word[here], at)
+            found = np.bincount(word[here], minlength=len(words))
+            scores += found[:, None] * self.no_gram[size - 1]
+            places += found
+            open_[here] = False
         # The n-grams overlap: together they weigh as much as two independent ones.
-        return total * (2 / places) if places else self.unseen
+        return scores * (2 / np.maximum(places, 1))[:, None]
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Most likely language of each text and its posterior probability."""
-        names, scores, cache = [], [], {}
-        for text in texts:
-            counts = Counter(letter_words(text or ""))
-            if not counts or not self.languages:
+        counts = [Counter(letter_words(text or "")) if self.languages else {} for text in texts]
+        place = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(counts)))}
+        rows = self.word_scores(list(place)) if place else None
+        names, scores = [], []
+        for words in counts:
+            if not words:
                 names.append(UNKNOWN)
                 scores.append(0.0)
                 continue
-            rows = []
-            for w in counts:
-                row = self.words.get(w)
-                if row is None:
-                    row = cache.get(w)
-                    if row is None:
-                        if len(cache) >= CACHED_WORDS:
-                            cache.clear()
-                        row = cache[w] = self.word_score(w)
-                rows.append(row)
-            total = self.prior + np.fromiter(counts.values(), float, len(counts)) @ np.array(rows)
+            own = np.fromiter(map(place.__getitem__, words), dtype=np.int64, count=len(words))
+            total = self.prior + np.fromiter(words.values(), dtype=float, count=len(words)) @ rows[own]
             odds = np.exp(total - total.max())
             best = int(odds.argmax())
             names.append(self.languages[best])
@@ -100,39 +158,61 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["lang", "word", "n"]).astype({"n": "int64"})
 
 
-def train_language_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, max_words: int = MAX_WORDS) -> LanguageModel:
+def _hash_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Words (size 0) and their n-grams by hash, with their weight."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        words, lang, n = batch["word"].tolist(), batch["lang"].to_numpy(), batch["n"].to_numpy()
+        yield pd.DataFrame({"lang": lang, "size": 0, "key": word_hashes(words).view(np.int64), "n": n})
+        word, left, codes = gram_places(words)
+        weight = np.rint(np.sqrt(n) * WEIGHT).astype(np.int64)
+        for size, code in enumerate(codes, 1):
+            fits = left >= size
+            rows = pd.DataFrame({"lang": lang[word[fits]], "size": size, "key": code[fits].view(np.int64), "n": weight[word[fits]]})
+            yield rows.groupby(["lang", "size", "key"], as_index=False)["n"].sum()
+
+
+def _sample(labelled: DataFrame, size: int) -> tuple[DataFrame, dict[str, int]]:
+    """About ``size`` distinct labelled texts, as many of each language if there are enough, and the
+    number of rows of each language."""
+    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy("lang").collect()}
+    if not counts:
+        return rows, counts
+    shares = {lang: int(min(size / len(counts) / n, 1) * 1_000_000) for lang, n in counts.items()}
+    share = F.create_map(*[F.lit(v) for item in shares.items() for v in item])[F.col("lang")]
+    return rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).distinct(), counts
+
+
+def train_language_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Fit a model on ``text`` and ``lang`` of ``labelled``; rows without either are skipped.
 
-    About ``sample_documents`` rows are read, chosen by a hash of the text, and the
-    ``max_words`` most frequent words are kept, so the model does not grow with the corpus.
+    About ``sample_documents`` distinct texts are read, chosen by a hash of the text and shared out
+    evenly over the languages, so that rare ones are learned too.  All their words count.
     """
-    rows = labelled.select("text", "lang").where("text is not null and lang is not null")
-    share = sample_documents / max(rows.count(), 1)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(min(share, 1) * 1_000_000))
-    counts = sample.mapInPandas(_count_words, "lang string, word string, n long").groupBy("word", "lang").agg(F.sum("n").alias("n"))
-    table = (
-        counts.groupBy("word")
-        .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-        .orderBy(F.desc("total"), "word")
-        .limit(max_words)
-        .collect()
-    )
-    languages = sorted({lang for r in table for lang in r["by_lang"]})
+    sample, documents = _sample(labelled, sample_documents)
+    languages = list(documents)
+    words = sample.mapInPandas(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    hashed = words.mapInPandas(_hash_words, "lang string, size int, key long, n long")
+    table = hashed.groupBy("lang", "size", "key").agg(F.sum("n").alias("n")).toArrow()
     place = {lang: i for i, lang in enumerate(languages)}
-    words = {r["word"]: np.array([r["by_lang"].get(lang, 0) for lang in languages], dtype=float) for r in table}
-    pieces = defaultdict(lambda: np.zeros(len(place)))
-    for w, row in list(words.items())[:GRAM_WORDS]:
-        for size in range(1, GRAM + 1):
-            for g in grams(w, size):
-                pieces[g] += np.sqrt(row)
-    totals = sum(words.values(), np.zeros(len(place))) + 1
-    by_size = [sum((v for g, v in pieces.items() if len(g) == size), np.ones(len(place))) for size in range(1, GRAM + 1)]
+    named = table.column("lang").combine_chunks().dictionary_encode()
+    lang = np.array([place[name] for name in named.dictionary.to_pylist()], dtype=np.int64)[named.indices.to_numpy()]
+    size, n = table.column("size").to_numpy(), table.column("n").to_numpy().astype(float)
+    key = table.column("key").to_numpy().view(np.uint64)
+    n[size > 0] /= WEIGHT
+    totals = np.zeros((GRAM + 1, len(languages)))
+    np.add.at(totals, (size, lang), n)
+    absent, is_word = np.log(SMOOTHING / (totals + 1)), size == 0
+    rows = np.array([documents[name] for name in languages], dtype=float)
     return LanguageModel(
         languages=languages,
-        prior=np.log(totals / totals.sum()),
-        words={w: np.log((row + 0.1) / totals) for w, row in words.items()},
-        grams={g: np.log((v + 0.1) / by_size[len(g) - 1]) for g, v in pieces.items()},
-        unseen=np.zeros(len(place)),
+        prior=np.log(rows / rows.sum()),
+        words=Frequencies.of(key[is_word], lang[is_word], n[is_word]),
+        grams=Frequencies.of(key[~is_word], lang[~is_word], n[~is_word]),
+        no_word=absent[0],
+        no_gram=absent[1:],
     )
 
 
@@ -140,18 +220,21 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1), from the whole ``text`` alone.
 
     A null text or one without a letter is ``und`` with score 0.  Repeated rows get the same
-    answer.  All other columns pass through; the new ones replace any of the same name.
+    answer.  All other columns pass through unchanged; the new ones replace any of the same name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rest = docs.drop("lang_pred", "score")
     schema = T.StructType([*rest.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    at, names = rest.columns.index("text"), schema.fieldNames()
 
-    def predicted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            names, scores = shared.value.predict([t if isinstance(t, str) else None for t in batch["text"]])
-            yield batch.assign(lang_pred=names, score=scores)
+    def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(start, TEXTS_AT_ONCE)
+                found, scores = shared.value.predict(batch.column(at).to_pylist())
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())], names)
 
-    return rest.mapInPandas(predicted, schema)
+    return rest.mapInArrow(predicted, schema)
 
 
 def run_language(spark: SparkSession, root: str) -> DataFrame:
