@@ -5,12 +5,14 @@ Two similar sets then share a token within a short prefix, and ``m`` tokens with
 is ``m - 1`` longer.  Documents whose prefix meets many others get the longer prefix and must
 share more of it before their sets are compared.
 
-The join works on distinct sets, and in three steps that keep groups of copies from pairing off:
+The join works on distinct sets, and in steps that keep groups of copies from pairing off:
 
 1. A set with more than a fifth of its tokens found nowhere else has no partner and leaves.
 2. Each remaining set is compared with the most central holder of its prefix tokens.  A group of
    copies thereby hangs together by one link each.
-3. The prefix join only pairs sets that are not linked yet.
+3. Large families of sets that share much of their prefixes but are not all similar are compared in
+   blocks, which return links, not pairs.
+4. The prefix join only pairs sets that are not linked yet and did not meet in a block.
 
 The result is exact: links are confirmed on whole sets, and no partner is left out.
 """
@@ -39,6 +41,12 @@ MAX_MATCHES = 6
 FILTER_BITS = 2**24
 # Comparing two whole sets costs about as much as this many prefix rows.
 COMPARE_COST = 20
+# Sets that meet around one centre are a family.  Larger ones are compared in blocks, in which so many
+# sets and tokens meet; each turn picks other centres.
+FAMILY_SETS = 64
+FAMILY_TURNS = 2
+BLOCK_SETS = 500
+BLOCK_TOKENS = 4096
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -76,14 +84,9 @@ def shared_needed(n: Column, m: Column) -> Column:
     return F.ceil(SHARED * (n + m) / F.lit(SHARED + WHOLE))
 
 
-def _holder() -> Column:
-    """A shorter form of the set key, which keeps the token rows small."""
-    return F.col("set_key").bitwiseAND(2**TOKEN_BITS - 1)
-
-
 def _own_tokens(sets: DataFrame) -> DataFrame:
     """How many of its counted tokens a set shares with no other (``holder``, ``own``)."""
-    tokens = sets.select(F.explode("counted").alias("token"), _holder().alias("holder"))
+    tokens = sets.select(F.explode("counted").alias("token"), F.col("set_key").alias("holder"))
     single = tokens.groupBy("token").agg(F.min("holder").alias("holder"), F.max("holder").alias("other")).where("holder = other")
     return single.groupBy("holder").agg(F.count(F.lit(1)).alias("own"))
 
@@ -142,25 +145,78 @@ def _texts_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.where(F.expr(f"shiftright(bits, cast({slot} % 64 as int)) & 1 = 1")).select("doc_id", "text").join(keys, "doc_id").select("set_key", "text")
 
 
+def _centres(rows: DataFrame, order: Column) -> DataFrame:
+    """For each set the ``centre`` of most of its prefix tokens: the first holder by ``order``."""
+    central = rows.groupBy("token").agg(F.min(F.struct(order.alias("order"), "set_key"))["set_key"].alias("centre"))
+    votes = rows.join(central, "token").groupBy("set_key", "centre").agg(F.count(F.lit(1)).alias("votes"))
+    # A set votes for another one before itself.
+    best = F.max(F.struct((F.col("centre") != F.col("set_key")).alias("other"), "votes", "centre"))
+    return votes.groupBy("set_key").agg(best["centre"].alias("centre"))
+
+
+def _grouped(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with the ``group`` that ``links`` put each set in, for tokens that several groups hold."""
+    group = connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("found"))
+    grouped = rows.join(group, "set_key", "left").withColumn("group", F.coalesce("found", "set_key")).drop("found")
+    grouped = materialize(grouped, "near-copy-prefixes")
+    mixed = grouped.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("token")
+    return materialize(grouped.join(mixed, "token"), "near-copy-prefixes")
+
+
+def linked_in_block(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links that connect all similar sets of one block, at most one a set."""
+    n, keys = rows["n"].to_numpy(), rows["set_key"].to_numpy()
+    holder = np.repeat(np.arange(len(rows)), rows["tokens"].map(len))
+    _, token, holders = np.unique(np.concatenate(rows["tokens"].to_numpy()), return_inverse=True, return_counts=True)
+    shared = np.zeros((len(rows), len(rows)), dtype=np.float32)
+    token, holder = token[holders[token] > 1], holder[holders[token] > 1]
+    order = np.argsort(token, kind="stable")
+    token, holder = token[order], holder[order]
+    for low in range(0, len(holders), BLOCK_TOKENS):
+        here = slice(*np.searchsorted(token, [low, low + BLOCK_TOKENS]))
+        held = np.zeros((len(rows), BLOCK_TOKENS), dtype=np.float32)
+        held[holder[here], token[here] - low] = 1
+        shared += held @ held.T
+    similar = (SHARED + WHOLE) * shared.astype(np.int64) >= SHARED * (n[:, None] + n)
+    np.fill_diagonal(similar, True)
+    group, last = np.arange(len(rows)), None
+    while last is None or (group != last).any():
+        last, group = group, np.where(similar, group, len(rows)).min(axis=1)
+    return pd.DataFrame({"a": keys, "b": keys[group]})[keys != keys[group]]
+
+
+def _compared_in_blocks(families: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links within each of the ``families`` (``set_key``, ``family``, ``size``), two parts at a time."""
+    parts = F.ceil(F.col("size") / BLOCK_SETS)
+    dealt = families.withColumn("part", F.pmod(F.xxhash64("set_key"), parts)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+    dealt = dealt.select("set_key", "family", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    return dealt.join(sets, "set_key").groupBy("family", "low", "high").applyInPandas(linked_in_block, "a long, b long")
+
+
 def similar_sets(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect all similar sets of ``keys`` (``set_key``, ``doc_id``)."""
     texts = _texts_of(docs, keys)
     sets, prefixes = _prefixes(materialize(texts.mapInPandas(_full_sets, "set_key long, n int, tokens array<long>"), "near-copy-sets"))
     # The holder with the fewest tokens before a shared one is the least changed of its group.
-    central = prefixes.groupBy("token").agg(F.min(F.struct("place", "set_key"))["set_key"].alias("centre"))
-    votes = prefixes.join(central, "token").where("set_key <> centre").groupBy("set_key", "centre").agg(F.count(F.lit(1)).alias("votes"))
-    chosen = votes.groupBy("set_key").agg(F.max(F.struct("votes", "centre"))["centre"].alias("b"))
-    stars = materialize(_confirmed(chosen.select(F.col("set_key").alias("a"), "b"), sets), "near-copy-links")
-    group = connected_components(stars).select(F.col("node").alias("set_key"), F.col("component").alias("found"))
-    grouped = prefixes.join(group, "set_key", "left").withColumn("group", F.coalesce("found", "set_key")).drop("found")
-    grouped = materialize(grouped, "near-copy-prefixes")
-    mixed = grouped.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("token")
-    open_rows = grouped.join(mixed, "token")
-    x, y = (open_rows.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("set_key", "n", "place", "matches", "group")]) for s in "xy")
+    stars = _centres(prefixes, F.col("place")).where("set_key <> centre").select(F.col("set_key").alias("a"), F.col("centre").alias("b"))
+    links = materialize(_confirmed(stars, sets), "near-copy-links")
+    rows = _grouped(prefixes, links)
+    for turn in range(FAMILY_TURNS):
+        chosen = _centres(rows, F.xxhash64("set_key", F.lit(turn))).withColumnRenamed("centre", "family")
+        large = chosen.groupBy("family").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > FAMILY_SETS)
+        families = materialize(chosen.join(large, "family").select("set_key", "family", "size"), "near-copy-families")
+        links = links.union(materialize(_compared_in_blocks(families, sets), "near-copy-links"))
+        rows = rows.join(families.select("set_key", F.col("family").alias(f"family{turn}")), "set_key", "left")
+    rows = _grouped(rows.drop("group"), links)
+    families = [f"family{turn}" for turn in range(FAMILY_TURNS)]
+    x, y = (rows.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("set_key", "n", "place", "matches", "group", *families)]) for s in "xy")
     need, matches = shared_needed(F.col("n_x"), F.col("n_y")), F.least("matches_x", "matches_y")
+    for family in families:
+        x = x.withColumn(f"{family}_x", F.coalesce(f"{family}_x", F.lit(0)))
     pairs = (
         x.join(y, "token")
         .where("group_x <> group_y and (n_x < n_y or n_x = n_y and set_key_x < set_key_y)")
+        .where(" and ".join(f"{family}_x <> coalesce({family}_y, 1)" for family in families))
         .where((F.col("place_x") <= F.col("n_x") - need + matches) & (F.col("place_y") <= F.col("n_y") - need + matches))
         .where(F.col("n_x") >= need)
         .groupBy("set_key_x", "set_key_y", matches.alias("matches"))
@@ -168,7 +224,7 @@ def similar_sets(docs: DataFrame, keys: DataFrame) -> DataFrame:
         .where("shared >= matches")
         .select(F.col("set_key_x").alias("a"), F.col("set_key_y").alias("b"))
     )
-    return group.select(F.col("set_key").alias("a"), F.col("found").alias("b")).union(_confirmed(pairs, sets))
+    return links.union(_confirmed(pairs, sets))
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
@@ -183,7 +239,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     schema = "doc_id long, set_key long, n_shingles long, counted array<long>"
     sets = materialize(docs.select("doc_id", "text").mapInPandas(_set_rows, schema), "near-copy-keys")
     keys = sets.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
-    open_keys = keys.join(_own_tokens(sets), _holder() == F.col("holder"), "left").where(F.coalesce("own", F.lit(0)) <= F.col("n") - F.ceil(F.col("n") * SHARED / WHOLE))
+    open_keys = keys.join(_own_tokens(sets), F.col("set_key") == F.col("holder"), "left").where(F.coalesce("own", F.lit(0)) <= F.col("n") - F.ceil(F.col("n") * SHARED / WHOLE))
     links = similar_sets(docs, materialize(open_keys.select("set_key", "doc_id"), "near-copy-keys"))
     components = connected_components(links)
     named = keys.join(components, F.col("set_key") == F.col("node"), "left").select("set_key", "doc_id", F.coalesce("component", "set_key").alias("component"))

@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridelens.llm.components import connected_components
+from ridelens.llm import near_copies as operator
 from ridelens.llm.near_copies import keep_one_of_each, near_copies
 from tests.llm.rows import documents, lower, pseudo_words, words
 
@@ -39,7 +41,10 @@ def changed(rng, base, edits):
     return out
 
 
-def test_near_copies(spark):
+@pytest.mark.parametrize("family_sets,block_sets", [(64, 500), (4, 7)])
+def test_near_copies(spark, monkeypatch, family_sets, block_sets):
+    monkeypatch.setattr(operator, "FAMILY_SETS", family_sets)
+    monkeypatch.setattr(operator, "BLOCK_SETS", block_sets)
     rng = random.Random(11)
     texts = [None, "", " ", "one", "ONE", "one two", "a b c d e", "A B C D E", "a b c d e f", "x " * 60, "x " * 90, "Ä b c d e", "ä b c d e"]
     passage = pseudo_words(rng, 60)
@@ -88,3 +93,23 @@ def test_components(spark):
     assert {r.node for r in rows} == {n for a, b in links if a != b for n in (a, b)}
     names = {(want[r.node], r.component) for r in rows}
     assert len(names) == len({a for a, _ in names}) == len({b for _, b in names})
+
+
+def test_large_family_does_not_pair_off(spark, monkeypatch):
+    """Texts around one original, many of them just too far from each other to be near copies."""
+    rng = random.Random(13)
+    base = pseudo_words(rng, 150)
+    texts = [" ".join(changed(rng, base, 3 + i % 3)) for i in range(400)]
+    sets = [shingle_set(t) for t in texts]
+    links = [(i, j) for i, j in combinations(range(len(texts)), 2) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
+    want, confirmed, compared = components(len(texts), links), operator._confirmed, []
+    assert 20 < len(set(want)) < 400
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return confirmed(pairs, sets)
+
+    monkeypatch.setattr(operator, "_confirmed", counted)
+    got = {r.doc_id: r.component_id for r in near_copies(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+    assert sum(compared) <= 3 * len(texts)
