@@ -30,7 +30,7 @@ from ridelens.plans.weather import (
     station_weather,
     weather_missing_codes_nulled,
 )
-from ridelens.sinks.files import TableExistsError, create_table_as, replace_csv, replace_parquet, write_csv
+from ridelens.sinks.files import TableExistsError, create_table_as, export_csv_folder, export_parquet, write_csv
 from ridelens.sinks.versioned import (
     commit,
     current_version,
@@ -161,15 +161,14 @@ def daily_ride_stats_sql(spark: SparkSession, trips: DataFrame, text: str = DAIL
 
 
 def export_csv(df: DataFrame, path: str, schema: T.StructType, single_file: bool = True) -> DataFrame:
-    """Write ``df`` as a CSV export with a header at ``path``, replacing an earlier export
-    there (as a new committed version; nothing is removed), and return the file read
-    back with ``schema``.
+    """Write ``df`` as a CSV folder with a header at ``path``, which must not exist yet, and
+    return it read back with ``schema``.
 
     ``single_file`` writes one part file with one header line; use it for bounded
     results such as the daily data set or a preview.
     """
     out = df.select(*schema.fieldNames())
-    return replace_csv(out.coalesce(1) if single_file else out, path, schema)
+    return export_csv_folder(out.coalesce(1) if single_file else out, path, schema)
 
 
 def build_dataset(
@@ -478,14 +477,18 @@ def run_export_preview_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_parquet(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
-    """Copy ``df`` to the Parquet output at ``path``, replacing its visible contents (a new
-    committed version; nothing is removed), and read it back."""
-    return replace_parquet(df, path, schema)
+    """Copy ``df`` to a plain Parquet folder at ``path``, which must not exist yet, and read it back."""
+    return export_parquet(df, path, schema)
 
 
 def sample_parquet(df: DataFrame, path: str, schema: T.StructType, n: int = 1000) -> DataFrame:
-    """Write ``n`` arbitrary rows of ``df`` to a Parquet folder at ``path`` and read them back."""
-    return snapshot_parquet(df.limit(n), path, schema)
+    """Write ``n`` arbitrary rows of ``df`` to a Parquet folder at ``path`` and read them back.
+
+    The rows are taken first, which reads only as many files as it needs; a limit inside the write
+    would start a task for every part of the table.
+    """
+    taken = df.sparkSession.createDataFrame(df.limit(n).toArrow(), df.schema)
+    return export_parquet(taken.coalesce(1), path, schema)
 
 
 def run_snapshot_trips_parquet(spark: SparkSession, root: str) -> DataFrame:

@@ -7,13 +7,23 @@ with another and only one row per instant reaches a day's task.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridelens.functions.dates import ride_date
 from ridelens.operators.ordering import sort_bounded
 from ridelens.plans.trips import started
+from ridelens.sinks.workspace import materialize
 from ridelens.sources.tables import TRIP_COLUMNS, read_trips
 
+# Two to this power counters a sketch: a standard error below one percent.
+SKETCH_SIZE = 14
+# Last day of the calendar month and year of a ride date.
+CALENDAR_PERIODS = {"month": "last_day(ride_date)", "year": "make_date(year(ride_date), 12, 31)"}
+
 
 def _midnight(at: str) -> Column:
     return F.to_date(at).cast("timestamp_ntz")
@@ -98,3 +108,33 @@ def run_peak_bikes_in_use_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def run_station_daily_bike_need(spark: SparkSession, root: str) -> DataFrame:
     return station_daily_bike_need(read_trips(spark, root))
+
+
+def daily_bike_summaries(trips: DataFrame) -> DataFrame:
+    """One small row per start date: its rides, and a sketch of the bikes used that can be merged
+    with those of other days."""
+    return trips.where(started()).groupBy(ride_date().alias("ride_date")).agg(
+        F.count(F.lit(1)).alias("num_rides"), F.hll_sketch_agg("bikeid", SKETCH_SIZE).alias("bikes")
+    )
+
+
+def distinct_bikes_any_period(summaries: DataFrame, periods: Sequence[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Rides and about how many different bikes each period saw, from ``daily_bike_summaries`` alone.
+
+    ``periods`` are first and last days, both inclusive; without them, every calendar month and year
+    with a ride.  Periods without a ride give no row.
+    """
+    if periods is None:
+        spans = [F.struct(F.trunc("ride_date", unit).cast("date").alias("first_day"), F.expr(last).alias("last_day")) for unit, last in CALENDAR_PERIODS.items()]
+        days = summaries.select("*", F.inline(F.array(*spans)))
+    else:
+        wanted = summaries.sparkSession.createDataFrame(sorted(set(periods)), "first_day date, last_day date")
+        days = summaries.join(wanted, F.col("ride_date").between(F.col("first_day"), F.col("last_day")))
+    return days.groupBy("first_day", "last_day").agg(
+        F.sum("num_rides").alias("num_rides"), F.hll_sketch_estimate(F.hll_union_agg("bikes")).alias("approx_bikes")
+    )
+
+
+def run_distinct_bikes_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Stores the daily summaries, then answers every calendar month and year from them."""
+    return distinct_bikes_any_period(materialize(daily_bike_summaries(read_trips(spark, root)), "daily-bike-summaries"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -40,13 +41,36 @@ def replace_parquet(
     return df.sparkSession.read.schema(schema).parquet(version_path(path, version))
 
 
-def replace_csv(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
-    """Replace the visible CSV export at ``path`` with ``df`` (a new committed version with
-    a header line) and return the file read back with ``schema``."""
-    from ridelens.sinks.versioned import publish, version_path
+class OutputExistsError(FileExistsError):
+    """Raised when an export is asked to write to a folder that already holds something."""
+
+
+def export_parquet(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    """Write ``df`` as a plain Parquet folder at ``path`` and return it read back with ``schema``.
+
+    Any Parquet reader can read the folder.  An existing folder is never changed or removed: it
+    raises ``OutputExistsError``.
+    """
+    with _new_output(path):
+        df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
+
 
-    version = publish(df, path, fmt="csv")
-    return read_csv(df.sparkSession, version_path(path, version), schema)
+def export_csv_folder(df: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    """``export_parquet`` for a CSV folder with a header line (see ``write_csv``)."""
+    with _new_output(path):
+        write_csv(df, path)
+    return read_csv(df.sparkSession, path, schema)
+
+
+@contextmanager
+def _new_output(path: str) -> Iterator[None]:
+    try:
+        yield
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_ALREADY_EXISTS":
+            raise
+        raise OutputExistsError(f"{path} exists; export to a new folder, or remove that one first") from exc
 
 
 class TableExistsError(RuntimeError):

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from ridelens.plans import dataset, quality, trips, weather
 from ridelens.sinks.versioned import current_path, current_version, publish, read_current, write_version
+from ridelens.sinks.files import OutputExistsError
 from ridelens.sources.files import read_parquet_glob
 from ridelens.sources.shards import read_shards
 from ridelens.sources.tables import DAILY_SCHEMA, TRIPS_SCHEMA, read_trips
@@ -58,7 +59,7 @@ def test_csv_round_trip_keeps_blanks_empty_strings_and_microseconds(spark, scrat
     back = dataset.export_csv(df, f"{scratch_dir}/daily", DAILY_SCHEMA)
     assert back.schema == DAILY_SCHEMA
     assert _multiset(back) == _multiset(df)
-    header = spark.read.text(current_path(spark, f"{scratch_dir}/daily")).first()[0]
+    header = spark.read.text(f"{scratch_dir}/daily").first()[0]
     assert header == ",".join(DAILY_SCHEMA.fieldNames())
 
 
@@ -152,7 +153,7 @@ def test_daily_csv_export_is_one_file_with_one_header(spark, scratch_dir):
     root = table_dir("sf0.001")
     daily = dataset.rides_with_weather(read_trips(spark, root), read_shards(spark, root, "13", "18"))
     dataset.export_csv(daily, f"{scratch_dir}/daily", DAILY_SCHEMA)
-    folder = current_path(spark, f"{scratch_dir}/daily")
+    folder = f"{scratch_dir}/daily"
     parts = [f for f in os.listdir(folder) if f.endswith(".csv")]
     assert len(parts) == 1
     lines = open(f"{folder}/{parts[0]}").read().splitlines()
@@ -170,17 +171,19 @@ def test_sql_text_that_fails_to_parse_names_the_fault(spark):
     assert sorted(map(tuple, same.collect())) == sorted(map(tuple, trips.daily_ride_stats(src).collect()))
 
 
-def test_replacing_an_output_keeps_earlier_versions(spark, scratch_dir):
-    import os
-
-    out = f"{scratch_dir}/snap"
-    first = spark.createDataFrame([(1,)], "x long")
-    second = spark.createDataFrame([(2,), (3,)], "x long")
-    assert [r.x for r in dataset.snapshot_parquet(first, out, first.schema).collect()] == [1]
-    assert sorted(r.x for r in dataset.snapshot_parquet(second, out, second.schema).collect()) == [2, 3]
-    # The visible contents were replaced; the earlier version is still on storage.
-    assert len(os.listdir(f"{out}/_versions")) == 2
-    assert sorted(r.x for r in read_current(spark, out, second.schema).collect()) == [2, 3]
+def test_exports_are_plain_folders_and_never_replace_one(spark, scratch_dir):
+    rows, other = spark.createDataFrame([(1,), (3,)], "x long"), spark.createDataFrame([(2,)], "x long")
+    exports = {
+        "snapshot": (dataset.snapshot_parquet, spark.read.parquet),
+        "sample": (dataset.sample_parquet, spark.read.parquet),
+        "csv": (dataset.export_csv, lambda path: spark.read.csv(path, header=True, schema="x long")),
+    }
+    for name, (export, read) in exports.items():
+        path = f"{scratch_dir}/{name}"
+        assert _multiset(export(rows, path, rows.schema)) == _multiset(rows)
+        with pytest.raises(OutputExistsError):
+            export(other, path, rows.schema)
+        assert _multiset(read(path)) == _multiset(rows)
 
 
 def test_csv_scan_detects_header_and_types(spark):
