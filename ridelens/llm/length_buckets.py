@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelens.llm.text import read_corpus
+from ridelens.llm.text import free_prefix, read_corpus
 
 BUCKETS = 16
 TOKEN_BUDGET = 65_536
@@ -69,7 +69,7 @@ def pack_documents(docs: DataFrame, length: Column, buckets: int = BUCKETS, toke
     All rows of a batch are padded to the same length, and rows times that length stay within
     ``token_budget``; a longer document is a batch of its own.  Every row is packed: a null or
     negative length counts as 0, and empty documents take a slot of the shortest bucket.  Repeated
-    rows take a slot each.  An empty table gives an empty result.  The new columns replace any of
+    rows take a slot each, in different batches where their shard has several.  An empty table gives an empty result.  The new columns replace any of
     the same name.
     """
     sized = docs.withColumn("n_tokens", F.greatest(F.coalesce(length, F.lit(0)), F.lit(0)).cast("long"))
@@ -87,17 +87,19 @@ def pack_documents(docs: DataFrame, length: Column, buckets: int = BUCKETS, toke
         shards = F.when(inside, F.lit(-(-members // (capacity * BATCHES_PER_SHARD)))).otherwise(shards)
         low = bound
     order = F.xxhash64(*[F.col(c) for c in ("doc_id", "n_tokens") if c in sized.columns])
-    placed = (
-        sized.withColumn("padded_length", bucket.cast("long"))
-        .withColumn("_rows", rows)
-        .withColumn("_shard", F.pmod(F.xxhash64(F.lit(7), order), shards))
-        .withColumn("_place", F.row_number().over(Window.partitionBy("padded_length", "_shard").orderBy(order)) - 1)
-    )
-    batch = F.concat_ws("-", "padded_length", "_shard", F.floor(F.col("_place") / F.col("_rows")))
+    p = free_prefix(docs)
+    shard = Window.partitionBy("padded_length", f"{p}shard")
+    # Neighbours in the order go to different batches, so copies of a document do too.
+    batches = F.ceil(F.count(F.lit(1)).over(shard) / F.col(f"{p}rows"))
     return (
-        placed.withColumn("batch_id", batch)
-        .withColumn("slot", (F.col("_place") % F.col("_rows")).cast("int"))
-        .drop("_rows", "_shard", "_place")
+        sized.withColumn("padded_length", bucket.cast("long"))
+        .withColumn(f"{p}rows", rows)
+        .withColumn(f"{p}shard", F.pmod(F.xxhash64(F.lit(7), order), shards))
+        .withColumn(f"{p}place", F.row_number().over(shard.orderBy(order)) - 1)
+        .withColumn(f"{p}batches", batches)
+        .withColumn("batch_id", F.concat_ws("-", "padded_length", f"{p}shard", F.col(f"{p}place") % F.col(f"{p}batches")))
+        .withColumn("slot", F.floor(F.col(f"{p}place") / F.col(f"{p}batches")).cast("int"))
+        .drop(*[p + c for c in ("rows", "shard", "place", "batches")])
     )
 
 

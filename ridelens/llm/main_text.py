@@ -2,7 +2,8 @@
 
 Words and tags score by how often their like is main text in labelled pages: words by how much of
 their block is linked, tags by name.  Words below an element that the labels show to be furniture
-(adverts, comments) count against the region.  One linear scan finds the run of blocks with the
+(adverts, comments) count against the region.  A compound name such as ``ad-container`` is weaker
+evidence: it counts only if nothing in it says otherwise and the page's title is not inside.  One linear scan finds the run of blocks with the
 highest total; furniture inside it is left out.
 """
 
@@ -18,7 +19,7 @@ from functools import cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from ridelens.llm.page_layouts import PAGES
 from ridelens.llm.text import WHITE_RUN, WORD, read_corpus
@@ -32,6 +33,13 @@ TAG = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.IGNORECASE)
 SPACES = re.compile(WHITE_RUN)
+CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])|_+|-{2,}")
+# Parts of names that tell the shape, place or owner of a box, but not what it holds.
+BOX_WORDS = {
+    "area", "bar", "block", "bottom", "box", "button", "buttons", "col", "column", "container", "desktop", "group", "holder", "inner",
+    "item", "items", "left", "links", "list", "mobile", "module", "outer", "page", "panel", "primary", "region", "right", "row", "secondary",
+    "section", "site", "slot", "sticky", "top", "unit", "user", "widget", "wrap", "wrapper", "zone",
+}
 # Elements whose content holds no tags; without an end tag they run to the end of the page.
 RAW = {"script", "style", "textarea", "title", "iframe", "noframes"}
 # Elements left out whole if they are closed; without an end tag only the tag itself is.
@@ -54,7 +62,7 @@ SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "t
 def features(name: str, attributes: str, in_article: bool) -> list[str]:
     """What is known of an element: its tag name, each class, id and role, and whether it is hidden.
 
-    Names count whole: ``margin-top`` says nothing of ``top``.  The header of an article holds its
+    Names are lower-cased and joined by hyphens: ``siteInfo`` and ``site_info`` are ``site-info``.  The header of an article holds its
     title, so it is told apart from the header of a page.
     """
     if name in ("html", "body"):
@@ -66,10 +74,10 @@ def features(name: str, attributes: str, in_article: bool) -> list[str]:
     for key, *values in ATTRIBUTE.findall(attributes):
         key, value = key.lower(), "".join(values)
         if key in ("class", "id", "role"):
-            marks.update(f".{w}" for w in value.lower().split())
+            marks.update(f".{CAMEL.sub('-', w).lower()}" for w in value.split())
         elif key == "hidden" or key == "style" and NOT_SHOWN.search(value):
             marks.add("hidden")
-    return tag + [f"article {m}" if in_article and m == ".header" else m for m in sorted(marks)]
+    return tag + [f"article {m}" if in_article and (m == ".header" or m.endswith("-header")) else m for m in sorted(marks)]
 
 
 def find_tags(page: str) -> list[tuple[re.Match, int, int]]:
@@ -150,6 +158,21 @@ def learned_weights() -> dict[str, float]:
     return {f: math.log((inside[f] + 0.5) / (outside[f] + 0.5)) for f in inside | outside}
 
 
+@cache
+def compound_odds(mark: str) -> float:
+    """Log odds of a class, id or role that no labelled page has, from the parts of its name.
+
+    The weakest telling part counts, and only if the labels show all of them to be furniture:
+    ``ad-container`` is an advert, but ``ad-free`` and ``margin-top`` say nothing.
+    """
+    if "-" not in mark or not mark.startswith("."):
+        return 0.0
+    telling = [part for part in mark[1:].split("-") if part and part not in BOX_WORDS and not part.isdigit()]
+    weights = learned_weights()
+    odds = max((weights.get(f".{part}", 0.0) for part in telling), default=0.0)
+    return odds if odds < -1 else 0.0
+
+
 @dataclass(slots=True)
 class Block:
     """Text between two tags that break lines, and what stands before it."""
@@ -180,6 +203,8 @@ def read_blocks(page: str, labels: bool = False) -> Iterator[Block]:
     weights = learned_weights()
     # Log odds of the furniture and of the content that each open element belongs to.
     furniture, content = [0.0], [0.0]
+    # Open elements that are furniture only by a compound name; the first of them is what counts.
+    weak, titled = None, False
     block, link, main = Block(), None, False
     for kind, value in parse(page, labels):
         if kind == "text":
@@ -193,8 +218,17 @@ def read_blocks(page: str, labels: bool = False) -> Iterator[Block]:
                 block.content, block.main = content[-1], main
         elif kind == "open":
             name, is_link, known = value
+            if name in ("h1", "main") and not titled:
+                titled = True
+                if weak is not None:
+                    # The page's title stands in main text, whatever the boxes around it are called.
+                    furniture[weak:] = [0.0] * (len(furniture) - weak)
+                    weak = None
             odds = [weights.get(f, 0.0) for f in known]
             low, high = min(odds, default=0.0), max(odds, default=0.0)
+            if low >= -1 and high < 1 and not furniture[-1]:
+                low = min(map(compound_odds, (f for f in known if f not in weights)), default=0.0)
+                weak = len(furniture) if low < -1 else weak
             furniture.append(furniture[-1] or (low if low < -1 and high < 1 else 0.0))
             # Nothing inside an article ends it: its later paragraphs follow after an advert.
             content.append(max(content[-1], high if high >= 1 and not furniture[-1] else 0.0))
@@ -206,6 +240,7 @@ def read_blocks(page: str, labels: bool = False) -> Iterator[Block]:
                     block.tags.append(name)
         elif kind == "close":
             del furniture[value + 1 :], content[value + 1 :]
+            weak = None if weak is not None and weak > value else weak
             link = None if link is not None and link > value else link
         elif kind == "label":
             main = value
@@ -262,15 +297,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Pages are independent: repeated rows give repeated results.  Other columns pass through;
     ``text`` and ``n_chars`` replace columns of the same name.
     """
-    rest = pages.drop("text", "n_chars")
-    schema = T.StructType([*rest.schema.fields, T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())])
 
-    def extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [main_text(h if isinstance(h, str) else None) for h in batch["html"]]
-            yield batch.assign(text=texts, n_chars=[len(t) for t in texts])
+    @F.pandas_udf("string")
+    def extracted(html: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h if isinstance(h, str) else None) for h in html], dtype=object)
 
-    return rest.mapInPandas(extracted, schema)
+    return pages.withColumn("text", extracted("html")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def run_main_text(spark: SparkSession, root: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.llm.components import connected_components
-from ridelens.llm.text import LOWER_ASCII, WORD, read_corpus, window_hashes, word_hashes
+from ridelens.llm.text import LOWER_ASCII, WORD, free_prefix, read_corpus, window_hashes, word_hashes
 from ridelens.sinks.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -257,13 +257,14 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """
     # Absent values are marked, as the hash passes over them.
     mark = F.xxhash64(F.col("doc_id").isNull(), "doc_id", F.col("text").isNull(), "text")
-    marked = docs.withColumn("_mark", mark)
-    found = near_copies(marked.select(F.col("_mark").alias("doc_id"), "text"))
-    component = found.groupBy(F.col("doc_id").alias("_mark")).agg(F.min("component_id").alias("component"))
-    ids = marked.groupBy("_mark").agg(F.min("doc_id").alias("id"))
-    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "_mark"))["_mark"]
-    stays = component.join(ids, "_mark").groupBy("component").agg(first.alias("_mark")).select("_mark")
-    return marked.join(stays, "_mark", "left_semi").dropDuplicates(["_mark"]).select(*docs.columns)
+    name = f"{free_prefix(docs)}mark"
+    marked = docs.withColumn(name, mark)
+    found = near_copies(marked.select(F.col(name).alias("doc_id"), "text"))
+    component = found.groupBy(F.col("doc_id").alias(name)).agg(F.min("component_id").alias("component"))
+    ids = marked.groupBy(name).agg(F.min("doc_id").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", name))[name]
+    stays = component.join(ids, name).groupBy("component").agg(first.alias(name)).select(name)
+    return marked.join(stays, name, "left_semi").dropDuplicates([name]).select(*docs.columns)
 
 
 def run_near_copies(spark: SparkSession, root: str) -> DataFrame:

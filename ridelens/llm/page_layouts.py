@@ -35,6 +35,16 @@ PAGES = [
     <div id="disqus" class="responses discussion replies"><p>I saw it too, it was lovely.</p></div></body>""",
     """<body><!--text--><h1>Plain page</h1><p>This page has text and nothing else.</p><div>It ends <span>here</span>.</div><!--/text-->
     <dialog><p>Sign up?</p></dialog><menu><li><a href="/p">Print</a></li></menu></body>""",
+    """<body><a class="skip-link" href="#c">Skip to content</a><div class="gdpr cookie cookies consent privacy"><p>We and our partners store data on your device.</p></div>
+    <div class="toolbar search login account"><p>Find what you are looking for</p></div>
+    <div class="post-content"><div class="entry-header"><!--text--><h1>The mill turns again</h1></div><p>After ten years the old mill grinds corn.</p>
+    <p>The wheel had stood still since the flood took its lower boards. Two brothers from the village carved new ones from oak,
+    cleared the channel of mud and stones, and let the water in again last week.</p><!--/text-->
+    <div class="sharing shares buttons"><span>Tell your friends</span></div><div class="sponsor sponsors adsense banners"><p>Flour from our friends at half price.</p></div>
+    <!--text--><p>It opens on Sundays.</p><!--/text--><div class="tags tagged categories"><p>Filed under mills</p></div></div>
+    <div class="author-box bio"><p>She writes about old houses.</p></div><div class="pagination pager"><p>Next page</p></div>
+    <div class="trending latest popular recommendations"><p>What others read now</p></div><div class="feedback reviews"><p>I went there and liked it.</p></div>
+    <div class="site-info colophon credits"><p>Made with care in the valley.</p></div></body>""",
     # Pages whose class names tell nothing: only links and tags set the text apart.
     """<body><div><div><a href="/">Home</a> <a href="/n">News</a> <a href="/s">Sport</a> <a href="/w">Weather today</a></div></div>
     <ul><li><a href="/1">Local</a></li><li><a href="/2">World</a></li><li><a href="/3">Money and work</a></li><li><a href="/4">Letters</a></li></ul>

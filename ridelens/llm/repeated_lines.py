@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelens.llm.text import WHITE_SPACE, lower_ascii, read_corpus
+from ridelens.llm.text import WHITE_SPACE, free_prefix, lower_ascii, read_corpus
 from ridelens.sinks.workspace import materialize
 
 MIN_CHARS = 40
@@ -68,22 +68,23 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documen
     ``min_chars`` characters held by at least ``min_documents`` documents stays only in the
     document with the largest id, there at each of its places.  A null text is one empty line
     and comes back empty.  Rows with a null id neither count nor lose lines; rows that repeat id
-    and text count once and lose the same lines.  All other columns pass through.
+    and text count once and lose the same lines.  All other columns pass through, whatever their names;
+    the two new ones replace any of the same name.
     """
-    rows = docs.withColumn("_mark", _text_mark(F.col("text")))
-    maps = keep_bitmaps(docs, min_chars, min_documents).select(F.col("doc_id").alias("_id"), F.col("text_mark").alias("_map_mark"), F.col("keep").alias("_keep"))
+    p = free_prefix(docs)
+    maps = keep_bitmaps(docs, min_chars, min_documents).select(*[F.col(c).alias(p + c) for c in ("doc_id", "text_mark", "keep")])
     kept = F.expr(
-        "filter(_lines, (line, i) -> _keep is null"
-        " or coalesce(shiftright(element_at(_keep, cast(i div 64 as int)), i % 64) & 1, 1) = 1)"
+        f"filter({p}lines, (line, i) -> {p}keep is null"
+        f" or coalesce(shiftright(element_at({p}keep, cast(i div 64 as int)), i % 64) & 1, 1) = 1)"
     )
     return (
-        rows.join(maps, (F.col("doc_id") == F.col("_id")) & (F.col("_mark") == F.col("_map_mark")), "left")
-        .withColumn("_lines", _lines(F.col("text")))
-        .withColumn("_kept", kept)
-        .withColumn("n_lines", F.size("_lines").cast("long"))
-        .withColumn("n_dropped", (F.size("_lines") - F.size("_kept")).cast("long"))
-        .withColumn("text", F.array_join("_kept", "\n"))
-        .drop("_mark", "_id", "_map_mark", "_keep", "_lines", "_kept")
+        docs.join(maps, (F.col("doc_id") == F.col(f"{p}doc_id")) & (_text_mark(F.col("text")) == F.col(f"{p}text_mark")), "left")
+        .withColumn(f"{p}lines", _lines(F.col("text")))
+        .withColumn(f"{p}kept", kept)
+        .withColumn("n_lines", F.size(f"{p}lines").cast("long"))
+        .withColumn("n_dropped", (F.size(f"{p}lines") - F.size(f"{p}kept")).cast("long"))
+        .withColumn("text", F.array_join(f"{p}kept", "\n"))
+        .drop(*[p + c for c in ("doc_id", "text_mark", "keep", "lines", "kept")])
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridelens.llm.text import read_corpus, word_count
+from ridelens.llm.text import free_prefix, read_corpus, word_count
 from ridelens.sinks.workspace import materialize
 
 WEIGHTS = (5, 2, 1)
@@ -112,13 +112,16 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix takes them: rows appear once per copy taken, the others are left out.
 
     Options are those of ``mixed_sizes``.  Rows without words go, as they add nothing to a mix.
+    All columns pass through, whatever their names.
     """
-    plan = mixed_sizes(docs, **options).where("copies > 0 and size > 0").select(F.col("doc_id").alias("_id"), F.col("text_mark").alias("_mark"), "copies").dropDuplicates(["_id", "_mark"])
-    marked = docs.withColumn("_text_mark", F.xxhash64(F.coalesce("text", F.lit(""))))
+    p = free_prefix(docs)
+    taken = mixed_sizes(docs, **options).where("copies > 0 and size > 0").dropDuplicates(["doc_id", "text_mark"])
+    plan = taken.select(*[F.col(c).alias(p + c) for c in ("doc_id", "text_mark", "copies")])
+    same_text = F.xxhash64(F.coalesce("text", F.lit(""))) == F.col(f"{p}text_mark")
     return (
-        marked.join(plan.withColumnRenamed("copies", "_copies"), F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_mark") == F.col("_mark")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*[marked[c] for c in docs.columns])
+        docs.join(plan, F.col("doc_id").eqNullSafe(F.col(f"{p}doc_id")) & same_text)
+        .withColumn(f"{p}copy", F.explode(F.sequence(F.lit(1), F.col(f"{p}copies"))))
+        .drop(*[p + c for c in ("doc_id", "text_mark", "copies", "copy")])
     )
 
 

@@ -27,6 +27,14 @@ def read_corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def free_prefix(*tables: DataFrame) -> str:
+    """A run of underscores with which no column of ``tables`` starts, for names of helper columns."""
+    prefix = "_"
+    while any(c.startswith(prefix) for table in tables for c in table.columns):
+        prefix += "_"
+    return prefix
+
+
 def lower_ascii(text: Column) -> Column:
     """A-Z lower-cased, every other character unchanged."""
     return F.translate(text, UPPER, UPPER.lower())

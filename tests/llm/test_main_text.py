@@ -12,6 +12,7 @@ STORY = "<h1>A title</h1><p>First words of a story &amp; more,\n with a <a href=
 TEXT = "A title\nFirst words of a story & more, with a link.\nSecond part goes on."
 NAV = "<nav><ul><li><a href=/a>Home</a></li><li><a href=/b>All the news of the day in one place</a></li></ul></nav>"
 LINKS = "".join(f"<li><a href=/{i}>Page number {i}</a></li>" for i in range(40))
+REMARK = "<p>These words are not part of the story at all, and there are many of them.</p>" * 3
 CASES = {
     "article": (f"<html><head><title>T</title></head><body>{NAV}<article>{STORY}</article><footer>&copy; me</footer></body></html>", TEXT),
     "unclosed": (f"<body>{NAV}<article>{STORY}", TEXT),
@@ -28,6 +29,11 @@ CASES = {
     "cut tag": ("<p>text</p><div cla", "text"),
     "quotes": ("<p title='a > b' data-x=\"</p>\">text</p>", "text"),
     "parts of names": (f"<div class='overflow-hidden nav-less' id=top><p class='margin-top ad-free'>One.</p><p class=hidden>Two.</p>{STORY}</div>", f"One.\nTwo.\n{TEXT}"),
+    "comments by part": (f"<div>{STORY}</div><div class='comments-area'>{REMARK}</div><div class=user_comments>{REMARK}</div>", TEXT),
+    "notices by part": (f"<div class='cookie-consent'>{REMARK}</div><div class=gdpr>{REMARK}</div><div id='left-sidebar'>{REMARK}</div><div>{STORY}</div>", TEXT),
+    "site info": (f"<div>{STORY}</div><div class='siteInfo'>{REMARK}</div>", TEXT),
+    "inner boxes by part": (f"<article>{STORY}<div class='ad-container'>{REMARK}</div><div class='share-buttons'>Share it</div><p>End.</p></article>", TEXT + "\nEnd."),
+    "title in a sidebar layout": (f"<div class='sidebar-container'><div class=x>{STORY}</div></div>", TEXT),
     "hidden in values": (f"<article><div aria-hidden='false' data-class='ad'>{STORY}</div><p>See <a href='/hidden-valley'>the valley</a>.</p></article>", f"{TEXT}\nSee the valley."),
     "hidden": (f"<article>{STORY}<p hidden>Not shown.</p><div style='color: red; display: none'>Nor this.</div></article>", TEXT),
     "self-closed drawing": (f"<svg class='x' /><math/><article>{STORY}</article><svg><style/><title/><path d='M0'/></svg><p>End.</p>", TEXT + "\nEnd."),

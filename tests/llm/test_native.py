@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ridelens.llm.exact_copies import exact_copies
 from ridelens.llm.length_buckets import bucket_bounds, pack_documents, rounded_length, token_estimate
+from ridelens.llm.main_text import extract_main_text
+from ridelens.llm.near_copies import keep_one_of_each
 from ridelens.llm.repeated_lines import drop_repeated_lines
 from ridelens.llm.source_mix import mix_documents, mixed_sizes, source_targets
 from tests.llm.rows import documents, lower, words
@@ -146,6 +148,33 @@ def test_length_buckets(spark):
     assert pack_documents(docs.limit(0), F.col("n")).count() == 0
 
 
+def test_copies_go_to_different_batches(spark):
+    docs = spark.range(100).selectExpr("id % 50 AS doc_id", "500 AS n")
+    slots = pack_documents(docs, F.col("n"), token_budget=10_000).select("doc_id", "batch_id")
+    assert slots.distinct().count() == 100
+
+
+def test_any_extra_columns_pass_through(spark):
+    """Columns named like helpers keep their values, large numbers beside nulls included."""
+    names = ["_id", "_mark", "_copies", "_shard", "__mark", "_lines", "_rows", "text_mark", "copies", "hash"]
+    large = F.when(F.col("doc_id") != 1, F.col("doc_id") + 2**60 + 1)
+    shared = "one line that every one of these documents holds"
+    docs = documents(spark, [f"{shared}\nonly {i} has this" for i in range(8)]).select("*", *[large.alias(n) for n in names])
+    pages = docs.withColumn("html", F.concat(F.lit("<p>"), "text"))
+    want = {r.doc_id: tuple(r)[1:] for r in docs.select("doc_id", *names).collect()}
+    results = [
+        drop_repeated_lines(docs),
+        mix_documents(docs),
+        pack_documents(docs, F.length("text")),
+        keep_one_of_each(docs),
+        extract_main_text(pages),
+    ]
+    for result in results:
+        assert set(docs.columns) <= set(result.columns)
+        rows = result.select("doc_id", *names).collect()
+        assert rows and all(want[r.doc_id] == tuple(r)[1:] for r in rows)
+
+
 def test_rounded_length_and_estimate(spark):
     got = {r.id: r.n for r in spark.range(0, 5000).select("id", rounded_length(F.col("id")).alias("n")).collect()}
     assert all(got[i] == max(i, 1) for i in range(513)) and all(i <= got[i] <= i * 1.004 + 1 for i in got)
