@@ -15,6 +15,7 @@ _DUCK_TO_SPARK = {
     "BOOLEAN": "boolean",
     "INTEGER": "int",
     "VARCHAR[]": "array<string>",
+    "BIGINT[]": "array<bigint>",
 }
 
 
