@@ -1,17 +1,18 @@
 """Personal data in texts by weak supervision.
 
 Plain patterns find e-mail addresses, IP addresses, card and phone numbers in their usual forms.
-Looser patterns propose more spans, such as ``ann (at) example (dot) org``.  A format rule, a
-gazetteer and the words before a span vote on each; expectation-maximisation over all documents'
-votes estimates how reliable each voter is, and a logistic model trained on the outcome decides.
+Looser patterns propose more spans, such as ``ann (at) example (dot) org``.  A format rule,
+gazetteers and the words before a span vote on each; expectation-maximisation over all documents'
+votes estimates how reliable each voter is.  The outcome labels spans to train a classifier on their
+form and on the words around them that no voter knows; it decides where the votes are silent or wrong.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
@@ -19,7 +20,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelens.llm.gazetteers import known_card_number, known_mail_host, known_phone_number, public_address
+from ridelens.llm.span_model import fit_span_model, span_features
 from ridelens.llm.text import read_corpus
+from ridelens.sinks.workspace import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -31,10 +35,8 @@ LOOSE = {
     "email": re.compile(r"(?<![\w.+-])[\w.+-]{1,64}\s?[\[(]\s?at\s?[\])]\s?[\w-]{1,63}(?:(?:\s?[\[(]\s?dot\s?[\])]\s?|\.)[\w-]{1,63}){1,5}", re.IGNORECASE),
     "ip": re.compile(r"(?<![\w.])[0-9]{1,3}(?:\[\.\][0-9]{1,3}|\.[0-9]{1,3}){3}(?![\w.])"),
     "card": re.compile(r"(?<![\w.])[0-9]{4}([._/])[0-9]{4}\1[0-9]{4}\1[0-9]{2,7}(?![\w.])"),
-    "phone": re.compile(r"(?<![\w+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![\w-])"),
+    "phone": re.compile(r"(?<![\w+.-])(?:(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}|00[1-9][0-9]{0,2}(?:[\x20/-][0-9]{2,8}){2,5})(?![\w-])"),
 }
-TOP_DOMAINS = {"com", "org", "net", "edu", "gov", "io", "info", "de", "fr", "es", "uk", "us", "eu", "ch", "at", "it"}
-CARD_ISSUERS = re.compile(r"4|5[1-5]|2[2-7]|3[47]|6011|65|35|36|30")
 CONTEXT = {
     "email": re.compile(r"mail|contact|write|reach|@", re.IGNORECASE),
     "ip": re.compile(r"\bip\b|host|server|address|login|from", re.IGNORECASE),
@@ -44,7 +46,10 @@ CONTEXT = {
 OTHER_NUMBER = re.compile(r"isbn|order|invoice|version|release|serial|sku|part no|item|chapter|section", re.IGNORECASE)
 CONTEXT_CHARS = 40
 VOTERS = ("format", "gazetteer", "context")
-PATTERNS = [(kind, *votes) for kind in KINDS for votes in product((-1, 0, 1), repeat=len(VOTERS))]
+BALLOTS = list(product((-1, 0, 1), repeat=len(VOTERS)))
+VOTED_WORDS = {kind: re.compile(f"{near.pattern}|{OTHER_NUMBER.pattern}") for kind, near in CONTEXT.items()}
+# Spans that train the classifier; each pattern of votes gives an equal share, if it has as many.
+SAMPLE_SPANS = 40_000
 
 
 def luhn(digits: str) -> bool:
@@ -98,27 +103,33 @@ def votes(text: str, span: tuple[int, int, str]) -> tuple[int, int, int]:
     body, before = text[start:end], text[max(0, start - CONTEXT_CHARS) : start]
     digits = digits_of(body)
     if kind == "email":
-        fits, known = 1, 1 if re.split(r"[^A-Za-z]+", body)[-1].lower() in TOP_DOMAINS else -1
+        host = re.split(r"@|[\[(]\s?at\s?[\])]", body, flags=re.IGNORECASE)[-1]
+        parts = [p for p in re.split(r"[^A-Za-z0-9-]+", re.sub(r"[\[(]\s?dot\s?[\])]", ".", host, flags=re.IGNORECASE)) if p]
+        fits, known = 1, bool(parts) and known_mail_host(parts)
     elif kind == "ip":
-        parts = [int(p) for p in re.findall("[0-9]+", body)]
-        fits, known = 1 if max(parts) <= 255 else -1, -1 if parts[0] in (0, 127) or parts[0] < 10 and max(parts) < 30 else 1
+        parts = [int(p[-4:]) for p in re.findall("[0-9]+", body)]
+        fits, known = max(parts) <= 255, public_address(parts)
     elif kind == "card":
-        fits, known = 1 if luhn(digits) else -1, 1 if CARD_ISSUERS.match(digits) else -1
+        fits, known = luhn(digits), known_card_number(digits)
     else:
-        # North American area and exchange codes start with 2 to 9.
-        fits, known = 1 if 10 <= len(digits) <= 15 else -1, 0 if body[0] == "+" else 1 if digits[0] > "1" and digits[3] > "1" else -1
+        # A plus sign already says that a calling code follows.
+        fits, known = 10 <= len(digits) <= 15, known_phone_number("00" + digits if body[0] == "+" else digits)
     near = 1 if CONTEXT[kind].search(before) else -1 if OTHER_NUMBER.search(before) else 0
-    return fits, known, near
+    return 1 if fits else -1, 1 if known else -1, near
 
 
-def _vote_patterns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _features(text: str, span: tuple[int, int, str]) -> list[int]:
+    return span_features(text, *span, VOTED_WORDS[span[2]])
+
+
+def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        counts = Counter()
+        rows = []
         for text in batch["text"]:
             plain = plain_spans(text)
-            counts.update((s[2], True, *votes(text, s)) for s in plain)
-            counts.update((s[2], False, *votes(text, s)) for s in loose_spans(text, plain))
-        yield pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["kind", "plain", *VOTERS, "n"])
+            for usual, spans in ((True, plain), (False, loose_spans(text, plain))):
+                rows += [(s[2], usual, *votes(text, s), _features(text, s)) for s in spans]
+        yield pd.DataFrame(rows, columns=["kind", "plain", *VOTERS, "features"])
 
 
 def estimate_reliability(table: np.ndarray, plain: np.ndarray, weight: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -129,7 +140,8 @@ def estimate_reliability(table: np.ndarray, plain: np.ndarray, weight: np.ndarra
     """
     belief = np.where(plain, 1.0, 1 / (1 + np.exp(-table.sum(axis=1))))
     for _ in range(rounds):
-        share = (belief @ weight + 1) / (weight.sum() + 2)
+        # How common plain forms are says nothing about the other candidates.
+        share = (belief @ (weight * ~plain) + 1) / (weight[~plain].sum() + 2)
         log_odds = np.full(len(table), math.log(share / (1 - share)))
         for voter in range(table.shape[1]):
             for vote in (-1, 0, 1):
@@ -141,42 +153,59 @@ def estimate_reliability(table: np.ndarray, plain: np.ndarray, weight: np.ndarra
     return belief
 
 
-def _design(patterns: list[tuple]) -> np.ndarray:
-    """Features of a span: its kind, and whether each voter was for or against."""
-    return np.array([[1.0, *(float(p[0] == k) for k in KINDS), *(float(v == want) for v in p[1:] for want in (-1, 1))] for p in patterns])
+def _log_odds(p: np.ndarray) -> np.ndarray:
+    p = np.clip(p, 1e-6, 1 - 1e-6)
+    return np.log(p / (1 - p))
+
+
+@dataclass(frozen=True)
+class SpanClassifier:
+    """Log-odds that a span is personal data: from the three votes, plus ``weights`` of its words."""
+
+    ballots: dict[tuple[int, int, int], float]
+    weights: np.ndarray
+
+    def accepts(self, text: str, span: tuple[int, int, str]) -> bool:
+        return self.ballots[votes(text, span)] + self.weights[_features(text, span)].sum() > 0
 
 
-def train_span_classifier(docs: DataFrame) -> set[tuple]:
-    """The (kind, votes) patterns that the trained classifier takes for personal data.
+def train_span_classifier(docs: DataFrame, sample_spans: int = SAMPLE_SPANS) -> SpanClassifier:
+    """A classifier learned from all spans that the texts of ``docs`` propose.
 
-    Votes are counted over all of ``docs``; what reaches the driver is one row per pattern.
+    The reliability of the voters rests on the votes of all documents.  What reaches the driver is
+    one row per pattern of votes and about ``sample_spans`` spans as numbers, never text.
     """
-    schema = f"kind string, plain boolean, {', '.join(f'{v} int' for v in VOTERS)}, n long"
-    counted = docs.where("text is not null").select("text").mapInPandas(_vote_patterns, schema)
-    rows = counted.groupBy("kind", "plain", *VOTERS).agg(F.sum("n").alias("n")).orderBy("kind", "plain", *VOTERS).collect()
+    pattern = ["kind", "plain", *VOTERS]
+    columns = f"kind string, plain boolean, {', '.join(f'{v} int' for v in VOTERS)}"
+    texts = docs.where("text is not null").select("text")
+    spans = materialize(texts.mapInPandas(_candidates, f"{columns}, features array<int>"), "span-candidates")
+    rows = spans.groupBy(*pattern).agg(F.count(F.lit(1)).alias("n")).orderBy(*pattern).collect()
+    # Votes that no span got weigh nothing, but have a probability too.
+    table = np.array([[r[v] for v in VOTERS] for r in rows] + [list(b) for b in BALLOTS])
+    plain = np.array([r["plain"] for r in rows] + [False] * len(BALLOTS))
+    belief = estimate_reliability(table, plain, np.array([r["n"] for r in rows] + [0] * len(BALLOTS), dtype=float))
+    ballots = dict(zip(BALLOTS, _log_odds(belief[len(rows) :]).tolist()))
     if not rows:
-        return set()
-    weight = np.array([r["n"] for r in rows], dtype=float)
-    belief = estimate_reliability(np.array([[r[v] for v in VOTERS] for r in rows]), np.array([r["plain"] for r in rows]), weight)
-    x = _design([(r["kind"], *(r[v] for v in VOTERS)) for r in rows])
-    # Penalised logistic regression by Newton steps; frequent patterns do not drown rare ones.
-    weight, theta = np.sqrt(weight), np.zeros(x.shape[1])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ theta, -30, 30)))
-        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(theta))
-        theta += np.linalg.solve(curve, x.T @ (weight * (belief - p)) - 0.1 * theta)
-    # More voters against than for is never enough, whatever the other spans look like.
-    return {p for p, score in zip(PATTERNS, _design(PATTERNS) @ theta) if score > 0 and sum(p[1:]) > 0}
-
-
-def find_personal_data(docs: DataFrame, accepted: set[tuple] | None = None) -> DataFrame:
+        return SpanClassifier(ballots, fit_span_model([], np.empty(0), np.empty(0)))
+    share = sample_spans / len(rows)
+    labels = docs.sparkSession.createDataFrame(
+        [(*[r[c] for c in pattern], float(b), min(1.0, share / r["n"])) for r, b in zip(rows, belief)], f"{columns}, label double, share double"
+    )
+    chosen = spans.join(F.broadcast(labels), pattern).where(F.rand(seed=7) < F.col("share"))
+    sample = chosen.select("kind", "features", "label").limit(2 * sample_spans).toPandas()
+    prior = _log_odds(sample.groupby("kind")["label"].transform("mean").to_numpy())
+    return SpanClassifier(ballots, fit_span_model(list(sample["features"]), sample["label"].to_numpy(), prior))
+
+
+def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
     """``doc_id``, ``plain`` and ``spans`` of each document; both list (``start``, ``end``, ``kind``).
 
     ``plain`` holds spans in their usual form, ``spans`` those and what the classifier adds; both
     are ordered by start, then kind.  Offsets count code points, ends are exclusive.  A null text
-    has no spans.  Rows are independent, and other columns of ``docs`` are not read.
+    has no spans.  Rows are independent, and other columns of ``docs`` are not read.  Without
+    a ``classifier``, ``docs`` train one.
     """
-    accepted = train_span_classifier(docs) if accepted is None else accepted
+    classifier = train_span_classifier(docs) if classifier is None else classifier
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -184,7 +213,7 @@ def find_personal_data(docs: DataFrame, accepted: set[tuple] | None = None) -> D
             for text in batch["text"]:
                 text = text if isinstance(text, str) else ""
                 usual = plain_spans(text)
-                more = [s for s in loose_spans(text, usual) if (s[2], *votes(text, s)) in accepted]
+                more = [s for s in loose_spans(text, usual) if classifier.accepts(text, s)]
                 plain.append(usual)
                 spans.append(sorted(usual + more, key=lambda s: (s[0], KINDS.index(s[2]))))
             yield pd.DataFrame({"doc_id": batch["doc_id"], **{n: [[dict(zip(("start", "end", "kind"), s)) for s in row] for row in v] for n, v in (("plain", plain), ("spans", spans))}})

@@ -10,7 +10,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from ridelens.llm.personal_data import KINDS, find_personal_data, luhn, plain_spans
+from ridelens.llm.gazetteers import known_card_number, known_mail_host, known_phone_number, public_address
+from ridelens.llm.personal_data import KINDS, find_personal_data, loose_spans, luhn, plain_spans, train_span_classifier, votes
 from tests.llm.rows import documents
 
 REFERENCE = {
@@ -56,3 +57,31 @@ def test_added_spans(spark):
     for i, text in enumerate(texts):
         assert set(reference_spans(text or "")) <= set(got[i])
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_words_find_what_votes_miss(spark):
+    """Words that go with phone numbers in their usual form tell others, though no voter knows them."""
+    rng = random.Random(5)
+    texts = [f"ring us on +{rng.choice(['1', '44', '28'])} {rng.randrange(200, 999)} 555 {rng.randrange(1000, 9999)} tonight" for _ in range(200)]
+    for _ in range(200):
+        number = f"{rng.randrange(200, 999)} {rng.choice('115')}{rng.randrange(20, 99)} {rng.randrange(1000, 9999)}"
+        texts.append(f"{rng.choice(['order a', 'a'])} batch of {number} shipped")
+    held_out = ["ring us on 212 155 0187 tonight", "a batch of 212 155 0187 shipped", "", None, "no number"]
+    cast = {votes(t, s) for t in held_out[:2] for s in loose_spans(t, [])}
+    assert cast == {(1, -1, 0)}
+    # A small sample still learns from every pattern of votes.
+    for size in (40_000, 120):
+        classifier = train_span_classifier(documents(spark, texts), size)
+        assert classifier.ballots[1, -1, 0] < 0
+        got = {r.doc_id: [(s.start, s.end, s.kind) for s in r.spans] for r in find_personal_data(documents(spark, held_out), classifier).collect()}
+        assert got == {0: [(11, 23, "phone")], 1: [], 2: [], 3: [], 4: []}
+
+
+def test_gazetteers():
+    assert known_mail_host(["example", "ORG"]) and known_mail_host(["gmail", "zz"]) and not known_mail_host(["file", "txt"])
+    assert known_card_number("4" + "0" * 15) and known_card_number("2221" + "0" * 12) and not known_card_number("2721" + "0" * 12)
+    assert known_card_number("34" + "0" * 13) and not known_card_number("34" + "0" * 14)
+    assert public_address([8, 8, 44, 8]) and not public_address([1, 2, 3, 4])
+    assert not any(map(public_address, ([127, 0, 0, 99], [192, 0, 2, 1], [250, 1, 1, 1], [300, 1, 1, 1])))
+    assert known_phone_number("2125550187") and not known_phone_number("2121550187") and not known_phone_number("9115550187")
+    assert known_phone_number("00493012345") and known_phone_number("0035312345") and not known_phone_number("0028912345")
