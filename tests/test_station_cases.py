@@ -31,6 +31,8 @@ SHARDS = {
         wrow("725030", "2016", "01", "01", 30.0, 9999.9, 20.0, "999.9", 0.5),
         wrow("725030", "2016", "01", "01", 32.0, 40.0, 22.0, "7.0", 99.99),
         wrow("725030", "2016", "01", "09", 34.0, 44.0, 24.0, "9.0", 0.25),
+        wrow("725033", "2016", "01", "01", 29.0, 39.0, 19.0, "6.0", 0.1),
+        wrow("725999", "2016", "01", "01", 99.0, 99.0, 99.0, "6.0", 9.0),
     ],
     "17": [wrow("725030", "2017", "01", "01", 36.0, 46.0, 26.0, "8.0", 0.25)],
 }
@@ -38,7 +40,12 @@ SHARDS = {
 
 @pytest.fixture(scope="module")
 def root(spark, tmp_path_factory):
-    found = [station("725030", "LA GUARDIA AIRPORT", 40.8, -73.9, "14732")]
+    # The second station is 11 km from the first, the third 130 km.
+    found = [
+        station("725030", "LA GUARDIA AIRPORT", 40.8, -73.9, "14732"),
+        station("725033", "NEAR LA GUARDIA", 40.9, -73.9, "14732"),
+        station("725999", "FAR AWAY", 42.0, -73.9, "14732"),
+    ]
     for begin, name in (("19730101", "OLD FIELD"), ("19900101", "OLD FIELD"), ("20050101", "NEW FIELD")):
         found.append({**station("700001", name), "begin": begin, "elev": "+0003.0" if begin < "1980" else "+0004.0"})
     return write_tables(spark, str(tmp_path_factory.mktemp("cases") / "tables"), TRIPS, SHARDS, found)
@@ -108,7 +115,7 @@ def test_daily_join_report(spark, root):
 
 def test_monthly_weather_normals(spark, root):
     # Missing codes leave no trace in the means; January has rain of two years.
-    found = {r.month: tuple(r)[2:] for r in weather.run_monthly_weather_normals(spark, root).collect()}
+    found = {r.month: tuple(r)[2:] for r in weather.run_monthly_weather_normals(spark, root).collect() if r.stn == "725030"}
     assert found[12] == (1, 40.0, 50.0, 30.0, 5.0, 0.1)
     assert found[1] == pytest.approx((4, 33.0, 130 / 3, 23.0, 8.0, 0.5))
 
@@ -124,3 +131,17 @@ def test_trips_with_weather(spark, root):
     # Every started ride once, also on the day with two weather rows and on days without any.
     assert sorted(days) == [D(2015, 12, 31), D(2016, 1, 1), D(2016, 1, 3), D(2016, 1, 4), D(2016, 1, 4)]
     assert {r.ride_date: r.temp_f for r in found.collect()} == {D(2015, 12, 31): 40.0, D(2016, 1, 1): 31.0, D(2016, 1, 3): None, D(2016, 1, 4): None}
+
+
+def test_all_stations_nearby(spark, root):
+    found = sorted(rows(dataset.run_daily_dataset_all_stations_nearby(spark, root)))
+    assert found == [(D(2015, 12, 31), 1, 1, 40.0, 0.1), (D(2016, 1, 1), 1, 2, pytest.approx(91 / 3), pytest.approx(0.3))]
+
+
+def test_stations_side_by_side(spark, root):
+    found = enriched.run_station_weather_side_by_side(spark, root)
+    assert found.columns[5:] == [f"{m}_{s}_14732" for s in ("725030", "725033") for m in ("temp_f", "precip_in")]
+    assert rows(found) == [
+        (D(2015, 12, 31), "Thursday", 12, 20.0, 1, 40.0, 0.1, None, None),
+        (D(2016, 1, 1), "Friday", 1, 5.0, 1, 31.0, 0.5, 29.0, 0.1),
+    ]
