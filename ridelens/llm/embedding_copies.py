@@ -3,10 +3,12 @@
 1. Vectors so close to one of them that all must be linked with each other form a ball.  A large
    group of copies thereby counts as a few balls, and its links are known without listing them.
 2. The centres of the balls get a first list of neighbours from rough groups of alike vectors.
+   Lists hold only neighbours so near that both may be linked with a third vector; most vectors of a
+   large table have none, and cost nothing further.
 3. Round by round, vectors that share a neighbour are compared and the lists keep the nearest.  A
    list that holds nothing but near duplicates may lack some: it gets twice the room.
 4. Some vectors are compared with all others to measure the recall; if too many links are missing,
-   the descent goes on with longer lists.
+   vectors from more groups are listed and the descent goes on with longer lists.
 5. Neighbours near enough to hold links are confirmed on the original vectors.
 """
 
@@ -14,10 +16,12 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +37,9 @@ SIMILAR = 0.95
 TRAINING_ROWS = 20_000
 MAX_GROUPS = 1024
 PART_ROWS = 4096
+# Nearest groups of a vector that its first list is taken from, and how many there may be in the end.
+HOMES = 4
+MAX_HOMES = 16
 # Neighbours kept at first, and neighbours of one vector that a round compares with each other.
 ROOM = 8
 COMPARED = 12
@@ -46,6 +53,11 @@ CODE_MARGIN = 0.03
 GRAPH = "node long, other long, score double, near boolean"
 
 
+def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length, as rows; the components never become Python objects."""
+    return pc.list_flatten(vectors).to_numpy(zero_copy_only=False).reshape(len(vectors), -1).astype(np.float64)
+
+
 def angle(cosine: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosine, -1, 1))
 
@@ -68,17 +80,20 @@ def balls(vectors: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
 
 
 def first_lists(ids: np.ndarray, vectors: np.ndarray, radii: np.ndarray, reach: float, room: int) -> pd.DataFrame:
-    """The ``room`` nearest others of each row within one group."""
-    out, room = [], min(room, len(ids) - 1)
+    """The ``room`` nearest others of each row within one group, as far as they are near enough to matter."""
+    out, room = [pd.DataFrame({"node": ids[:0], "other": ids[:0], "score": radii[:0], "near": ids[:0] > 0})], min(room, len(ids) - 1)
     for start in range(0, len(ids) if room else 0, 512):
         scores = vectors[start : start + 512] @ vectors.T
         rows = np.arange(len(scores))
         scores[rows, rows + start] = -2
-        best = np.argpartition(-scores, room - 1, axis=1)[:, :room]
-        found = np.take_along_axis(scores, best, axis=1)
-        near = angle(found) <= reach + radii[best] + radii[rows + start, None] + MARGIN
-        out.append(pd.DataFrame({"node": np.repeat(ids[rows + start], room), "other": ids[best.ravel()], "score": found.ravel(), "near": near.ravel()}))
-    return pd.concat(out) if out else pd.DataFrame(columns=["node", "other", "score", "near"])
+        rows = np.flatnonzero(scores.max(axis=1) >= math.cos(min(math.pi, 2 * (reach + radii.max()) + CODE_MARGIN)))
+        if len(rows):
+            best = np.argpartition(-scores[rows], room - 1, axis=1)[:, :room]
+            found = np.take_along_axis(scores[rows], best, axis=1)
+            gap = angle(found) - radii[best] - radii[rows + start, None] - CODE_MARGIN
+            a, b = np.nonzero(gap <= 2 * reach)
+            out.append(pd.DataFrame({"node": ids[rows[a] + start], "other": ids[best[a, b]], "score": found[a, b].astype(float), "near": gap[a, b] <= reach}))
+    return pd.concat(out)
 
 
 def encode(vectors: np.ndarray) -> list[bytes]:
@@ -86,6 +101,12 @@ def encode(vectors: np.ndarray) -> list[bytes]:
     return [row.tobytes() for row in np.rint(vectors * (127 / np.abs(vectors).max(axis=1, keepdims=True))).astype(np.int8)]
 
 
+def decode(codes: Sequence[bytes]) -> np.ndarray:
+    """Unit vectors of the codes."""
+    vectors = np.frombuffer(b"".join(codes), dtype=np.int8).reshape(len(codes), -1).astype(np.float32)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def compare_shared(reach: float):
     """Compare the vectors that have one neighbour in common; at least one of a pair must be new there."""
 
@@ -98,12 +119,13 @@ def compare_shared(reach: float):
                 if len(ids) < 2 or not fresh.any():
                     continue
                 radii, bars = np.asarray(radii)[distinct], np.asarray(bars)[distinct]
-                vectors = unit(np.frombuffer(b"".join(codes[i] for i in distinct), dtype=np.int8).reshape(len(ids), -1).astype(np.float64))
+                vectors = decode([codes[i] for i in distinct])
                 scores = vectors @ vectors.T
                 better = (scores > bars[:, None]) & (fresh[:, None] | fresh) & ~np.eye(len(ids), dtype=bool)
                 a, b = np.nonzero(better)
-                near = angle(scores[a, b]) <= reach + radii[a] + radii[b] + CODE_MARGIN
-                out.append(pd.DataFrame({"node": ids[a], "other": ids[b], "score": scores[a, b], "near": near}))
+                gap = angle(scores[a, b]) - radii[a] - radii[b] - CODE_MARGIN
+                found = pd.DataFrame({"node": ids[a], "other": ids[b], "score": scores[a, b].astype(float), "near": gap <= reach})
+                out.append(found[gap <= 2 * reach])
             if out:
                 yield pd.concat(out)
 
@@ -142,20 +164,38 @@ def _audit(centres: DataFrame, count: int, reach: float) -> DataFrame:
     asked = centres.where(F.pmod(F.xxhash64("node", F.lit(7)), F.lit(1_000_000)) <= share).select("node", "embedding", "radius").limit(2 * AUDITED).toPandas()
     ids, vectors, radii = asked["node"].to_numpy(), unit(stack(asked["embedding"])) if len(asked) else None, asked["radius"].to_numpy()
 
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch) and len(ids):
-                others = batch["node"].to_numpy()
-                scores = vectors @ unit(stack(batch["embedding"])).T
-                a, b = np.nonzero((angle(scores) <= reach + radii[:, None] + batch["radius"].to_numpy() + MARGIN) & (ids[:, None] != others))
-                yield pd.DataFrame({"node": ids[a], "other": others[b], "score": scores[a, b], "near": True})
+                others, away = batch["node"].to_numpy(), batch["radius"].to_numpy()
+                scores = vectors @ unit(matrix(batch["embedding"])).T
+                a, b = np.nonzero(scores >= np.cos(np.minimum(np.pi, reach + radii + away.max() + 2 * MARGIN))[:, None])
+                near = (angle(scores[a, b]) <= reach + radii[a] + away[b] + MARGIN) & (ids[a] != others[b])
+                a, b = a[near], b[near]
+                yield pa.RecordBatch.from_pydict({"node": ids[a], "other": others[b], "score": scores[a, b], "near": np.ones(len(a), dtype=bool)})
+
+    return materialize(centres.select("node", "embedding", "radius").mapInArrow(compared, GRAPH), "audited-neighbours")
 
-    return materialize(centres.select("node", "embedding", "radius").mapInPandas(compared, GRAPH), "audited-neighbours")
 
+def _first_graph(centres: DataFrame, homes: int, reach: float) -> DataFrame:
+    """First lists of all centres, from those that share one of their ``homes`` nearest groups."""
 
-def near_neighbours(centres: DataFrame, start: DataFrame, reach: float) -> DataFrame:
+    def listed(rows: pd.DataFrame) -> pd.DataFrame:
+        return first_lists(rows["node"].to_numpy(), decode(rows["code"].tolist()), rows["radius"].to_numpy(), reach, ROOM)
+
+    placed = centres.select("node", "code", "radius", F.explode(F.slice("groups", 1, homes)).alias("group"))
+    sizes = placed.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("parts"))
+    # Large groups fall into parts, and every two parts meet.
+    placed = placed.join(F.broadcast(sizes), "group").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    placed = placed.withColumn("mate", F.explode(F.expr("if(parts = 1, array(0), array_remove(sequence(0, parts - 1), part))")))
+    placed = placed.select("node", "code", "radius", "group", F.least("part", "mate").alias("part"), F.greatest("part", "mate").alias("mate"))
+    return placed.groupBy("group", "part", "mate").applyInPandas(listed, GRAPH).selectExpr("*", "true AS fresh", f"{ROOM} AS room")
+
+
+def near_neighbours(centres: DataFrame, reach: float) -> DataFrame:
     """Pairs (``a``, ``b``), both ways, of centres near enough to hold links."""
-    graph = materialize(_merged(start.selectExpr("*", "true AS fresh", f"{ROOM} AS room")), "neighbour-lists")
+    homes = HOMES
+    graph = materialize(_merged(_first_graph(centres, homes, reach)), "neighbour-lists")
     truth, links = _audit(centres, centres.count(), reach), -1
     wanted = truth.count()
     for seed in range(MAX_ROUNDS):
@@ -169,6 +209,9 @@ def near_neighbours(centres: DataFrame, start: DataFrame, reach: float) -> DataF
             if recall >= WANTED_RECALL or not wanted:
                 break
             graph = graph.selectExpr("node", "other", "score", "near", "true AS fresh", "room * 2 AS room", "full")
+            if homes < MAX_HOMES:
+                homes *= 2
+                graph = materialize(_merged(graph.drop("full").union(_first_graph(centres, homes, reach))), "neighbour-lists")
     near = graph.where("near").select("node", "other").union(truth.select("node", "other"))
     return materialize(near.union(near.select("other", "node")).distinct().toDF("a", "b"), "near-neighbours")
 
@@ -208,48 +251,45 @@ def _links(members: DataFrame, centres: DataFrame, pairs: DataFrame, similar: fl
     return materialize(met.where("n > 0").select("vec_id", "ball", "b", "n").union(rest), "ball-links")
 
 
-def _grouped(rows: DataFrame, count: int, size: int, radius: float, reach: float, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Balls: their members and centres, and the first neighbour lists of the centres."""
+def _grouped(rows: DataFrame, count: int, size: int, radius: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Balls: their members, and their centres with the nearest groups of each."""
     share = int(min(1.0, TRAINING_ROWS / count) * 1_000_000)
     sample = rows.where(F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(1_000_000)) <= share).select("embedding").limit(TRAINING_ROWS).toPandas()["embedding"]
     sample = unit(stack(sample)) if len(sample) else np.eye(1, size)
     groups = train_lists(sample, max(1, min(MAX_GROUPS, round(math.sqrt(count)), len(sample))), seed)
+    homes = min(MAX_HOMES, len(groups))
 
-    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                near = unit(stack(batch["embedding"])) @ groups.T
-                yield batch.assign(groups=list(np.argsort(-near, axis=1, kind="stable")[:, :2].astype(np.int32)))
+                far = -(unit(matrix(batch["embedding"])) @ groups.T)
+                best = np.argpartition(far, homes - 1, axis=1)[:, :homes]
+                order = np.argsort(np.take_along_axis(far, best, axis=1), axis=1, kind="stable")
+                best = np.take_along_axis(best, order, axis=1).astype(np.int32)
+                yield batch.append_column("groups", pa.ListArray.from_arrays(np.arange(len(best) + 1, dtype=np.int32) * homes, best.ravel()))
 
     kind = rows.schema["embedding"].dataType.simpleString()
-    dealt = materialize(rows.mapInPandas(placed, f"vec_id long, embedding {kind}, groups array<int>"), "vector-groups")
+    dealt = materialize(rows.mapInArrow(placed, f"vec_id long, embedding {kind}, groups array<int>"), "vector-groups")
 
-    def parts(table: DataFrame, group: str) -> DataFrame:
-        sizes = table.groupBy(F.expr(group).alias("group")).agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts"))
-        table = table.withColumn("group", F.expr(group)).join(F.broadcast(sizes), "group")
-        return table.withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).groupBy("group", "part")
-
-    def balled(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("vec_id")
-        centre, away = balls(unit(stack(rows["embedding"])), radius)
-        return rows[["vec_id", "embedding", "groups"]].assign(ball=rows["vec_id"].to_numpy()[centre], away=away)
-
-    def listed(rows: pd.DataFrame) -> pd.DataFrame:
-        return first_lists(rows["vec_id"].to_numpy(), unit(stack(rows["embedding"])), rows["radius"].to_numpy(), reach, ROOM)
+    def balled(rows: pa.Table) -> pa.Table:
+        rows = rows.select(["vec_id", "embedding", "groups"]).sort_by("vec_id")
+        centre, away = balls(unit(matrix(rows["embedding"])), radius)
+        return rows.append_column("ball", rows["vec_id"].take(pa.array(centre))).append_column("away", pa.array(away))
 
-    def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                yield batch.assign(code=encode(stack(batch["embedding"])))
+                yield batch.append_column("code", pa.array(encode(matrix(batch["embedding"])), pa.binary()))
 
-    members = parts(dealt, "groups[0]").applyInPandas(balled, f"vec_id long, embedding {kind}, groups array<int>, ball long, away double")
-    members = materialize(members, "vector-balls")
+    dealt = dealt.withColumn("group", F.col("groups")[0])
+    sizes = dealt.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).alias("parts"))
+    parts = dealt.join(F.broadcast(sizes), "group").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).groupBy("group", "part")
+    members = materialize(parts.applyInArrow(balled, f"vec_id long, embedding {kind}, groups array<int>, ball long, away double"), "vector-balls")
     sizes = members.groupBy("ball").agg(F.count(F.lit(1)).alias("size"), F.max("away").alias("radius"))
     centres = members.where("vec_id = ball").select("ball", "embedding", "groups").join(sizes, "ball").withColumnRenamed("ball", "node")
     centres = centres.select("node", "embedding", "groups", "size", "radius")
-    centres = materialize(centres.mapInPandas(coded, f"node long, embedding {kind}, groups array<int>, size long, radius double, code binary"), "ball-centres")
-    both = centres.select(F.col("node").alias("vec_id"), "embedding", "radius", F.explode("groups").alias("home"))
-    return members.select("vec_id", "embedding", "ball"), centres, parts(both, "home").applyInPandas(listed, GRAPH)
+    centres = materialize(centres.mapInArrow(coded, f"node long, embedding {kind}, groups array<int>, size long, radius double, code binary"), "ball-centres")
+    return members.select("vec_id", "embedding", "ball"), centres
 
 
 def embedding_copies(vectors: DataFrame, similar: float = SIMILAR, seed: int = 29) -> DataFrame:
@@ -269,8 +309,8 @@ def embedding_copies(vectors: DataFrame, similar: float = SIMILAR, seed: int = 2
     size, count = sizes
     reach = math.acos(similar)
     # Two vectors within half the reach of a third are always linked.
-    members, centres, start = _grouped(rows.where(F.size("embedding") == size), count, size, reach / 2 - MARGIN, reach, seed)
-    links = _links(members, centres, near_neighbours(centres, start, reach), similar)
+    members, centres = _grouped(rows.where(F.size("embedding") == size), count, size, reach / 2 - MARGIN, seed)
+    links = _links(members, centres, near_neighbours(centres, reach), similar)
     components = connected_components(links.select(F.col("ball").alias("a"), "b").distinct())
     named = members.select("vec_id", "ball").join(components, F.col("ball") == F.col("node"), "left").select("vec_id", "ball", F.coalesce("component", "ball").alias("component"))
     smallest = named.groupBy("component").agg(F.min("vec_id").alias("component_id"))

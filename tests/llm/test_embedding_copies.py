@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ridelens.llm import embedding_copies as operator
-from ridelens.llm.embedding_copies import balls, embedding_copies
+from ridelens.llm.embedding_copies import balls, embedding_copies, first_lists
 from tests.llm.test_near_copies import components
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -70,3 +70,12 @@ def test_members_of_a_ball_are_all_linked():
     for c in set(centre):
         ball = vectors[centre == c]
         assert (ball @ ball.T >= 0.95).all()
+
+
+def test_lists_hold_only_neighbours_that_may_share_a_link():
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(1200, 64))
+    vectors[1] = vectors[0] + 0.05 * rng.normal(size=64)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    found = first_lists(np.arange(1200), vectors, np.zeros(1200), np.arccos(0.95), 8)
+    assert sorted(zip(found["node"], found["other"], found["near"])) == [(0, 1, True), (1, 0, True)]
