@@ -1,13 +1,15 @@
 """Data-quality views of the raw trips: repeats, faulty rows and free-text search.
 
-Repeated-row detection groups by all fifteen columns.  The junk rows without a start are
-often identical to each other and can make one group very large; the grouped
-aggregation counts them per scan task first, so such a group reaches the shuffle as one
-row per task.
+Repeated-row detection groups by all fifteen columns, so a task holds its share of the trips
+in memory.  The rows are dealt to as many tasks as they need, which keeps that share small
+however long the table is.  The junk rows without a start are often identical to each other and
+can make one group very large; they are counted in several tasks first.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,11 +22,26 @@ from ridelens.sinks.workspace import fresh_dir, materialize
 from ridelens.sources.tables import TRIP_COLUMNS, TRIPS_SCHEMA, read_trips
 
 
+# Full trip rows that one task groups, and tasks that share the rows without a start.
+ROWS_PER_TASK = 250_000
+JUNK_SHARES = 64
+
+
+def _row_tasks(trips: DataFrame) -> int:
+    """Number of tasks among which to deal full trip rows."""
+    return max(1, math.ceil(trips.count() / ROWS_PER_TASK))
+
+
 def trips_duplicate_rows(trips: DataFrame) -> DataFrame:
     """Distinct full trip rows occurring more than once, with their number of copies."""
+    share = F.when(started(), F.lit(0)).otherwise(F.pmod(F.monotonically_increasing_id(), F.lit(JUNK_SHARES)).cast("int"))
+    dealt = trips.select(*TRIP_COLUMNS, share.alias("share")).repartition(_row_tasks(trips), *TRIP_COLUMNS, "share")
+    counted = dealt.groupBy(*TRIP_COLUMNS, "share").agg(F.count(F.lit(1)).alias("copies"))
+    # Rows with a start have been counted in one task; only repeated ones go on.
     return (
-        trips.groupBy(*TRIP_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
+        counted.where(~started() | (F.col("copies") > 1))
+        .groupBy(*TRIP_COLUMNS)
+        .agg(F.sum("copies").alias("copies"))
         .where(F.col("copies") > 1)
     )
 
