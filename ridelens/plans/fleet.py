@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.dates import ride_date
 from ridelens.operators.ordering import sort_bounded
+from ridelens.plans.quality import deduplicated_trips
 from ridelens.plans.trips import started
 from ridelens.sinks.workspace import materialize
-from ridelens.sources.tables import TRIP_COLUMNS, read_trips
+from ridelens.sources.tables import read_trips
 
 # Two to this power counters a sketch: a standard error below one percent.
 SKETCH_SIZE = 14
@@ -39,7 +40,7 @@ def peak_bikes_in_use_daily(trips: DataFrame) -> DataFrame:
     A trip counts from its start up to, but not including, its stop, on every date it touches.
     Repeated rows count once; trips without a later stop are left out.
     """
-    rides = trips.where(started() & (F.col("stoptime") > F.col("starttime"))).dropDuplicates(TRIP_COLUMNS)
+    rides = deduplicated_trips(trips.where(F.col("stoptime") > F.col("starttime")))
     # Every date with a change also gets its midnight, when bikes may be out from the day before.
     changes = F.array(
         _change(F.col("starttime"), 1), _change(F.col("stoptime"), -1), _change(_midnight("starttime"), 0), _change(_midnight("stoptime"), 0)
@@ -78,8 +79,7 @@ def station_daily_bike_need(trips: DataFrame) -> DataFrame:
         F.struct(F.col("end_station_id").alias("station_id"), F.col("stoptime").alias("at"), F.lit(1).alias("change")),
     )
     instants = (
-        trips.where(started())
-        .dropDuplicates(TRIP_COLUMNS)
+        deduplicated_trips(trips)
         .select(F.inline(ends))
         .where("station_id is not null and at is not null")
         .groupBy("station_id", "at")

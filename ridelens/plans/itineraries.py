@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelens.functions.dates import ride_date
+from ridelens.plans.quality import deduplicated_trips
 from ridelens.plans.stations import both_ends
-from ridelens.plans.trips import started
 from ridelens.sinks.workspace import materialize
-from ridelens.sources.tables import TRIP_COLUMNS, read_trips
+from ridelens.sources.tables import read_trips
 
 MIN_SHARE = "0.01"
 
@@ -29,7 +29,7 @@ def numbered_trips(trips: DataFrame) -> DataFrame:
     Trips are numbered within a bike's day, and days are then shifted by the trips before them, so
     no task orders a bike's whole history.
     """
-    usable = trips.where(F.col("bikeid").isNotNull() & started() & both_ends()).dropDuplicates(TRIP_COLUMNS)
+    usable = deduplicated_trips(trips.where(F.col("bikeid").isNotNull() & both_ends()))
     order = Window.partitionBy("bikeid", "day").orderBy("starttime", F.col("stoptime").asc_nulls_last(), "start_station_id", "end_station_id")
     placed = usable.withColumn("day", ride_date()).select(
         "bikeid", "day", F.row_number().over(order).alias("place"), F.col("start_station_id").alias("origin"), F.col("end_station_id").alias("destination")

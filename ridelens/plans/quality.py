@@ -48,7 +48,7 @@ def trips_duplicate_rows(trips: DataFrame) -> DataFrame:
 
 def deduplicated_trips(trips: DataFrame) -> DataFrame:
     """Each distinct full trip row that has a start time, once."""
-    return trips.where(started()).dropDuplicates(TRIP_COLUMNS)
+    return trips.where(started()).repartition(_row_tasks(trips), *TRIP_COLUMNS).dropDuplicates(TRIP_COLUMNS)
 
 
 def trips_deduplicated(trips: DataFrame, path: str) -> DataFrame:

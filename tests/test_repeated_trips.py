@@ -20,6 +20,11 @@ def trips(spark, monkeypatch):
     return rows, spark.createDataFrame(rows, TRIPS_SCHEMA).repartition(3)
 
 
+def rows_per_task(df):
+    """Most rows of a result that came from one task."""
+    return max(df.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect())
+
+
 def test_duplicate_rows(trips):
     rows, table = trips
     want = {row: n for row, n in Counter(rows).items() if n > 1}
@@ -27,3 +32,11 @@ def test_duplicate_rows(trips):
     assert got.columns == [*TRIP_COLUMNS, "copies"]
     assert {tuple(r)[:-1]: r.copies for r in got.collect()} == want
     assert "hashpartitioning" in (plan := got._jdf.queryExecution().executedPlan().toString()) and ", 25), REPARTITION_BY_NUM" in plan
+
+
+def test_deduplicated_rows_are_dealt_by_their_number(trips):
+    rows, table = trips
+    got = quality.deduplicated_trips(table)
+    assert Counter(map(tuple, got.collect())) == Counter({row for row in rows if row[1] is not None})
+    # 300 distinct rows over 25 tasks: the session's eight partitions would hold about 38 each.
+    assert rows_per_task(got) <= 30
