@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,28 +36,32 @@ BLOCK_TERMS = 50_000
 GATHERED = 1_000_000
 
 
-def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each term by language and source; a row with an empty term
     stands for every group met."""
-    counts, documents, groups = {}, {}, set()
+    counts, documents = {}, {}
 
-    def gathered() -> pd.DataFrame:
-        rows = [(lang, source, "", 0, 0) for lang, source in groups]
+    def gathered() -> Iterator[pa.RecordBatch]:
         for (lang, source), terms in counts.items():
-            seen = documents[lang, source]
-            rows += [(lang, source, term, n, seen[term]) for term, n in terms.items()]
-        return pd.DataFrame(rows, columns=["lang", "source", "term", "n", "docs"]).astype({"n": "int64", "docs": "int64"})
+            seen, size = documents[lang, source], len(terms) + 1
+            columns = {
+                "lang": pa.repeat(lang, size),
+                "source": pa.repeat(source, size),
+                "term": pa.array(["", *terms], pa.string()),
+                "n": pa.array([0, *terms.values()], pa.int64()),
+                "docs": pa.array([0, *map(seen.__getitem__, terms)], pa.int64()),
+            }
+            yield pa.RecordBatch.from_pydict(columns)
 
     for batch in batches:
-        for lang, source, text in zip(batch["lang"], batch["source"], batch["text"]):
+        for lang, source, text in zip(*(batch[c].to_pylist() for c in ("lang", "source", "text"))):
             terms = TERM.findall(text.translate(LOWER_ASCII))
-            groups.add((lang, source))
             counts.setdefault((lang, source), Counter()).update(terms)
             documents.setdefault((lang, source), Counter()).update(set(terms))
         if sum(map(len, counts.values())) > GATHERED:
-            yield gathered()
-            counts, documents, groups = {}, {}, set()
-    yield gathered()
+            yield from gathered()
+            counts, documents = {}, {}
+    yield from gathered()
 
 
 def share(count: np.ndarray | int, total: np.ndarray | int) -> np.ndarray:
@@ -113,7 +118,7 @@ def _kept_terms(docs: DataFrame, min_documents: int) -> DataFrame:
     """``lang``, ``source``, ``term`` and ``n`` of all kept terms, ``lang_n`` over all sources, and
     ``first`` on one row of each term; an empty term stands for each group."""
     texts = docs.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counted = texts.mapInPandas(_count_terms, "lang string, source string, term string, n long, docs long")
+    counted = texts.mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
     # One shuffle by language and term serves the sums by source and those over all sources.
     summed = counted.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     whole = Window.partitionBy("lang", "term")
